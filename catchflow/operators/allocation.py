@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catchflow import schemas
-from catchflow.functions.sums import strict_sum_parts, sum_of_parts
+from catchflow.functions.sums import lenient_sum, strict_sum, strict_sum_parts, sum_of_parts
 from catchflow.functions.tags import FISHMEAL_HS6, tag_domestic_foreign, tag_fishmeal
 
 SHARE_KEYS = ("year", "prod_iso3", "sciname")
@@ -38,26 +38,35 @@ MARINE = "marine"
 CAPTURE = "capture"
 
 
-def clean_production(catch: DataFrame, dictionary: DataFrame) -> DataFrame:
+def label_totals(catch: DataFrame) -> DataFrame:
+    """Partial catch totals per (year, flag, species, zone label).
+
+    Columns: ``year, country_iso3_alpha, sciname, eez`` and the partial state
+    of a strict sum.  Aggregating before anything else combines hot keys
+    map-side; the distinct labels for zone matching are read from this table
+    too, so the catch records are scanned once.
+    """
+    return catch.groupBy("year", "country_iso3_alpha", "sciname", "eez").agg(*strict_sum_parts("live_weight_t"))
+
+
+def clean_production(totals: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Catch totals per (year, prod_iso3, sciname, zone_iso3, zone_name).
 
-    ``catch`` holds ingested catch rows; ``dictionary`` maps each label to its
-    standardised zone (:func:`catchflow.operators.countries.zone_dictionary`).
-    Null is an ordinary key value.  The total is null if any weight in the
-    group is null.  Repeated content under another record id counts again.
+    ``totals`` is :func:`label_totals` of the ingested catch; ``dictionary``
+    maps each label to its standardised zone
+    (:func:`catchflow.operators.countries.zone_dictionary`).  Null is an
+    ordinary key value.  The total is null if any weight in the group is null.
+    Repeated content under another record id counts again.
     """
-    partial = catch.groupBy("year", "country_iso3_alpha", "sciname", "eez").agg(
-        *strict_sum_parts("live_weight_t")
-    )
     lookup = dictionary.select(F.col("label").alias("_label"), "zone_iso3", "zone_name")
-    zoned = partial.join(lookup, F.col("eez") == F.col("_label"), "left")
+    zoned = totals.join(lookup, F.col("eez") == F.col("_label"), "left")
     zoned = zoned.withColumnRenamed("country_iso3_alpha", "prod_iso3")
     # One exchange on the share keys serves this aggregate and the share window.
     zoned = zoned.repartition(*SHARE_KEYS)
-    totals = zoned.groupBy(*SHARE_KEYS, "zone_iso3", "zone_name").agg(
+    grouped = zoned.groupBy(*SHARE_KEYS, "zone_iso3", "zone_name").agg(
         sum_of_parts().alias("live_weight_t")
     )
-    return totals.select(
+    return grouped.select(
         *SHARE_KEYS,
         "zone_iso3",
         "zone_name",
@@ -117,6 +126,33 @@ def allocate_trade(eligible: DataFrame, shares: DataFrame) -> DataFrame:
     return allocated.select(*schemas.names(schemas.ALLOCATED_TRADE))
 
 
+def allocated_totals(eligible: DataFrame, shares: DataFrame, by: tuple[str, ...] | list[str] = (),
+                     strict: bool = False) -> DataFrame:
+    """Allocated tonnage of trade rows grouped by (year, flag, species, *by).
+
+    Allocation is linear, so summing trade weights per key *before* the
+    fan-out and multiplying each sum by the shares gives the totals of
+    allocating every record and summing afterwards, with one joined row per
+    key and zone instead of one per record and zone.  Reports that only need
+    sums therefore never materialise the record-level fan-out.
+
+    With ``strict`` a key's sum is null when one of its weights is null, so a
+    strict report sum over the result stays strict; otherwise nulls are
+    skipped.  Keys without any share keep one row with null zone columns and
+    a null weight, as unmatched records do.  The result has the columns of
+    allocated trade that the grouping keeps.
+    """
+    weight = strict_sum("live_weight_t") if strict else lenient_sum("live_weight_t")
+    summed = eligible.groupBy(*TRADE_KEYS, *by).agg(weight.alias("_trade_t"))
+    keyed, condition = _share_match(summed, shares)
+    joined = summed.join(keyed, condition, "left")
+    return joined.select(
+        *TRADE_KEYS, *by,
+        (F.col("_trade_t") * F.col("prop_by_catch_eez")).alias("live_weight_t"),
+        *ZONE_COLUMNS,
+    )
+
+
 def unmatched_trade(eligible: DataFrame, shares: DataFrame) -> DataFrame:
     """Eligible trade rows that no share covers; allocation loses their weight."""
     keys = shares.select(*SHARE_KEYS).distinct()

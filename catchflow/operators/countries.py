@@ -130,9 +130,11 @@ def attach_country_name(df: DataFrame, code_col: str, name_col: str,
     left join never multiplies rows; it is small enough for Spark to
     broadcast by its own size check.
     """
-    lookup = countries.select(F.col("iso3").alias("_name_key"), F.col("name").alias(name_col))
+    # The lookup keeps fixed column names, so every name lookup in one plan is
+    # the same broadcast and Spark builds it once.
+    lookup = countries.select(F.col("iso3").alias("_name_key"), F.col("name").alias("_name_found"))
     joined = df.join(lookup, F.col(code_col) == F.col("_name_key"), "left")
-    return joined.drop("_name_key")
+    return joined.drop("_name_key").withColumnRenamed("_name_found", name_col)
 
 
 def iso3_to_country_name(codes: DataFrame, countries: DataFrame, code_col: str = "iso3c") -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchflow import schemas
+from catchflow.functions.tags import FISHMEAL_HS6
 from catchflow.operators import allocation, countries, flows, products
 from catchflow.plans import audits, reports
 from catchflow.plans.sinks import read_stored, write_by_year, write_table
@@ -33,11 +34,13 @@ class Pipeline:
     """The analysis stages of one source folder, built lazily.
 
     ``years``, ``flags`` and ``species`` restrict both raw tables before any
-    work; leave them unset for the whole analysis.
+    work; ``products`` restricts the trade to be allocated (the shares do not
+    depend on it).  Leave them unset for the whole analysis.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, years: Iterable[int] | None = None,
-                 flags: Iterable[str] | None = None, species: Iterable[str] | None = None):
+                 flags: Iterable[str] | None = None, species: Iterable[str] | None = None,
+                 products: Iterable[str] | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.scope = {
@@ -45,6 +48,7 @@ class Pipeline:
             "flags": None if flags is None else list(flags),
             "species": None if species is None else list(species),
         }
+        self.products = None if products is None else list(products)
 
     @cached_property
     def catch(self) -> DataFrame:
@@ -58,9 +62,13 @@ class Pipeline:
     def countries(self) -> DataFrame:
         return tables.read_countries(self.spark, self.source_dir)
 
+    @cached_property
+    def label_totals(self) -> DataFrame:
+        return allocation.label_totals(self.catch)
+
     @cached_property
     def dictionary(self) -> DataFrame:
-        return countries.zone_dictionary(self.catch, self.countries)
+        return countries.zone_dictionary(self.label_totals, self.countries)
 
     @cached_property
     def resolved(self) -> DataFrame:
@@ -68,7 +76,7 @@ class Pipeline:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return allocation.clean_production(self.catch, self.dictionary)
+        return allocation.clean_production(self.label_totals, self.dictionary)
 
     @cached_property
     def shares(self) -> DataFrame:
@@ -76,12 +84,18 @@ class Pipeline:
 
     @cached_property
     def eligible(self) -> DataFrame:
-        return allocation.marine_capture(self.trade)
+        trade = tables.read_trade(self.spark, self.source_dir, products=self.products,
+                                  marine_capture=True, **self.scope)
+        return allocation.marine_capture(trade)
 
     @cached_property
     def allocated(self) -> DataFrame:
         return allocation.allocate_trade(self.eligible, self.shares)
 
+    def totals(self, by: Iterable[str] = (), strict: bool = False) -> DataFrame:
+        """Allocated tonnage per (year, flag, species, *by), without the record fan-out."""
+        return allocation.allocated_totals(self.eligible, self.shares, list(by), strict)
+
     @cached_property
     def unmatched(self) -> DataFrame:
         return allocation.unmatched_trade(self.eligible, self.shares)
@@ -91,6 +105,31 @@ class Pipeline:
         return allocation.fishmeal_flows(self.allocated)
 
 
+FLOW_COLUMNS = ("exporter_iso3c", "importer_iso3c")
+
+
+def _fishmeal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fishmeal flows, allocating only fishmeal trade (the shares are unaffected)."""
+    return Pipeline(spark, source_dir, products=[FISHMEAL_HS6]).fishmeal
+
+
+def _fishmeal_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fishmeal tonnage per year, zone, importer and species, checkpointed.
+
+    Fishmeal trade is summed per (year, flag, species, importer) before it is
+    spread over the zones, then reduced to the columns the fishmeal reports
+    read.  Each report reads this table several times (rankings, membership,
+    series, years), so it is checkpointed to the shared folder once.
+    """
+    p = Pipeline(spark, source_dir, products=[FISHMEAL_HS6])
+    spread = p.totals(by=["importer_iso3c"])
+    as_flows = spread.select(
+        "year", F.col("zone_iso3").alias("source_country_iso3c"), "zone_name", "importer_iso3c", "sciname",
+        "live_weight_t",
+    )
+    return reports.fishmeal_summary(as_flows).checkpoint(eager=True)
+
+
 def _out(spark: SparkSession, source_dir: str, output_dir: str | None, name: str) -> str:
     return f"{(output_dir or output_root(spark, source_dir)).rstrip('/')}/{name}"
 
@@ -159,7 +198,7 @@ def allocate_trade(spark: SparkSession, source_dir: str, output_dir: str | None
 def fishmeal_flows(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store fishmeal flows partitioned by year and return them."""
     path = _out(spark, source_dir, output_dir, "fishmeal_flows")
-    write_by_year(Pipeline(spark, source_dir).fishmeal, path)
+    write_by_year(_fishmeal(spark, source_dir), path)
     return read_stored(spark, path, schemas.FISHMEAL_FLOWS)
 
 
@@ -179,7 +218,7 @@ def allocation_fanout_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def attach_common_name(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fishmeal flows with each species' common name."""
     species = products.species_lookup(tables.read_species(spark, source_dir))
-    return products.attach_common_name(Pipeline(spark, source_dir).fishmeal, species)
+    return products.attach_common_name(_fishmeal(spark, source_dir), species)
 
 
 # --------------------------------------------------------------------------
@@ -273,44 +312,44 @@ def catch_by_flag_species_year(spark: SparkSession, source_dir: str) -> DataFram
 def top_foreign_species(spark: SparkSession, source_dir: str) -> DataFrame:
     """China's and Spain's most traded foreign-caught species in 2019."""
     p = Pipeline(spark, source_dir, years=[reports.ANALYSIS_YEAR], flags=reports.FOCUS_FLAGS)
-    return reports.top_foreign_species(p.allocated)
+    return reports.top_foreign_species(p.totals(strict=True))
 
 
 def top_foreign_species_by_flag_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_foreign_species_by_flag_year(Pipeline(spark, source_dir).allocated)
+    return reports.top_foreign_species_by_flag_year(Pipeline(spark, source_dir).totals(strict=True))
 
 
 def fleet_flows_by_flag(spark: SparkSession, source_dir: str) -> DataFrame:
     flag, species = reports.FLEET_SPECIES[0]
     p = Pipeline(spark, source_dir, years=[reports.ANALYSIS_YEAR], flags=[flag], species=[species])
-    return reports.fleet_flows_by_flag(p.allocated, flag, species)
+    return reports.fleet_flows_by_flag(p.totals(FLOW_COLUMNS), flag, species)
 
 
 def fleet_flows_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
     pairs = reports.FLEET_SPECIES
     p = Pipeline(spark, source_dir, years=[reports.ANALYSIS_YEAR],
                  flags=[f for f, _ in pairs], species=[s for _, s in pairs])
-    return reports.fleet_flows_by_zone(p.allocated, pairs)
+    return reports.fleet_flows_by_zone(p.totals(FLOW_COLUMNS), pairs)
 
 
 def zone_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     zone, species = reports.ZONE_SPECIES
-    return reports.zone_flows(Pipeline(spark, source_dir, species=[species]).allocated, zone, species)
+    return reports.zone_flows(Pipeline(spark, source_dir, species=[species]).totals(FLOW_COLUMNS), zone, species)
 
 
 def zone_flows_in_period(spark: SparkSession, source_dir: str) -> DataFrame:
     zone, species, first, last = reports.ZONE_SPECIES_PERIOD
     p = Pipeline(spark, source_dir, years=range(first, last + 1), species=[species])
-    return reports.zone_flows_in_period(p.allocated, zone, species, first, last)
+    return reports.zone_flows_in_period(p.totals(FLOW_COLUMNS), zone, species, first, last)
 
 
 def flow_edges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links fleet -> exporter -> importer over all allocated trade."""
-    return flows.flow_edges(Pipeline(spark, source_dir).allocated)
+    return flows.flow_edges(Pipeline(spark, source_dir).totals(FLOW_COLUMNS))
 
 
 def zone_flow_edges(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.zone_flow_edges(Pipeline(spark, source_dir).allocated)
+    return reports.zone_flow_edges(Pipeline(spark, source_dir).totals(FLOW_COLUMNS))
 
 
 def mass_balance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -329,44 +368,46 @@ def mass_balance_by_flag_year(spark: SparkSession, source_dir: str) -> DataFrame
 # --------------------------------------------------------------------------
 
 def fishmeal_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.fishmeal_by_year(allocation.with_product_tag(Pipeline(spark, source_dir).allocated))
+    p = Pipeline(spark, source_dir)
+    tagged = allocation.with_product_tag(p.eligible)
+    return reports.fishmeal_by_year(allocation.allocated_totals(tagged, p.shares, ["food_or_fmfo"]))
 
 
 def top_fishmeal_zones(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_fishmeal_zones(Pipeline(spark, source_dir).fishmeal)
+    return reports.top_fishmeal_zones(_fishmeal_summary(spark, source_dir))
 
 
 def top_fishmeal_importers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_fishmeal_importers(Pipeline(spark, source_dir).fishmeal)
+    return reports.top_fishmeal_importers(_fishmeal_summary(spark, source_dir))
 
 
 def fishmeal_species_top_zones(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.fishmeal_species_top_zones(Pipeline(spark, source_dir).fishmeal)
+    return reports.fishmeal_species_top_zones(_fishmeal_summary(spark, source_dir))
 
 
 def fishmeal_species_watch_zones(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.fishmeal_species_watch_zones(Pipeline(spark, source_dir).fishmeal)
+    return reports.fishmeal_species_watch_zones(_fishmeal_summary(spark, source_dir))
 
 
 def fishmeal_species_top_importers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.fishmeal_species_top_importers(Pipeline(spark, source_dir).fishmeal)
+    return reports.fishmeal_species_top_importers(_fishmeal_summary(spark, source_dir))
 
 
 def fishmeal_species_watch_importers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.fishmeal_species_watch_importers(Pipeline(spark, source_dir).fishmeal)
+    return reports.fishmeal_species_watch_importers(_fishmeal_summary(spark, source_dir))
 
 
 def fishmeal_zones_top_importers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.fishmeal_zones_top_importers(Pipeline(spark, source_dir).fishmeal)
+    return reports.fishmeal_zones_top_importers(_fishmeal_summary(spark, source_dir))
 
 
 def fishmeal_zones_watch_importers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.fishmeal_zones_watch_importers(Pipeline(spark, source_dir).fishmeal)
+    return reports.fishmeal_zones_watch_importers(_fishmeal_summary(spark, source_dir))
 
 
 def faceted_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Annual species tonnage for the largest fishmeal importers, minor species pooled."""
-    return reports.fishmeal_species_by_importer(Pipeline(spark, source_dir).fishmeal)
+    return reports.fishmeal_species_by_importer(_fishmeal_summary(spark, source_dir))
 
 
 # --------------------------------------------------------------------------
@@ -440,8 +481,9 @@ def distant_water_run(spark: SparkSession, source_dir: str, output_dir: str | No
     write_by_year(p.trade, stored["trade"])
     catch = read_stored(spark, stored["raw_catch"], schemas.CATCH)
     trade = read_stored(spark, stored["trade"], schemas.TRADE)
-    dictionary = countries.zone_dictionary(catch, p.countries)
-    write_by_year(allocation.clean_production(catch, dictionary), stored["clean_production"])
+    totals = allocation.label_totals(catch)
+    dictionary = countries.zone_dictionary(totals, p.countries)
+    write_by_year(allocation.clean_production(totals, dictionary), stored["clean_production"])
     clean = read_stored(spark, stored["clean_production"], schemas.CLEAN_PRODUCTION)
     shares = allocation.zone_shares(clean)
     eligible = allocation.marine_capture(trade)

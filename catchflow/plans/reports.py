@@ -55,12 +55,22 @@ def landings_by_flag_year(clean: DataFrame) -> DataFrame:
 
 
 def _mean_foreign_by(clean: DataFrame, key: str, min_total: float) -> DataFrame:
-    # The divisor counts the distinct years of the whole table, domestic rows
-    # and a null year included; it is a scalar subquery, not a join.
-    n_years = clean.agg(F.count_distinct(F.struct("year"))).scalar()
-    totals = _foreign(clean).groupBy(key).agg(strict_sum("live_weight_t").alias("_total"))
-    large = totals.filter(F.col("_total") > min_total)
-    mean = (F.col("_total") / n_years / TONNES_PER_MT).alias("mean_annual_mt")
+    # One small aggregate per (year, key) carries both the foreign totals and
+    # the years present; the divisor counts the distinct years of the whole
+    # table (domestic rows and a null year included) over that aggregate.
+    foreign = F.col("dwf") == "foreign"
+    foreign_w = F.when(foreign, F.col("live_weight_t"))
+    yearly = clean.groupBy("year", key).agg(
+        F.sum(foreign_w).alias("_sum"), F.count(foreign_w).alias("_filled"), F.count_if(foreign).alias("_rows"),
+    )
+    everything = Window.partitionBy()
+    per_key = Window.partitionBy(key)
+    n_years = F.size(F.collect_set(F.struct("year")).over(everything))
+    total = F.when(F.sum("_filled").over(per_key) == F.sum("_rows").over(per_key), F.sum("_sum").over(per_key))
+    keyed = yearly.select(key, F.sum("_rows").over(per_key).alias("_foreign_rows"), total.alias("_total"),
+                          n_years.alias("_years"))
+    large = keyed.filter((F.col("_foreign_rows") > 0) & (F.col("_total") > min_total)).dropDuplicates([key])
+    mean = (F.col("_total") / F.col("_years") / TONNES_PER_MT).alias("mean_annual_mt")
     ranked = large.select(key, mean)
     order = Window.orderBy(F.asc("mean_annual_mt"), F.asc_nulls_last(key))
     return ranked.withColumn("position", F.row_number().over(order))
@@ -279,6 +289,18 @@ def fishmeal_zones_watch_importers(fishmeal: DataFrame, watchlist: Sequence[str]
     return faceted_series(rows, "importer_iso3c", "zone_name", n_facets, min_share, fill_years=True)
 
 
+FISHMEAL_SUMMARY_KEYS = ("year", "source_country_iso3c", "zone_name", "importer_iso3c", "sciname")
+
+
+def fishmeal_summary(fishmeal: DataFrame) -> DataFrame:
+    """Fishmeal tonnage per year, source zone, zone name, importer and species.
+
+    Every fishmeal report sums weights ignoring nulls over these columns, so
+    they can all read this much smaller table instead of the flows.
+    """
+    return fishmeal.groupBy(*FISHMEAL_SUMMARY_KEYS).agg(lenient_sum("live_weight_t").alias("live_weight_t"))
+
+
 def fishmeal_species_by_importer(fishmeal: DataFrame, n_facets: int = 10, min_share: float = 0.1) -> DataFrame:
     """Annual species tonnage for the largest fishmeal importers, minor species pooled."""
     return faceted_series(fishmeal, "importer_iso3c", "sciname", n_facets, min_share)

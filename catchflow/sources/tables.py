@@ -4,7 +4,8 @@ A source folder holds ``catch_records``, ``trade_records``, ``species_names``,
 ``product_taxa`` and ``country_names`` as ``<name>.parquet``.  Parquet binds a
 declared schema by column name, so the readers are immune to column order.
 
-The catch and trade readers accept optional scopes (years, flags, species).
+The catch and trade readers accept optional scopes (years, flags, species,
+and for trade also product codes and the wild-marine restriction).
 They are applied to the stored columns before any other work, so Spark pushes
 them into the Parquet scan; they are exact because the ingest rules never turn
 a real code into another real code.
@@ -26,7 +27,11 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def _scope_trade(df: DataFrame, years, flags, species) -> DataFrame:
+def _scope_trade(df: DataFrame, years, flags, species, products=None, marine_capture=False) -> DataFrame:
+    if marine_capture:
+        df = df.filter((F.col("habitat") == "marine") & (F.col("method") == "capture"))
+    if products is not None:
+        df = df.filter(F.col("hs6").isin(list(products)))
     if years is not None:
         df = df.filter(F.col("year").isin(list(years)))
     if flags is not None:
@@ -57,10 +62,16 @@ def read_catch(spark: SparkSession, source_dir: str, years: Iterable[int] | None
 
 def read_trade(spark: SparkSession, source_dir: str, years: Iterable[int] | None = None,
                flags: Iterable[str] | None = None,
-               species: Iterable[str] | None = None) -> DataFrame:
-    """Trade records under the trade ingest rules."""
+               species: Iterable[str] | None = None,
+               products: Iterable[str] | None = None,
+               marine_capture: bool = False) -> DataFrame:
+    """Trade records under the trade ingest rules.
+
+    ``products`` keeps the given product codes; ``marine_capture`` keeps wild
+    marine catch only.  Both are exact on the stored text.
+    """
     raw = spark.read.schema(schemas.TRADE).parquet(table_path(source_dir, "trade_records"))
-    return normalize_trade(_scope_trade(raw, years, flags, species))
+    return normalize_trade(_scope_trade(raw, years, flags, species, products, marine_capture))
 
 
 def read_countries(spark: SparkSession, source_dir: str) -> DataFrame:

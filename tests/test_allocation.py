@@ -51,8 +51,9 @@ def worked(spark):
     country_table = spark.createDataFrame(COUNTRIES, "iso3 string, name string, pattern string")
     catch = spark.createDataFrame(CATCH, CATCH_SCHEMA)
     trade = spark.createDataFrame(TRADE, TRADE_SCHEMA)
-    dictionary = countries.zone_dictionary(catch, country_table)
-    clean = allocation.clean_production(catch, dictionary)
+    totals = allocation.label_totals(catch)
+    dictionary = countries.zone_dictionary(totals, country_table)
+    clean = allocation.clean_production(totals, dictionary)
     shares = allocation.zone_shares(clean)
     eligible = allocation.marine_capture(trade)
     allocated = allocation.allocate_trade(eligible, shares)
