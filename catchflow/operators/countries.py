@@ -134,7 +134,7 @@ def attach_country_name(df: DataFrame, code_col: str, name_col: str,
     # the same broadcast and Spark builds it once.
     lookup = countries.select(F.col("iso3").alias("_name_key"), F.col("name").alias("_name_found"))
     joined = df.join(lookup, F.col(code_col) == F.col("_name_key"), "left")
-    return joined.drop("_name_key").withColumnRenamed("_name_found", name_col)
+    return joined.select(*[F.col(c) for c in df.columns], F.col("_name_found").alias(name_col))
 
 
 def iso3_to_country_name(codes: DataFrame, countries: DataFrame, code_col: str = "iso3c") -> DataFrame:
@@ -243,27 +243,30 @@ def standardize_countries(df: DataFrame, code_col: str, name_col: str, countries
     Every row is kept; only two columns are added.
     """
     code, name = F.col(code_col), F.col(name_col)
-    step = df.withColumn("_c", territory_to_sovereign(code, name))
-    step = step.withColumn("_n", F.when(name == TAIWAN_TRADE_NAME, F.lit(TAIWAN_NAME)).otherwise(name))
-    step = step.withColumn("_c", F.when(F.col("_n") == TAIWAN_NAME, F.lit(TAIWAN_CODE)).otherwise(F.col("_c")))
+    # Steps 1-3 read only the input; each later step reads the columns the
+    # previous projection produced.
+    renamed = F.when(name == TAIWAN_TRADE_NAME, F.lit(TAIWAN_NAME)).otherwise(name)
+    folded = F.when(renamed == TAIWAN_NAME, F.lit(TAIWAN_CODE)).otherwise(territory_to_sovereign(code, name))
     for old, new in MERGED_CODES.items():
-        step = step.withColumn("_c", F.when(F.col("_c") == old, F.lit(new)).otherwise(F.col("_c")))
-    step = step.withColumn(
-        "_c",
+        folded = F.when(folded == old, F.lit(new)).otherwise(folded)
+    step = df.withColumns({"_c": folded, "_n": renamed})
+    bucketed = (
         F.when(F.col("_c").isin(*NEI_CODES), F.lit(NEI_CODE))
         .when(F.col("_n").isin(*NEI_NAMES), F.lit(NEI_CODE))
-        .otherwise(F.col("_c")),
+        .otherwise(F.col("_c"))
     )
-    step = step.withColumn(
-        "_n",
+    step = step.withColumns({"_c": bucketed})
+    bucket_named = (
         F.when(F.col("_c") == NEI_CODE, F.lit(NEI_NAME))
         .when(F.col("_c") == SERBIA_MONTENEGRO[0], F.lit(SERBIA_MONTENEGRO[1]))
-        .otherwise(F.col("_n")),
+        .otherwise(F.col("_n"))
     )
-    step = step.withColumn("_c", F.when(F.col("_n") == NEI_NAME, F.lit(NEI_CODE)).otherwise(F.col("_c")))
-    step = attach_country_name(step, "_c", "_looked_up", countries)
+    step = step.withColumns({
+        "_c": F.when(bucket_named == NEI_NAME, F.lit(NEI_CODE)).otherwise(F.col("_c")),
+        "_n": bucket_named,
+    })
+    lookup = countries.select(F.col("iso3").alias("_name_key"), F.col("name").alias("_name_found"))
+    joined = step.join(lookup, F.col("_c") == F.col("_name_key"), "left")
     keep_name = F.col("_c").isNull() | F.col("_c").isin(NEI_CODE, SERBIA_MONTENEGRO[0])
-    result = step.withColumn(code_out, F.col("_c")).withColumn(
-        name_out, F.when(keep_name, F.col("_n")).otherwise(F.col("_looked_up"))
-    )
-    return result.drop("_c", "_n", "_looked_up")
+    std_name = F.when(keep_name, F.col("_n")).otherwise(F.col("_name_found"))
+    return joined.select(*[F.col(c) for c in df.columns], F.col("_c").alias(code_out), std_name.alias(name_out))
