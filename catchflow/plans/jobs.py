@@ -305,10 +305,20 @@ def catch_by_flag_species_year(spark: SparkSession, source_dir: str) -> DataFram
     return reports.catch_by_flag_species_year(Pipeline(spark, source_dir).clean)
 
 
+def foreign_share_by_flag_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each fleet's yearly catch at home and abroad, and the foreign share."""
+    return reports.foreign_share_by_flag_year(Pipeline(spark, source_dir).clean)
+
+
 # --------------------------------------------------------------------------
 # Trade reports
 # --------------------------------------------------------------------------
 
+def unresolved_zone_trade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Allocated trade tonnage per year and flag from resolved and unresolved zones."""
+    return reports.unresolved_zone_trade(Pipeline(spark, source_dir).totals())
+
+
 def top_foreign_species(spark: SparkSession, source_dir: str) -> DataFrame:
     """China's and Spain's most traded foreign-caught species in 2019."""
     p = Pipeline(spark, source_dir, years=[reports.ANALYSIS_YEAR], flags=reports.FOCUS_FLAGS)

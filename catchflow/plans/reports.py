@@ -143,10 +143,50 @@ def catch_by_flag_species_year(clean: DataFrame) -> DataFrame:
     )
 
 
+def _strict_where(condition):
+    """Aggregate: strict sum of the weights of rows meeting ``condition``; 0 over none."""
+    value = F.when(condition, F.col("live_weight_t"))
+    rows = F.count_if(condition)
+    return F.when(rows == 0, F.lit(0.0)).when(F.count(value) == rows, F.sum(value))
+
+
+def foreign_share_by_flag_year(clean: DataFrame) -> DataFrame:
+    """Each fleet's yearly catch at home and abroad, and the foreign share.
+
+    ``domestic_t`` and ``foreign_t`` are strict sums (0 when the fleet has no
+    such rows); ``foreign_share`` is null when either is null or both are 0.
+    """
+    totals = clean.groupBy("year", "prod_iso3").agg(
+        _strict_where(F.col("dwf") == "domestic").alias("domestic_t"),
+        _strict_where(F.col("dwf") == "foreign").alias("foreign_t"),
+    )
+    share = F.try_divide(F.col("foreign_t"), F.col("domestic_t") + F.col("foreign_t"))
+    return totals.select("year", "prod_iso3", "domestic_t", "foreign_t", share.alias("foreign_share"))
+
+
 # --------------------------------------------------------------------------
 # Trade reports (allocated trade)
 # --------------------------------------------------------------------------
 
+def unresolved_zone_trade(allocated: DataFrame) -> DataFrame:
+    """Allocated tonnage per year and flag from resolved and from unresolved zones.
+
+    Catch whose zone label names no single country (mostly the high seas) is
+    spread like any other zone but has no zone code.  ``unresolved_t`` is the
+    trade tonnage carried by such catch, ``resolved_t`` the rest; both skip
+    missing weights and are 0 over nothing.  Trade that no catch covers at all
+    is not counted here (see the mass balance).  ``unresolved_share`` is
+    unresolved over both, null when both are 0.
+    """
+    matched = allocated.filter(F.col("dwf").isNotNull())
+    resolved = F.col("zone_iso3").isNotNull()
+    totals = matched.groupBy("year", "source_country_iso3c").agg(
+        lenient_sum(F.when(resolved, F.col("live_weight_t"))).alias("resolved_t"),
+        lenient_sum(F.when(~resolved, F.col("live_weight_t"))).alias("unresolved_t"),
+    )
+    share = F.try_divide(F.col("unresolved_t"), F.col("resolved_t") + F.col("unresolved_t"))
+    return totals.withColumn("unresolved_share", share)
+
 def _species_order() -> list:
     return [F.desc_nulls_last("live_weight_t"), F.asc_nulls_last("sciname")]
 

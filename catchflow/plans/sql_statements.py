@@ -451,3 +451,21 @@ m AS (
   GROUP BY cn.iso3, cn.name)
 SELECT iso3, name, coalesce(matched, []) AS matched FROM m
 WHERE coalesce(matched, []) <> [iso3]""")
+FOREIGN_SHARE_BY_FLAG_YEAR = _with("""
+t AS (
+  SELECT year, prod_iso3,
+         CASE WHEN count(*) FILTER (WHERE dwf = 'domestic') = 0 THEN 0.0
+              WHEN count(live_weight_t) FILTER (WHERE dwf = 'domestic') = count(*) FILTER (WHERE dwf = 'domestic')
+              THEN sum(live_weight_t) FILTER (WHERE dwf = 'domestic') END AS domestic_t,
+         CASE WHEN count(*) FILTER (WHERE dwf = 'foreign') = 0 THEN 0.0
+              WHEN count(live_weight_t) FILTER (WHERE dwf = 'foreign') = count(*) FILTER (WHERE dwf = 'foreign')
+              THEN sum(live_weight_t) FILTER (WHERE dwf = 'foreign') END AS foreign_t
+  FROM clean GROUP BY year, prod_iso3)
+SELECT year, prod_iso3, domestic_t, foreign_t, foreign_t / nullif(domestic_t + foreign_t, 0) AS foreign_share FROM t""")
+UNRESOLVED_ZONE_TRADE = _with("""
+t AS (
+  SELECT year, source_country_iso3c,
+         coalesce(sum(live_weight_t) FILTER (WHERE zone_iso3 IS NOT NULL), 0.0) AS resolved_t,
+         coalesce(sum(live_weight_t) FILTER (WHERE zone_iso3 IS NULL), 0.0) AS unresolved_t
+  FROM allocated WHERE dwf IS NOT NULL GROUP BY year, source_country_iso3c)
+SELECT *, unresolved_t / nullif(resolved_t + unresolved_t, 0) AS unresolved_share FROM t""")

@@ -71,6 +71,8 @@ CASES = {
     "catch_outside_trade": sql_statements.CATCH_OUTSIDE_TRADE,
     "zones_outside_trade": sql_statements.ZONES_OUTSIDE_TRADE,
     "country_pattern_check": sql_statements.COUNTRY_PATTERN_CHECK,
+    "foreign_share_by_flag_year": sql_statements.FOREIGN_SHARE_BY_FLAG_YEAR,
+    "unresolved_zone_trade": sql_statements.UNRESOLVED_ZONE_TRADE,
 }
 
 

@@ -26,9 +26,27 @@ def test_nested_loop_join_only_matches_labels(spark, small_dir):
     assert "CartesianProduct" not in plan
 
 
+def _pushed_filters(df) -> list[tuple[str, str]]:
+    """(scanned columns, pushed filters) of every file scan in the physical plan."""
+    leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = []
+    for i in range(leaves.size()):
+        node = leaves.apply(i)
+        if node.nodeName().startswith("Scan parquet"):
+            metadata = node.metadata()
+            scans.append((node.output().toString(), metadata.get("PushedFilters").get()))
+    return scans
+
+
 def test_scoped_jobs_push_filters_into_the_scans(spark, small_dir):
     p = Pipeline(spark, small_dir, years=[2019], flags=["CHN"])
-    plan = _plan(p.allocated)
-    assert "PushedFilters: [In(year, [2019])" in plan or "PushedFilters: [IsNotNull(year), EqualTo(year,2019)" in plan
-    assert "source_country_iso3c" in plan and "In(source_country_iso3c, [CHN])" in plan or \
-        "EqualTo(source_country_iso3c,CHN)" in plan
+    scans = _pushed_filters(p.allocated)
+    trade = [pushed for columns, pushed in scans if "source_country_iso3c" in columns]
+    catch = [pushed for columns, pushed in scans if "country_iso3_alpha" in columns]
+    assert trade and catch
+    for pushed in trade:
+        assert "EqualTo(year,2019)" in pushed
+        assert "EqualTo(source_country_iso3c,CHN)" in pushed
+        assert "EqualTo(habitat,marine)" in pushed and "EqualTo(method,capture)" in pushed
+    for pushed in catch:
+        assert "EqualTo(year,2019)" in pushed
