@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from catchflow import schemas
 from catchflow.functions.tags import FISHMEAL_HS6
 from catchflow.operators import allocation, countries, flows, products
+from catchflow.operators.lookups import checked_broadcast
 from catchflow.plans import audits, reports
-from catchflow.plans.sinks import read_stored, write_by_year, write_table
+from catchflow.plans.sinks import read_stored, run_concurrently, write_by_year, write_table, write_tables
 from catchflow.session import output_root
 from catchflow.sources import tables
 
@@ -72,7 +73,11 @@ class Pipeline:
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return countries.resolve_zones(self.catch, self.dictionary)
+        # Every catch record meets the label dictionary: broadcast it once its
+        # size is known, so the records are never shuffled for the lookup.
+        # The dictionary is built from the label column alone (one pruned scan).
+        labels = countries.zone_dictionary(self.catch.select("eez"), self.countries)
+        return countries.resolve_zones(self.catch, checked_broadcast(labels))
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -487,8 +492,10 @@ def distant_water_run(spark: SparkSession, source_dir: str, output_dir: str | No
         "fishmeal_flows": f"{root}/fishmeal_flows",
         "unmatched_trade": f"{root}/unmatched_trade",
     }
-    write_table(p.catch, stored["raw_catch"])
-    write_by_year(p.trade, stored["trade"])
+    run_concurrently([
+        lambda: write_table(p.catch, stored["raw_catch"]),
+        lambda: write_by_year(p.trade, stored["trade"]),
+    ])
     catch = read_stored(spark, stored["raw_catch"], schemas.CATCH)
     trade = read_stored(spark, stored["trade"], schemas.TRADE)
     totals = allocation.label_totals(catch)
@@ -497,12 +504,18 @@ def distant_water_run(spark: SparkSession, source_dir: str, output_dir: str | No
     clean = read_stored(spark, stored["clean_production"], schemas.CLEAN_PRODUCTION)
     shares = allocation.zone_shares(clean)
     eligible = allocation.marine_capture(trade)
-    write_by_year(allocation.allocate_trade(eligible, shares), stored["allocated_trade"])
+    run_concurrently([
+        lambda: write_by_year(allocation.allocate_trade(eligible, shares), stored["allocated_trade"]),
+        lambda: write_table(allocation.unmatched_trade(eligible, shares), stored["unmatched_trade"]),
+    ])
     allocated = read_stored(spark, stored["allocated_trade"], schemas.ALLOCATED_TRADE)
-    write_table(allocation.unmatched_trade(eligible, shares), stored["unmatched_trade"])
     unmatched = read_stored(spark, stored["unmatched_trade"], schemas.TRADE)
     write_by_year(allocation.fishmeal_flows(allocated), stored["fishmeal_flows"])
     fishmeal = read_stored(spark, stored["fishmeal_flows"], schemas.FISHMEAL_FLOWS)
+    # Every fishmeal report sums over the same few columns: store that summary once.
+    stored["fishmeal_summary"] = f"{root}/fishmeal_summary"
+    write_table(reports.fishmeal_summary(fishmeal), stored["fishmeal_summary"])
+    summary = spark.read.parquet(stored["fishmeal_summary"])
 
     outputs = {
         "landings_by_year": reports.landings_by_year(clean),
@@ -513,27 +526,26 @@ def distant_water_run(spark: SparkSession, source_dir: str, output_dir: str | No
         "foreign_series_by_species": reports.foreign_series_by_species(clean),
         "low_catch_counts": reports.low_catch_counts(clean),
         "fleet_zone_matrix": reports.fleet_zone_matrix(clean),
+        "foreign_share_by_flag_year": reports.foreign_share_by_flag_year(clean),
         "top_foreign_species": reports.top_foreign_species(allocated),
         "top_foreign_species_by_flag_year": reports.top_foreign_species_by_flag_year(allocated),
         "mass_balance_by_flag_year": reports.mass_balance_by_flag_year(eligible, allocated, unmatched),
+        "unresolved_zone_trade": reports.unresolved_zone_trade(allocated),
         "fleet_flows_by_flag": reports.fleet_flows_by_flag(allocated),
         "fleet_flows_by_zone": reports.fleet_flows_by_zone(allocated),
         "zone_flows": reports.zone_flows(allocated),
         "zone_flows_in_period": reports.zone_flows_in_period(allocated),
         "fishmeal_by_year": reports.fishmeal_by_year(allocation.with_product_tag(allocated)),
-        "top_fishmeal_zones": reports.top_fishmeal_zones(fishmeal),
-        "top_fishmeal_importers": reports.top_fishmeal_importers(fishmeal),
-        "fishmeal_species_top_zones": reports.fishmeal_species_top_zones(fishmeal),
-        "fishmeal_species_watch_zones": reports.fishmeal_species_watch_zones(fishmeal),
-        "fishmeal_species_top_importers": reports.fishmeal_species_top_importers(fishmeal),
-        "fishmeal_species_watch_importers": reports.fishmeal_species_watch_importers(fishmeal),
-        "fishmeal_zones_top_importers": reports.fishmeal_zones_top_importers(fishmeal),
-        "fishmeal_zones_watch_importers": reports.fishmeal_zones_watch_importers(fishmeal),
+        "top_fishmeal_zones": reports.top_fishmeal_zones(summary),
+        "top_fishmeal_importers": reports.top_fishmeal_importers(summary),
+        "fishmeal_species_top_zones": reports.fishmeal_species_top_zones(summary),
+        "fishmeal_species_watch_zones": reports.fishmeal_species_watch_zones(summary),
+        "fishmeal_species_top_importers": reports.fishmeal_species_top_importers(summary),
+        "fishmeal_species_watch_importers": reports.fishmeal_species_watch_importers(summary),
+        "fishmeal_zones_top_importers": reports.fishmeal_zones_top_importers(summary),
+        "fishmeal_zones_watch_importers": reports.fishmeal_zones_watch_importers(summary),
     }
-    for name, df in outputs.items():
-        path = f"{root}/reports/{name}"
-        write_table(df, path)
-        stored[name] = path
+    stored.update(write_tables(outputs, f"{root}/reports"))
     return _summarise(spark, stored)
 
 
@@ -560,8 +572,5 @@ def ingest_audit_run(spark: SparkSession, source_dir: str, output_dir: str | Non
         "country_pattern_check": countries.country_pattern_check(p.countries),
     }
     stored = {"resolved_catch": resolved_path}
-    for name, df in outputs.items():
-        path = f"{root}/{name}"
-        write_table(df, path)
-        stored[name] = path
+    stored.update(write_tables(outputs, root))
     return _summarise(spark, stored)

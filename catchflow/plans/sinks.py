@@ -9,7 +9,8 @@ leaves neither half-written nor doubled years behind.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,3 +41,24 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     """Read a stored table back with its declared schema and column order."""
     df = spark.read.schema(schema).parquet(path)
     return df.select(*[f.name for f in schema.fields])
+
+
+def run_concurrently(steps: Iterable[Callable[[], None]], workers: int = 4) -> None:
+    """Run independent write steps as concurrent Spark jobs.
+
+    Small report jobs leave most task slots idle while they are scheduled and
+    committed; submitting a few at once from separate threads keeps the
+    executors busy.  The first failure is raised after all steps finish.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(step) for step in steps]
+    for future in futures:
+        future.result()
+
+
+def write_tables(tables: dict[str, DataFrame], root: str, workers: int = 4) -> dict[str, str]:
+    """Store independent tables as ``root/<name>``, several at a time; returns their paths."""
+    paths = {name: f"{root.rstrip('/')}/{name}" for name in tables}
+    run_concurrently([lambda df=df, path=paths[name]: write_table(df, path) for name, df in tables.items()],
+                     workers)
+    return paths
