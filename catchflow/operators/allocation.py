@@ -17,9 +17,10 @@ before anything joins it, so hot keys are combined map-side and the label
 lookup meets one row per distinct combination instead of one per record.
 The total and the share window are then computed over a single exchange on
 (year, flag, species).  The share table is an aggregate whose size follows the
-key vocabulary, not the record count; the allocation join leaves its strategy
-to adaptive execution, which broadcasts it when small and otherwise splits
-skewed trade partitions (a flag may hold a large part of all trade).
+key vocabulary, not the record count.  It is stored once and counted; within
+the broadcast limit it is broadcast, so trade is never shuffled for
+allocation, and beyond it the join is salted so that a (year, flag, species)
+key holding a large part of all trade is split over many tasks.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from catchflow import schemas
 from catchflow.functions.sums import lenient_sum, strict_sum, strict_sum_parts, sum_of_parts
 from catchflow.functions.tags import FISHMEAL_HS6, tag_domestic_foreign, tag_fishmeal
+from catchflow.operators.lookups import BROADCAST_ROW_LIMIT, SizedLookup, join_lookup, sized_lookup
 
 SHARE_KEYS = ("year", "prod_iso3", "sciname")
 TRADE_KEYS = ("year", "source_country_iso3c", "sciname")
@@ -97,37 +99,53 @@ def marine_capture(trade: DataFrame) -> DataFrame:
     return trade.filter((F.col("habitat") == MARINE) & (F.col("method") == CAPTURE))
 
 
-def _share_match(trade: DataFrame, shares: DataFrame) -> tuple[DataFrame, object]:
+def share_lookup(shares: DataFrame | SizedLookup, max_rows: int = BROADCAST_ROW_LIMIT) -> SizedLookup:
+    """The share table stored once, with its size, ready to be joined to trade.
+
+    The share table has one row per (year, flag, species, zone), a number set
+    by the key vocabulary rather than by the record count, so it is normally
+    broadcast and trade, the largest table, is never shuffled for allocation.
+    Passing an already sized lookup returns it unchanged.
+    """
+    if isinstance(shares, SizedLookup):
+        return shares
     keyed = shares.select(
         F.col("year").alias("_s_year"),
         F.col("prod_iso3").alias("_s_flag"),
         F.col("sciname").alias("_s_sciname"),
         *[c for c in shares.columns if c not in SHARE_KEYS],
     )
-    condition = (
-        F.col("year").eqNullSafe(F.col("_s_year"))
-        & F.col("source_country_iso3c").eqNullSafe(F.col("_s_flag"))
-        & F.col("sciname").eqNullSafe(F.col("_s_sciname"))
+    return sized_lookup(keyed, max_rows)
+
+
+def _share_condition(lookup: DataFrame):
+    return (
+        F.col("year").eqNullSafe(lookup["_s_year"])
+        & F.col("source_country_iso3c").eqNullSafe(lookup["_s_flag"])
+        & F.col("sciname").eqNullSafe(lookup["_s_sciname"])
     )
-    return keyed, condition
 
 
-def allocate_trade(eligible: DataFrame, shares: DataFrame) -> DataFrame:
+def _share_keys(lookup: SizedLookup) -> SizedLookup:
+    return lookup.derive(lambda t: t.select("_s_year", "_s_flag", "_s_sciname").distinct())
+
+
+def allocate_trade(eligible: DataFrame, shares: DataFrame | SizedLookup) -> DataFrame:
     """Split each eligible trade row over the zones of its (year, flag, species).
 
     One output row per (trade row, share row) pair, the weight replaced by
     weight x share; keys match null to null.  A trade row without any share
     appears once with null zone columns and a null weight.  Duplicate trade
-    rows stay duplicated.
+    rows stay duplicated.  The shares are broadcast when their size allows,
+    otherwise joined by a salted shuffle that splits hot keys.
     """
-    keyed, condition = _share_match(eligible, shares)
-    joined = eligible.join(keyed, condition, "left")
+    joined = join_lookup(eligible, share_lookup(shares), _share_condition, "left")
     allocated = joined.withColumn("live_weight_t", F.col("live_weight_t") * F.col("prop_by_catch_eez"))
     return allocated.select(*schemas.names(schemas.ALLOCATED_TRADE))
 
 
-def allocated_totals(eligible: DataFrame, shares: DataFrame, by: tuple[str, ...] | list[str] = (),
-                     strict: bool = False) -> DataFrame:
+def allocated_totals(eligible: DataFrame, shares: DataFrame | SizedLookup,
+                     by: tuple[str, ...] | list[str] = (), strict: bool = False) -> DataFrame:
     """Allocated tonnage of trade rows grouped by (year, flag, species, *by).
 
     Allocation is linear, so summing trade weights per key *before* the
@@ -144,8 +162,7 @@ def allocated_totals(eligible: DataFrame, shares: DataFrame, by: tuple[str, ...]
     """
     weight = strict_sum("live_weight_t") if strict else lenient_sum("live_weight_t")
     summed = eligible.groupBy(*TRADE_KEYS, *by).agg(weight.alias("_trade_t"))
-    keyed, condition = _share_match(summed, shares)
-    joined = summed.join(keyed, condition, "left")
+    joined = join_lookup(summed, share_lookup(shares), _share_condition, "left")
     return joined.select(
         *TRADE_KEYS, *by,
         (F.col("_trade_t") * F.col("prop_by_catch_eez")).alias("live_weight_t"),
@@ -153,23 +170,22 @@ def allocated_totals(eligible: DataFrame, shares: DataFrame, by: tuple[str, ...]
     )
 
 
-def unmatched_trade(eligible: DataFrame, shares: DataFrame) -> DataFrame:
+def unmatched_trade(eligible: DataFrame, shares: DataFrame | SizedLookup) -> DataFrame:
     """Eligible trade rows that no share covers; allocation loses their weight."""
-    keys = shares.select(*SHARE_KEYS).distinct()
-    keyed, condition = _share_match(eligible, keys)
-    return eligible.join(keyed, condition, "left_anti")
+    return join_lookup(eligible, _share_keys(share_lookup(shares)), _share_condition, "left_anti")
 
 
-def allocation_fanout(eligible: DataFrame, shares: DataFrame) -> DataFrame:
+def allocation_fanout(eligible: DataFrame, shares: DataFrame | SizedLookup) -> DataFrame:
     """Distribution of the number of zones a trade row is split across.
 
     ``(k, n_trade_rows, trade_t)``: k is 0 for unmatched rows; trade_t sums
     the rows' own weights, ignoring nulls.  The share table is first reduced
     to one count per key, so the join cannot multiply trade rows.
     """
-    counts = shares.groupBy(*SHARE_KEYS).agg(F.count(F.lit(1)).alias("_zones"))
-    keyed, condition = _share_match(eligible, counts)
-    joined = eligible.join(keyed, condition, "left")
+    counts = share_lookup(shares).derive(
+        lambda t: t.groupBy("_s_year", "_s_flag", "_s_sciname").agg(F.count(F.lit(1)).alias("_zones"))
+    )
+    joined = join_lookup(eligible, counts, _share_condition, "left")
     k = F.coalesce(F.col("_zones"), F.lit(0)).cast("bigint")
     return joined.groupBy(k.alias("k")).agg(
         F.count(F.lit(1)).alias("n_trade_rows"),

@@ -1,28 +1,91 @@
 """Lookups derived from the data, broadcast only once their size is known.
 
-A dictionary built from the data (such as one row per distinct zone label) is
-usually tiny, but nothing bounds it in advance.  Joining it to a fact table
-with a plain shuffle join moves every fact row across the network; a
-broadcast join moves none, but is only safe for a table of known size.
-:func:`checked_broadcast` stores the lookup in the shared checkpoint folder
-(which also cuts its lineage, so it is computed once), counts its rows, and
-marks it for broadcast only when the count is within the limit.  Larger
-lookups fall back to a shuffle join, which adaptive execution can still
-re-plan.
+A dictionary built from the data (such as one row per distinct zone label, or
+one share per year, fleet, species and zone) is usually tiny, but nothing
+bounds it in advance.  Joining it to a fact table with a plain shuffle join
+moves every fact row across the network; a broadcast join moves none, but is
+only safe for a table of known size.  :func:`sized_lookup` stores the lookup
+in the shared checkpoint folder (which also cuts its lineage, so it is
+computed once and survives the loss of an executor), counts its rows, and
+records whether the count is within the broadcast limit.
+
+:func:`join_lookup` then joins a fact table to it: by broadcast when it fits,
+otherwise by a *salted* shuffle join.  Salting spreads every key of the fact
+table over several partitions (by a hash of the whole row, so a recomputed
+task puts each row in the same bucket again) and copies each lookup row into
+every bucket.  A key that holds a large part of all fact rows is then split
+across that many tasks instead of landing on one, whatever adaptive
+execution decides at run time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catchflow.session import shared_folder
+
 # Rows above which a derived lookup is joined by shuffle instead of broadcast.
 BROADCAST_ROW_LIMIT = 1_000_000
 
+# Buckets each fact key is spread over when the lookup is joined by shuffle.
+SALT_BUCKETS = 32
+
+_SALT = "_salt"
+_LOOKUP_SALT = "_lookup_salt"
+
+
+@dataclass(frozen=True)
+class SizedLookup:
+    """A stored lookup table with its row count and broadcast limit."""
+
+    table: DataFrame
+    rows: int
+    max_rows: int
+
+    @property
+    def fits(self) -> bool:
+        return self.rows <= self.max_rows
+
+    def derive(self, build: Callable[[DataFrame], DataFrame]) -> SizedLookup:
+        """A lookup computed from this one that has at most as many rows.
+
+        Used for reductions such as the distinct keys or a count per key,
+        whose size the stored table already bounds.
+        """
+        return SizedLookup(build(self.table), self.rows, self.max_rows)
+
+
+def sized_lookup(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> SizedLookup:
+    """``lookup`` stored once in the shared folder, with its row count."""
+    shared_folder(lookup.sparkSession)
+    stored = lookup.checkpoint(eager=True)
+    return SizedLookup(stored, stored.count(), max_rows)
+
 
 def checked_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``lookup`` materialised once, hinted for broadcast when it has at most ``max_rows`` rows."""
-    stored = lookup.checkpoint(eager=True)
-    if stored.count() <= max_rows:
-        return F.broadcast(stored)
-    return stored
+    sized = sized_lookup(lookup, max_rows)
+    return F.broadcast(sized.table) if sized.fits else sized.table
+
+
+def join_lookup(fact: DataFrame, lookup: SizedLookup, condition: Callable[[DataFrame], Column],
+                how: str, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Join ``fact`` to a sized lookup: broadcast when it fits, salted shuffle otherwise.
+
+    ``condition`` builds the join condition from the lookup table it is given
+    (the stored table, or its salted copy) and must contain the equality of
+    the join keys.  Every join type that keeps the fact side whole (inner,
+    left, semi, anti) gives the same rows either way, because each fact row
+    meets the lookup rows of its keys in exactly one bucket.
+    """
+    if lookup.fits:
+        return fact.join(F.broadcast(lookup.table), condition(lookup.table), how)
+    salted_fact = fact.withColumn(_SALT, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salt_buckets)))
+    copies = lookup.table.withColumn(_LOOKUP_SALT, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    on = condition(copies) & (F.col(_SALT) == F.col(_LOOKUP_SALT))
+    joined = salted_fact.join(copies, on, how)
+    return joined.drop(_SALT, _LOOKUP_SALT)

@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from catchflow import schemas
 from catchflow.functions.tags import FISHMEAL_HS6
 from catchflow.operators import allocation, countries, flows, products
-from catchflow.operators.lookups import checked_broadcast
+from catchflow.operators.lookups import SizedLookup, checked_broadcast
 from catchflow.plans import audits, reports
 from catchflow.plans.sinks import read_stored, run_concurrently, write_by_year, write_table, write_tables
-from catchflow.session import output_root
+from catchflow.session import output_root, shared_folder
 from catchflow.sources import tables
 
 
@@ -69,7 +69,9 @@ class Pipeline:
 
     @cached_property
     def dictionary(self) -> DataFrame:
-        return countries.zone_dictionary(self.label_totals, self.countries)
+        # One row per distinct label: stored, counted and broadcast when its
+        # size allows, so the catch totals are not shuffled by label.
+        return checked_broadcast(countries.zone_dictionary(self.label_totals, self.countries))
 
     @cached_property
     def resolved(self) -> DataFrame:
@@ -93,17 +95,22 @@ class Pipeline:
                                   marine_capture=True, **self.scope)
         return allocation.marine_capture(trade)
 
+    @cached_property
+    def share_lookup(self) -> SizedLookup:
+        """The shares stored once and sized; every join to trade reuses them."""
+        return allocation.share_lookup(self.shares)
+
     @cached_property
     def allocated(self) -> DataFrame:
-        return allocation.allocate_trade(self.eligible, self.shares)
+        return allocation.allocate_trade(self.eligible, self.share_lookup)
 
     def totals(self, by: Iterable[str] = (), strict: bool = False) -> DataFrame:
         """Allocated tonnage per (year, flag, species, *by), without the record fan-out."""
-        return allocation.allocated_totals(self.eligible, self.shares, list(by), strict)
+        return allocation.allocated_totals(self.eligible, self.share_lookup, list(by), strict)
 
     @cached_property
     def unmatched(self) -> DataFrame:
-        return allocation.unmatched_trade(self.eligible, self.shares)
+        return allocation.unmatched_trade(self.eligible, self.share_lookup)
 
     @cached_property
     def fishmeal(self) -> DataFrame:
@@ -132,6 +139,7 @@ def _fishmeal_summary(spark: SparkSession, source_dir: str) -> DataFrame:
         "year", F.col("zone_iso3").alias("source_country_iso3c"), "zone_name", "importer_iso3c", "sciname",
         "live_weight_t",
     )
+    shared_folder(spark)
     return reports.fishmeal_summary(as_flows).checkpoint(eager=True)
 
 
@@ -217,7 +225,7 @@ def unmatched_trade(spark: SparkSession, source_dir: str, output_dir: str | None
 def allocation_fanout_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many zones each marine capture trade record is split across."""
     p = Pipeline(spark, source_dir)
-    return allocation.allocation_fanout(p.eligible, p.shares)
+    return allocation.allocation_fanout(p.eligible, p.share_lookup)
 
 
 def attach_common_name(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -385,7 +393,7 @@ def mass_balance_by_flag_year(spark: SparkSession, source_dir: str) -> DataFrame
 def fishmeal_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     p = Pipeline(spark, source_dir)
     tagged = allocation.with_product_tag(p.eligible)
-    return reports.fishmeal_by_year(allocation.allocated_totals(tagged, p.shares, ["food_or_fmfo"]))
+    return reports.fishmeal_by_year(allocation.allocated_totals(tagged, p.share_lookup, ["food_or_fmfo"]))
 
 
 def top_fishmeal_zones(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -499,10 +507,10 @@ def distant_water_run(spark: SparkSession, source_dir: str, output_dir: str | No
     catch = read_stored(spark, stored["raw_catch"], schemas.CATCH)
     trade = read_stored(spark, stored["trade"], schemas.TRADE)
     totals = allocation.label_totals(catch)
-    dictionary = countries.zone_dictionary(totals, p.countries)
+    dictionary = checked_broadcast(countries.zone_dictionary(totals, p.countries))
     write_by_year(allocation.clean_production(totals, dictionary), stored["clean_production"])
     clean = read_stored(spark, stored["clean_production"], schemas.CLEAN_PRODUCTION)
-    shares = allocation.zone_shares(clean)
+    shares = allocation.share_lookup(allocation.zone_shares(clean))
     eligible = allocation.marine_capture(trade)
     run_concurrently([
         lambda: write_by_year(allocation.allocate_trade(eligible, shares), stored["allocated_trade"]),

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from catchflow.operators import allocation, countries
+from matching import differences
 from catchflow.plans import reports
 from catchflow.plans.jobs import Pipeline
 
@@ -129,3 +130,19 @@ def test_allocation_conserves_rows_and_tonnes(sample):
 
 def test_resolution_keeps_every_catch_row(sample):
     assert sample.resolved.count() == sample.catch.count()
+
+
+def test_salted_join_matches_broadcast_join(sample):
+    # A zero row limit forces the salted shuffle join that large share tables take.
+    eligible = sample.eligible
+    salted = allocation.share_lookup(sample.shares, max_rows=0)
+    assert not salted.fits and sample.share_lookup.fits
+    pairs = [
+        (allocation.allocate_trade(eligible, salted), sample.allocated),
+        (allocation.unmatched_trade(eligible, salted), sample.unmatched),
+        (allocation.allocation_fanout(eligible, salted), allocation.allocation_fanout(eligible, sample.share_lookup)),
+        (allocation.allocated_totals(eligible, salted, ["importer_iso3c"], strict=True),
+         sample.totals(["importer_iso3c"], strict=True)),
+    ]
+    for got, want in pairs:
+        assert differences(got.collect(), want.collect()) == []
