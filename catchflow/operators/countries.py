@@ -225,46 +225,71 @@ def territory_to_sovereign(code: Column | str, name: Column | str) -> Column:
     return expr.otherwise(code)
 
 
+# The standardisation steps in the order they run; each reads the previous
+# step's result.
+STANDARDIZE_STEPS = (
+    "territory_to_sovereign",
+    "recode_taiwan",
+    "merge_luxembourg",
+    "bucket_nei",
+    "canonical_country_name",
+)
+
+
 def standardize_countries(df: DataFrame, code_col: str, name_col: str, countries: DataFrame,
-                          code_out: str = "std_iso3", name_out: str = "std_name") -> DataFrame:
+                          code_out: str = "std_iso3", name_out: str = "std_name",
+                          through: str = STANDARDIZE_STEPS[-1]) -> DataFrame:
     """Add the standardised code and name of ``(code_col, name_col)``.
 
     Steps, each reading the previous step's result:
 
-    1. territories become their sovereign state;
-    2. the trade name for Taiwan is renamed, and that name sets ``TWN``;
-    3. Luxembourg is merged into Belgium;
-    4. San Marino, Andorra and the US minor Pacific islands go to the
-       not-elsewhere-included bucket ``NEI``, named ``Other nei``; ``SCG`` is
-       named Serbia and Montenegro; the name ``Other nei`` forces ``NEI``;
-    5. unless the code is ``NEI``, ``SCG`` or missing, the name is taken again
-       from the country table, so an unknown code loses its name.
-
-    Every row is kept; only two columns are added.
+    1. ``territory_to_sovereign``: territories become their sovereign state;
+    2. ``recode_taiwan``: the trade name for Taiwan is renamed, and that name
+       sets ``TWN``;
+    3. ``merge_luxembourg``: Luxembourg is merged into Belgium;
+    4. ``bucket_nei``: San Marino, Andorra and the US minor Pacific islands
+       go to the not-elsewhere-included bucket ``NEI``, named ``Other nei``;
+       ``SCG`` is named Serbia and Montenegro; the name ``Other nei`` forces
+       ``NEI``;
+    5. ``canonical_country_name``: unless the code is ``NEI``, ``SCG`` or
+       missing, the name is taken again from the country table, so an
+       unknown code loses its name.
+
+    ``through`` stops after the named step, which shows what each rule does
+    on its own input.  Every row is kept; only two columns are added.
     """
+    last = STANDARDIZE_STEPS.index(through)
     code, name = F.col(code_col), F.col(name_col)
-    # Steps 1-3 read only the input; each later step reads the columns the
-    # previous projection produced.
-    renamed = F.when(name == TAIWAN_TRADE_NAME, F.lit(TAIWAN_NAME)).otherwise(name)
-    folded = F.when(renamed == TAIWAN_NAME, F.lit(TAIWAN_CODE)).otherwise(territory_to_sovereign(code, name))
-    for old, new in MERGED_CODES.items():
-        folded = F.when(folded == old, F.lit(new)).otherwise(folded)
-    step = df.withColumns({"_c": folded, "_n": renamed})
-    bucketed = (
-        F.when(F.col("_c").isin(*NEI_CODES), F.lit(NEI_CODE))
-        .when(F.col("_n").isin(*NEI_NAMES), F.lit(NEI_CODE))
-        .otherwise(F.col("_c"))
-    )
-    step = step.withColumns({"_c": bucketed})
-    bucket_named = (
-        F.when(F.col("_c") == NEI_CODE, F.lit(NEI_NAME))
-        .when(F.col("_c") == SERBIA_MONTENEGRO[0], F.lit(SERBIA_MONTENEGRO[1]))
-        .otherwise(F.col("_n"))
-    )
-    step = step.withColumns({
-        "_c": F.when(bucket_named == NEI_NAME, F.lit(NEI_CODE)).otherwise(F.col("_c")),
-        "_n": bucket_named,
-    })
+    step = df.withColumns({"_c": territory_to_sovereign(code, name), "_n": name})
+    if last >= 1:
+        renamed = F.when(F.col("_n") == TAIWAN_TRADE_NAME, F.lit(TAIWAN_NAME)).otherwise(F.col("_n"))
+        step = step.withColumns({
+            "_c": F.when(renamed == TAIWAN_NAME, F.lit(TAIWAN_CODE)).otherwise(F.col("_c")),
+            "_n": renamed,
+        })
+    if last >= 2:
+        merged = F.col("_c")
+        for old, new in MERGED_CODES.items():
+            merged = F.when(merged == old, F.lit(new)).otherwise(merged)
+        step = step.withColumns({"_c": merged})
+    if last >= 3:
+        bucketed = (
+            F.when(F.col("_c").isin(*NEI_CODES), F.lit(NEI_CODE))
+            .when(F.col("_n").isin(*NEI_NAMES), F.lit(NEI_CODE))
+            .otherwise(F.col("_c"))
+        )
+        step = step.withColumns({"_c": bucketed})
+        bucket_named = (
+            F.when(F.col("_c") == NEI_CODE, F.lit(NEI_NAME))
+            .when(F.col("_c") == SERBIA_MONTENEGRO[0], F.lit(SERBIA_MONTENEGRO[1]))
+            .otherwise(F.col("_n"))
+        )
+        step = step.withColumns({
+            "_c": F.when(bucket_named == NEI_NAME, F.lit(NEI_CODE)).otherwise(F.col("_c")),
+            "_n": bucket_named,
+        })
+    if last < 4:
+        return step.select(*[F.col(c) for c in df.columns], F.col("_c").alias(code_out), F.col("_n").alias(name_out))
     lookup = countries.select(F.col("iso3").alias("_name_key"), F.col("name").alias("_name_found"))
     joined = step.join(lookup, F.col("_c") == F.col("_name_key"), "left")
     keep_name = F.col("_c").isNull() | F.col("_c").isin(NEI_CODE, SERBIA_MONTENEGRO[0])

@@ -173,6 +173,11 @@ def taxa_codes_extract(spark: SparkSession, source_dir: str, output_dir: str | N
     return read_stored(spark, path, schemas.TAXA_LOOKUP)
 
 
+def normalize_taxa_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product-to-species table with repaired product codes and revisions, not stored."""
+    return products.normalize_taxa_codes(tables.read_taxa(spark, source_dir))
+
+
 def species_extract(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the species name lookup and return it."""
     path = _out(spark, source_dir, output_dir, "species")
@@ -266,11 +271,42 @@ def iso3_to_country_name(spark: SparkSession, source_dir: str) -> DataFrame:
     return countries.iso3_to_country_name(codes, tables.read_countries(spark, source_dir))
 
 
-def standardize_countries(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every code seen in trade with its standardised sovereign code and name."""
+def _standardized_trade_codes(spark: SparkSession, source_dir: str, through: str) -> DataFrame:
     cn = tables.read_countries(spark, source_dir)
     named = countries.iso3_to_country_name(audits.trade_codes(tables.read_trade(spark, source_dir)), cn)
-    return countries.standardize_countries(named, "iso3c", "name", cn).select("iso3c", "name", "std_iso3", "std_name")
+    return countries.standardize_countries(named, "iso3c", "name", cn, through=through).select(
+        "iso3c", "name", "std_iso3", "std_name"
+    )
+
+
+def standardize_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every code seen in trade with its standardised sovereign code and name."""
+    return _standardized_trade_codes(spark, source_dir, "canonical_country_name")
+
+
+def territory_to_sovereign(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every code seen in trade with the sovereign state of its territory (first step)."""
+    return _standardized_trade_codes(spark, source_dir, "territory_to_sovereign")
+
+
+def recode_taiwan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trade codes standardised through the Taiwan renaming (second step)."""
+    return _standardized_trade_codes(spark, source_dir, "recode_taiwan")
+
+
+def merge_luxembourg(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trade codes standardised through the Luxembourg merger (third step)."""
+    return _standardized_trade_codes(spark, source_dir, "merge_luxembourg")
+
+
+def bucket_nei(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trade codes standardised through the not-elsewhere-included bucket (fourth step)."""
+    return _standardized_trade_codes(spark, source_dir, "bucket_nei")
+
+
+def canonical_country_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trade codes after the last step, which names each code again from the country table."""
+    return _standardized_trade_codes(spark, source_dir, "canonical_country_name")
 
 
 def trade_role_codes(spark: SparkSession, source_dir: str) -> DataFrame:

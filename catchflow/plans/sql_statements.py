@@ -281,6 +281,23 @@ tc AS (SELECT t.iso3c, cn.name FROM trade_codes t LEFT JOIN country_names cn ON
        WHERE t.iso3c IS NOT NULL),
 {_standardize('tc', 'iso3c', 'name', 'tr')}
 SELECT iso3c, name, std_code AS std_iso3, std_name FROM tr_std""")
+_NAMED_TRADE_CODES = """
+tc AS (SELECT t.iso3c, cn.name FROM trade_codes t LEFT JOIN country_names cn ON cn.iso3 = t.iso3c
+       WHERE t.iso3c IS NOT NULL),"""
+
+
+def _standardize_through(stage: str, code: str, name: str) -> str:
+    return _with(f"""{_NAMED_TRADE_CODES}
+{_standardize('tc', 'iso3c', 'name', 'tr')}
+SELECT iso3c, name, {code} AS std_iso3, {name} AS std_name FROM {stage}""")
+
+
+TERRITORY_TO_SOVEREIGN = _standardize_through("tr_s1", "c1", "name")
+RECODE_TAIWAN = _standardize_through("tr_s2", "c2", "n2")
+MERGE_LUXEMBOURG = _standardize_through("tr_s3", "c3", "n2")
+BUCKET_NEI = _standardize_through("tr_s6", "std_code", "n4")
+CANONICAL_COUNTRY_NAME = STANDARDIZE_COUNTRIES
+NORMALIZE_TAXA_CODES = TAXA_CODES_EXTRACT
 TRADE_ROLE_CODES = _with("""x AS (SELECT 1)
 SELECT DISTINCT 'source' AS role, source_country_iso3c AS iso3c FROM trade
 UNION SELECT DISTINCT 'exporter', exporter_iso3c FROM trade

@@ -20,6 +20,7 @@ CASES = {
     "production_ingest": sql_statements.PRODUCTION_INGEST,
     "trade_ingest": sql_statements.TRADE_INGEST,
     "taxa_codes_extract": sql_statements.TAXA_CODES_EXTRACT,
+    "normalize_taxa_codes": sql_statements.NORMALIZE_TAXA_CODES,
     "species_extract": sql_statements.SPECIES_EXTRACT,
     "split_zone_label": sql_statements.SPLIT_ZONE_LABEL,
     "country_name_to_iso3": sql_statements.COUNTRY_NAME_TO_ISO3,
@@ -32,6 +33,11 @@ CASES = {
     "allocation_fanout_counts": sql_statements.ALLOCATION_FANOUT_COUNTS,
     "attach_common_name": sql_statements.ATTACH_COMMON_NAME,
     "iso3_to_country_name": sql_statements.ISO3_TO_COUNTRY_NAME,
+    "territory_to_sovereign": sql_statements.TERRITORY_TO_SOVEREIGN,
+    "recode_taiwan": sql_statements.RECODE_TAIWAN,
+    "merge_luxembourg": sql_statements.MERGE_LUXEMBOURG,
+    "bucket_nei": sql_statements.BUCKET_NEI,
+    "canonical_country_name": sql_statements.CANONICAL_COUNTRY_NAME,
     "standardize_countries": sql_statements.STANDARDIZE_COUNTRIES,
     "trade_role_codes": sql_statements.TRADE_ROLE_CODES,
     "landings_by_year": sql_statements.LANDINGS_BY_YEAR,
