@@ -39,10 +39,11 @@ def _pushed_filters(df) -> list[tuple[str, str]]:
 
 
 def test_scoped_jobs_push_filters_into_the_scans(spark, small_dir):
+    # The shares are stored before trade meets them, so the catch scan is in
+    # the plan of the shares and the trade scan in the plan of the allocation.
     p = Pipeline(spark, small_dir, years=[2019], flags=["CHN"])
-    scans = _pushed_filters(p.allocated)
-    trade = [pushed for columns, pushed in scans if "source_country_iso3c" in columns]
-    catch = [pushed for columns, pushed in scans if "country_iso3_alpha" in columns]
+    trade = [pushed for columns, pushed in _pushed_filters(p.allocated) if "source_country_iso3c" in columns]
+    catch = [pushed for columns, pushed in _pushed_filters(p.shares) if "country_iso3_alpha" in columns]
     assert trade and catch
     for pushed in trade:
         assert "EqualTo(year,2019)" in pushed
@@ -50,3 +51,9 @@ def test_scoped_jobs_push_filters_into_the_scans(spark, small_dir):
         assert "EqualTo(habitat,marine)" in pushed and "EqualTo(method,capture)" in pushed
     for pushed in catch:
         assert "EqualTo(year,2019)" in pushed
+
+
+def test_allocation_streams_trade_without_a_shuffle(spark, small_dir):
+    plan = _plan(Pipeline(spark, small_dir).allocated)
+    assert "BroadcastHashJoin" in plan
+    assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
