@@ -160,11 +160,19 @@ def _override(label: Column, code: Column) -> Column:
     return result
 
 
-def zone_label_codes(labels: DataFrame, countries: DataFrame, label_col: str = "eez") -> DataFrame:
-    """``(label, zone_code)`` for each distinct non-null label.
+# Names of the ways a label can resolve, in the order they are tried.
+RESOLUTION_PATHS = ("whole_label", "before_bracket", "inside_bracket")
+OVERRIDE_PATH = "override"
+UNRESOLVED_PATH = "unresolved"
+
+
+def zone_label_paths(labels: DataFrame, countries: DataFrame, label_col: str = "eez") -> DataFrame:
+    """``(label, zone_code, path)`` for each distinct non-null label.
 
     The whole label is tried first, then the text before its bracket, then
-    the text inside it; each try must find exactly one country.
+    the text inside it; each try must find exactly one country.  ``path``
+    names the try that resolved the label, ``override`` for a forced label,
+    or ``unresolved``.
     """
     parts = split_zone_label(labels, label_col)
     texts = parts.select(
@@ -177,11 +185,24 @@ def zone_label_codes(labels: DataFrame, countries: DataFrame, label_col: str = "
     )
     matched = match_texts(texts, "_text", countries)
     tries = []
-    for attempt in range(3):
+    for attempt in range(len(RESOLUTION_PATHS)):
         code = F.when(F.col("_try") == attempt, F.col("_iso3"))
-        tries.append(F.when(F.count(code) == 1, F.min(code)))
-    codes = matched.groupBy("label").agg(F.coalesce(*tries).alias("zone_code"))
-    return codes.select("label", _override(F.col("label"), F.col("zone_code")).alias("zone_code"))
+        tries.append(F.when(F.count(code) == 1, F.min(code)).alias(f"_t{attempt}"))
+    codes = matched.groupBy("label").agg(*tries)
+    path = F.when(F.col("label").isin(*LABEL_OVERRIDES), F.lit(OVERRIDE_PATH))
+    for attempt, name in enumerate(RESOLUTION_PATHS):
+        path = path.when(F.col(f"_t{attempt}").isNotNull(), F.lit(name))
+    code = F.coalesce(*[F.col(f"_t{attempt}") for attempt in range(len(RESOLUTION_PATHS))])
+    return codes.select(
+        "label",
+        _override(F.col("label"), code).alias("zone_code"),
+        path.otherwise(F.lit(UNRESOLVED_PATH)).alias("path"),
+    )
+
+
+def zone_label_codes(labels: DataFrame, countries: DataFrame, label_col: str = "eez") -> DataFrame:
+    """``(label, zone_code)`` for each distinct non-null label (see :func:`zone_label_paths`)."""
+    return zone_label_paths(labels, countries, label_col).select("label", "zone_code")
 
 
 def zone_dictionary(labels: DataFrame, countries: DataFrame, label_col: str = "eez") -> DataFrame:

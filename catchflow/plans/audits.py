@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catchflow.functions.sums import lenient_sum
 from catchflow.operators.relational import anti_join_members
 
 TRADE_ROLES = (
@@ -102,3 +103,26 @@ __all__ = [
     "unresolved_zones",
     "zones_outside_trade",
 ]
+
+
+NO_LABEL_PATH = "no_label"
+
+
+def label_resolution_summary(totals: DataFrame, paths: DataFrame) -> DataFrame:
+    """Distinct labels, catch rows and tonnes per way of resolving a zone label.
+
+    ``totals`` is the catch pre-aggregated per (year, fleet, species, label)
+    (:func:`catchflow.operators.allocation.label_totals`); ``paths`` is
+    :func:`catchflow.operators.countries.zone_label_paths`.  Catch without a
+    label counts under ``no_label``.  Tonnes skip missing weights and are 0
+    over nothing.  The summary shows how much catch rests on each fallback
+    of the matching rule.
+    """
+    lookup = paths.select(F.col("label").alias("_label"), "path")
+    joined = totals.join(lookup, F.col("eez") == F.col("_label"), "left")
+    path = F.when(F.col("eez").isNull(), F.lit(NO_LABEL_PATH)).otherwise(F.col("path"))
+    return joined.groupBy(path.alias("path")).agg(
+        F.count_distinct("eez").alias("n_labels"),
+        F.sum("_w_rows").alias("catch_rows"),
+        lenient_sum("_w_sum").alias("catch_t"),
+    )

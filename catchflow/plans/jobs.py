@@ -493,6 +493,13 @@ def missing_standard_name(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.missing_standard_name(Pipeline(spark, source_dir).resolved)
 
 
+def label_resolution_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labels, catch rows and tonnes per way of resolving a zone label."""
+    p = Pipeline(spark, source_dir)
+    paths = checked_broadcast(countries.zone_label_paths(p.label_totals, p.countries))
+    return audits.label_resolution_summary(p.label_totals, paths)
+
+
 def catch_outside_trade(spark: SparkSession, source_dir: str) -> DataFrame:
     p = Pipeline(spark, source_dir)
     return audits.catch_outside_trade(p.resolved, p.trade)

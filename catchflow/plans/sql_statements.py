@@ -486,3 +486,20 @@ t AS (
          coalesce(sum(live_weight_t) FILTER (WHERE zone_iso3 IS NULL), 0.0) AS unresolved_t
   FROM allocated WHERE dwf IS NOT NULL GROUP BY year, source_country_iso3c)
 SELECT *, unresolved_t / nullif(resolved_t + unresolved_t, 0) AS unresolved_share FROM t""")
+LABEL_RESOLUTION_SUMMARY = _with(f"""
+paths AS (
+  SELECT l.label,
+         CASE WHEN l.label IN {_in(LABEL_OVERRIDES)} THEN 'override'
+              WHEN t0.code IS NOT NULL THEN 'whole_label'
+              WHEN t1.code IS NOT NULL THEN 'before_bracket'
+              WHEN t2.code IS NOT NULL THEN 'inside_bracket'
+              ELSE 'unresolved' END AS path
+  FROM labels l
+  LEFT JOIN tries t0 ON t0.label = l.label AND t0.try = 0
+  LEFT JOIN tries t1 ON t1.label = l.label AND t1.try = 1
+  LEFT JOIN tries t2 ON t2.label = l.label AND t2.try = 2)
+SELECT CASE WHEN c.eez IS NULL THEN 'no_label' ELSE p.path END AS path,
+       count(DISTINCT c.eez) AS n_labels, count(*) AS catch_rows,
+       coalesce(sum(c.live_weight_t), 0.0) AS catch_t
+FROM catch c LEFT JOIN paths p ON p.label = c.eez
+GROUP BY 1""")

@@ -74,6 +74,7 @@ CASES = {
     "unresolved_zones": sql_statements.UNRESOLVED_ZONES,
     "missing_standard_code": sql_statements.MISSING_STANDARD_CODE,
     "missing_standard_name": sql_statements.MISSING_STANDARD_NAME,
+    "label_resolution_summary": sql_statements.LABEL_RESOLUTION_SUMMARY,
     "catch_outside_trade": sql_statements.CATCH_OUTSIDE_TRADE,
     "zones_outside_trade": sql_statements.ZONES_OUTSIDE_TRADE,
     "country_pattern_check": sql_statements.COUNTRY_PATTERN_CHECK,
