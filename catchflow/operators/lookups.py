@@ -72,6 +72,22 @@ def checked_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     return F.broadcast(sized.table) if sized.fits else sized.table
 
 
+def spread(fact: DataFrame) -> DataFrame:
+    """``fact`` over at least as many partitions as the cluster runs tasks at once.
+
+    A broadcast join runs in the partitions of its fact side.  An extract
+    stored as a few large row groups scans in a few tasks, which would then
+    do the whole join alone; such input is first spread round-robin.  Input
+    already split finer than the cluster's parallelism, as any large table
+    is, passes unchanged and is not shuffled.  Meant for scanned record-level
+    input: counting the partitions of a plan with shuffles would run them.
+    """
+    parallelism = fact.sparkSession.sparkContext.defaultParallelism
+    if fact.rdd.getNumPartitions() < parallelism:
+        return fact.repartition(parallelism)
+    return fact
+
+
 def join_lookup(fact: DataFrame, lookup: SizedLookup, condition: Callable[[DataFrame], Column],
                 how: str, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Join ``fact`` to a sized lookup: broadcast when it fits, salted shuffle otherwise.
