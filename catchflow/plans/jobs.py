@@ -469,6 +469,12 @@ def faceted_series(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.fishmeal_species_by_importer(_fishmeal_summary(spark, source_dir))
 
 
+def species_common_name_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fishmeal tonnage per species whose common name is missing, absent or listed twice."""
+    species = products.species_lookup(tables.read_species(spark, source_dir))
+    return products.common_name_coverage(_fishmeal_summary(spark, source_dir), species)
+
+
 # --------------------------------------------------------------------------
 # Audits
 # --------------------------------------------------------------------------

@@ -503,3 +503,15 @@ SELECT CASE WHEN c.eez IS NULL THEN 'no_label' ELSE p.path END AS path,
        coalesce(sum(c.live_weight_t), 0.0) AS catch_t
 FROM catch c LEFT JOIN paths p ON p.label = c.eez
 GROUP BY 1""")
+SPECIES_COMMON_NAME_COVERAGE = _with("""
+fm_species AS (
+  SELECT sciname, coalesce(sum(live_weight_t), 0.0) AS live_weight_t FROM fishmeal GROUP BY sciname),
+name_rows AS (
+  SELECT sciname, count(*) AS n_rows, count(common_name) AS n_named FROM species_names GROUP BY sciname),
+coverage AS (
+  SELECT f.sciname, f.live_weight_t, coalesce(n.n_rows, 0) AS n_names,
+         CASE WHEN n.n_rows IS NULL THEN 'not_listed'
+              WHEN n.n_rows > 1 THEN 'listed_more_than_once'
+              WHEN n.n_named < n.n_rows THEN 'missing_name' END AS issue
+  FROM fm_species f LEFT JOIN name_rows n ON n.sciname = f.sciname)
+SELECT * FROM coverage WHERE issue IS NOT NULL""")

@@ -69,6 +69,7 @@ CASES = {
     "fishmeal_zones_top_importers": sql_statements.FISHMEAL_ZONES_TOP_IMPORTERS,
     "fishmeal_zones_watch_importers": sql_statements.FISHMEAL_ZONES_WATCH_IMPORTERS,
     "faceted_series": sql_statements.FACETED_SERIES,
+    "species_common_name_coverage": sql_statements.SPECIES_COMMON_NAME_COVERAGE,
     "code_cardinality": sql_statements.CODE_CARDINALITY,
     "code_coverage": sql_statements.CODE_COVERAGE,
     "unresolved_zones": sql_statements.UNRESOLVED_ZONES,
