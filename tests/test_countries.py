@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from catchflow.operators import countries
+from catchflow.plans import jobs
 from catchflow.sources import tables
 
 
@@ -104,3 +105,11 @@ def test_every_territory_folds_into_its_sovereign(spark, country_table):
 def test_standardisation_keeps_every_row(spark, country_table):
     df = spark.range(500).select((F.col("id") % 7).cast("string").alias("code"), F.lit(None).cast("string").alias("name"))
     assert countries.standardize_countries(df, "code", "name", country_table).count() == 500
+
+
+def test_label_resolution_summary_counts_every_row_and_label_once(spark, odd_dir):
+    rows = jobs.label_resolution_summary(spark, odd_dir).collect()
+    catch = tables.read_catch(spark, odd_dir)
+    assert sum(r.catch_rows for r in rows) == catch.count()
+    assert sum(r.n_labels for r in rows) == catch.select("eez").where("eez IS NOT NULL").distinct().count()
+    assert len({r.path for r in rows}) == len(rows)
