@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from catchflow import schemas
 from catchflow.functions.sums import lenient_sum, strict_sum, strict_sum_parts, sum_of_parts
 from catchflow.functions.tags import FISHMEAL_HS6, tag_domestic_foreign, tag_fishmeal
-from catchflow.operators.lookups import BROADCAST_ROW_LIMIT, SizedLookup, join_lookup, sized_lookup, spread
+from catchflow.operators.lookups import BROADCAST_ROW_LIMIT, SizedLookup, join_lookup, sized_lookup
 
 SHARE_KEYS = ("year", "prod_iso3", "sciname")
 TRADE_KEYS = ("year", "source_country_iso3c", "sciname")
@@ -140,7 +140,7 @@ def allocate_trade(eligible: DataFrame, shares: DataFrame | SizedLookup) -> Data
     otherwise joined by a salted shuffle that splits hot keys.  ``eligible``
     is record-level trade as scanned.
     """
-    joined = join_lookup(spread(eligible), share_lookup(shares), _share_condition, "left")
+    joined = join_lookup(eligible, share_lookup(shares), _share_condition, "left", spread_fact=True)
     allocated = joined.withColumn("live_weight_t", F.col("live_weight_t") * F.col("prop_by_catch_eez"))
     return allocated.select(*schemas.names(schemas.ALLOCATED_TRADE))
 
@@ -173,7 +173,8 @@ def allocated_totals(eligible: DataFrame, shares: DataFrame | SizedLookup,
 
 def unmatched_trade(eligible: DataFrame, shares: DataFrame | SizedLookup) -> DataFrame:
     """Eligible trade rows that no share covers; allocation loses their weight."""
-    return join_lookup(spread(eligible), _share_keys(share_lookup(shares)), _share_condition, "left_anti")
+    return join_lookup(eligible, _share_keys(share_lookup(shares)), _share_condition, "left_anti",
+                       spread_fact=True)
 
 
 def allocation_fanout(eligible: DataFrame, shares: DataFrame | SizedLookup) -> DataFrame:
@@ -186,7 +187,7 @@ def allocation_fanout(eligible: DataFrame, shares: DataFrame | SizedLookup) -> D
     counts = share_lookup(shares).derive(
         lambda t: t.groupBy("_s_year", "_s_flag", "_s_sciname").agg(F.count(F.lit(1)).alias("_zones"))
     )
-    joined = join_lookup(spread(eligible), counts, _share_condition, "left")
+    joined = join_lookup(eligible, counts, _share_condition, "left", spread_fact=True)
     k = F.coalesce(F.col("_zones"), F.lit(0)).cast("bigint")
     return joined.groupBy(k.alias("k")).agg(
         F.count(F.lit(1)).alias("n_trade_rows"),

@@ -89,17 +89,20 @@ def spread(fact: DataFrame) -> DataFrame:
 
 
 def join_lookup(fact: DataFrame, lookup: SizedLookup, condition: Callable[[DataFrame], Column],
-                how: str, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+                how: str, salt_buckets: int = SALT_BUCKETS, spread_fact: bool = False) -> DataFrame:
     """Join ``fact`` to a sized lookup: broadcast when it fits, salted shuffle otherwise.
 
     ``condition`` builds the join condition from the lookup table it is given
     (the stored table, or its salted copy) and must contain the equality of
     the join keys.  Every join type that keeps the fact side whole (inner,
     left, semi, anti) gives the same rows either way, because each fact row
-    meets the lookup rows of its keys in exactly one bucket.
+    meets the lookup rows of its keys in exactly one bucket.  With
+    ``spread_fact`` a scanned fact side is first spread (:func:`spread`) when
+    it is broadcast to; the salted shuffle spreads it anyway.
     """
     if lookup.fits:
-        return fact.join(F.broadcast(lookup.table), condition(lookup.table), how)
+        probe = spread(fact) if spread_fact else fact
+        return probe.join(F.broadcast(lookup.table), condition(lookup.table), how)
     salted_fact = fact.withColumn(_SALT, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salt_buckets)))
     copies = lookup.table.withColumn(_LOOKUP_SALT, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     on = condition(copies) & (F.col(_SALT) == F.col(_LOOKUP_SALT))
