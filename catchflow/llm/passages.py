@@ -37,6 +37,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 3
 MIN_WORDS = 20
+FACTORS = mixed(np.arange(1, BANDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def paragraph_starts(hashes: np.ndarray, reach: int = REACH) -> np.ndarray:
@@ -45,8 +46,11 @@ def paragraph_starts(hashes: np.ndarray, reach: int = REACH) -> np.ndarray:
         return np.zeros(0, np.int64)
     pairs = run_hashes(hashes, 2)
     edge = np.full(reach, np.iinfo(np.uint64).max, np.uint64)
-    around = np.lib.stride_tricks.sliding_window_view(np.concatenate([edge, pairs, edge]), reach)
-    before, after = around[:len(pairs)].min(1), around[reach + 1:reach + 1 + len(pairs)].min(1)
+    padded, count = np.concatenate([edge, pairs, edge]), len(pairs)
+    before, after = padded[:count].copy(), padded[reach + 1:reach + 1 + count].copy()
+    for i in range(1, reach):
+        np.minimum(before, padded[i:i + count], out=before)
+        np.minimum(after, padded[reach + 1 + i:reach + 1 + i + count], out=after)
     cuts = np.flatnonzero((pairs < before) & (pairs <= after))
     return np.concatenate([[0], cuts[cuts > 0]])
 
@@ -57,7 +61,7 @@ def paragraph_ids(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
         return np.zeros(0, np.uint64)
     sizes = np.diff(starts, append=len(hashes))
     place = (np.arange(len(hashes)) - np.repeat(starts, sizes)).astype(np.uint64)
-    return mixed(np.add.reduceat(mixed(hashes + mixed(place + MIX)), starts))
+    return mixed(np.add.reduceat(mixed(hashes + place * MIX), starts))
 
 
 def _shingles(hashes: np.ndarray, starts: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,8 +94,8 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts = paragraph_starts(hashes)
             own = paragraph_ids(hashes, starts)
             values, begins = _shingles(hashes, starts, own)
-            bands = [np.minimum.reduceat(mixed(values + MIX * np.full(1, b, np.uint64)), begins) + np.uint64(b)
-                     for b in range(BANDS)]
+            # Odd factors put the hashes, which are random already, in another order for each band.
+            bands = [np.minimum.reduceat(values * factor, begins) for factor in FACTORS]
             own, first = np.unique(own, return_index=True)
             ids.append(own)
             docs.append(np.full(len(own), doc_id, np.int64))
@@ -147,6 +151,11 @@ def _shingles_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _similar(ids: list[int], sets: list[bytes], least: float) -> Iterator[tuple[int, int]]:
     """Links that connect whatever chains of similar sets connect."""
+    if len(ids) == 2:
+        common = len(np.intersect1d(*(np.frombuffer(s, np.uint64) for s in sets), assume_unique=True))
+        if common >= least * (sum(map(len, sets)) // 8 - common):
+            yield ids[0], ids[1]
+        return
     sizes = np.array([len(s) // 8 for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     values = np.frombuffer(b"".join(sets), np.uint64)
