@@ -16,11 +16,11 @@ Scale notes.  Raw catch is pre-aggregated on (year, flag, species, label)
 before anything joins it, so hot keys are combined map-side and the label
 lookup meets one row per distinct combination instead of one per record.
 The total and the share window are then computed over a single exchange on
-(year, flag, species).  The share table is an aggregate whose size follows the
-key vocabulary, not the record count.  It is stored once and counted; within
-the broadcast limit it is broadcast, so trade is never shuffled for
-allocation, and beyond it the join is salted so that a (year, flag, species)
-key holding a large part of all trade is split over many tasks.
+(year, flag, species).  The share table has one row per (year, flag, species)
+with its zones in an array, so that the join never multiplies rows; they are
+spread over the zones after it.  It is stored once and counted.  Within the
+broadcast limit trade is not shuffled for allocation; beyond it both sides are,
+and adaptive execution splits the partitions of keys that hold much trade.
 """
 
 from __future__ import annotations
@@ -45,8 +45,8 @@ def label_totals(catch: DataFrame) -> DataFrame:
 
     Columns: ``year, country_iso3_alpha, sciname, eez`` and the partial state
     of a strict sum.  Aggregating before anything else combines hot keys
-    map-side; the distinct labels for zone matching are read from this table
-    too, so the catch records are scanned once.
+    map-side; the distinct labels for zone matching are found by the same
+    aggregation, in a scan of the label column alone.
     """
     return catch.groupBy("year", "country_iso3_alpha", "sciname", "eez").agg(*strict_sum_parts("live_weight_t"))
 
@@ -100,24 +100,28 @@ def marine_capture(trade: DataFrame) -> DataFrame:
 
 
 def share_lookup(shares: DataFrame | SizedLookup, max_rows: int = BROADCAST_ROW_LIMIT) -> SizedLookup:
-    """The share table stored once, with its size, ready to be joined to trade.
+    """The share table stored once, one row per key with its zones in ``_zones``, ready to be joined to trade.
 
-    The share table has one row per (year, flag, species, zone), a number set
-    by the key vocabulary rather than by the record count, so it is normally
-    broadcast and trade, the largest table, is never shuffled for allocation.
-    Passing an already sized lookup returns it unchanged.
+    Its size follows the (year, flag, species) combinations that were caught.
+    A key has at most one zone per country.  Passing an already sized lookup
+    returns it unchanged.
     """
     if isinstance(shares, SizedLookup):
         return shares
-    keyed = shares.select(
+    keyed = shares.groupBy(
         F.col("year").alias("_s_year"),
         F.col("prod_iso3").alias("_s_flag"),
         F.col("sciname").alias("_s_sciname"),
-        *[c for c in shares.columns if c not in SHARE_KEYS],
-    )
+    ).agg(F.collect_list(F.struct(*ZONE_COLUMNS)).alias("_zones"))
     return sized_lookup(keyed, max_rows)
 
 
+def _over_zones(joined: DataFrame) -> DataFrame:
+    """One row per zone of each joined row; a row without any share stays once, with null zone columns."""
+    kept = [c for c in joined.columns if not c.startswith("_s_") and c != "_zones"]
+    return joined.select(*kept, F.explode_outer("_zones").alias("_zone")).select(*kept, "_zone.*")
+
+
 def _share_condition(lookup: DataFrame):
     return (
         F.col("year").eqNullSafe(lookup["_s_year"])
@@ -126,21 +130,15 @@ def _share_condition(lookup: DataFrame):
     )
 
 
-def _share_keys(lookup: SizedLookup) -> SizedLookup:
-    return lookup.derive(lambda t: t.select("_s_year", "_s_flag", "_s_sciname").distinct())
-
-
 def allocate_trade(eligible: DataFrame, shares: DataFrame | SizedLookup) -> DataFrame:
     """Split each eligible trade row over the zones of its (year, flag, species).
 
     One output row per (trade row, share row) pair, the weight replaced by
     weight x share; keys match null to null.  A trade row without any share
     appears once with null zone columns and a null weight.  Duplicate trade
-    rows stay duplicated.  The shares are broadcast when their size allows,
-    otherwise joined by a salted shuffle that splits hot keys.  ``eligible``
-    is record-level trade as scanned.
+    rows stay duplicated.  ``eligible`` is record-level trade as scanned.
     """
-    joined = join_lookup(eligible, share_lookup(shares), _share_condition, "left", spread_fact=True)
+    joined = _over_zones(join_lookup(eligible, share_lookup(shares), _share_condition, "left", spread_fact=True))
     allocated = joined.withColumn("live_weight_t", F.col("live_weight_t") * F.col("prop_by_catch_eez"))
     return allocated.select(*schemas.names(schemas.ALLOCATED_TRADE))
 
@@ -163,7 +161,7 @@ def allocated_totals(eligible: DataFrame, shares: DataFrame | SizedLookup,
     """
     weight = strict_sum("live_weight_t") if strict else lenient_sum("live_weight_t")
     summed = eligible.groupBy(*TRADE_KEYS, *by).agg(weight.alias("_trade_t"))
-    joined = join_lookup(summed, share_lookup(shares), _share_condition, "left")
+    joined = _over_zones(join_lookup(summed, share_lookup(shares), _share_condition, "left"))
     return joined.select(
         *TRADE_KEYS, *by,
         (F.col("_trade_t") * F.col("prop_by_catch_eez")).alias("live_weight_t"),
@@ -173,28 +171,43 @@ def allocated_totals(eligible: DataFrame, shares: DataFrame | SizedLookup,
 
 def unmatched_trade(eligible: DataFrame, shares: DataFrame | SizedLookup) -> DataFrame:
     """Eligible trade rows that no share covers; allocation loses their weight."""
-    return join_lookup(eligible, _share_keys(share_lookup(shares)), _share_condition, "left_anti",
-                       spread_fact=True)
+    return join_lookup(eligible, share_lookup(shares), _share_condition, "left_anti", spread_fact=True)
 
 
 def allocation_fanout(eligible: DataFrame, shares: DataFrame | SizedLookup) -> DataFrame:
     """Distribution of the number of zones a trade row is split across.
 
     ``(k, n_trade_rows, trade_t)``: k is 0 for unmatched rows; trade_t sums
-    the rows' own weights, ignoring nulls.  The share table is first reduced
-    to one count per key, so the join cannot multiply trade rows.
+    the rows' own weights, ignoring nulls.
     """
-    counts = share_lookup(shares).derive(
-        lambda t: t.groupBy("_s_year", "_s_flag", "_s_sciname").agg(F.count(F.lit(1)).alias("_zones"))
-    )
-    joined = join_lookup(eligible, counts, _share_condition, "left", spread_fact=True)
-    k = F.coalesce(F.col("_zones"), F.lit(0)).cast("bigint")
+    joined = join_lookup(eligible, share_lookup(shares), _share_condition, "left", spread_fact=True)
+    k = F.coalesce(F.array_size("_zones"), F.lit(0)).cast("bigint")
     return joined.groupBy(k.alias("k")).agg(
         F.count(F.lit(1)).alias("n_trade_rows"),
         F.coalesce(F.sum("live_weight_t"), F.lit(0.0)).alias("trade_t"),
     )
 
 
+def balance_terms(eligible: DataFrame, shares: DataFrame | SizedLookup) -> DataFrame:
+    """Original, allocated and lost weight of eligible trade per (year, flag, species).
+
+    Trade is read once and summed before it meets the shares.  ``rows`` and
+    ``known`` count all records and those with a weight, ``split_rows`` the
+    rows that allocation makes of them.  ``split_t`` is null if a share is
+    missing, ``lost_t`` is the weight of trade without any share.
+    """
+    weight = F.col("live_weight_t")
+    summed = eligible.groupBy(*TRADE_KEYS).agg(
+        F.coalesce(F.sum(weight), F.lit(0.0)).alias("original_t"), F.count("*").alias("rows"),
+        F.count(weight).alias("known"))
+    joined = join_lookup(summed, share_lookup(shares), _share_condition, "left")
+    share = F.aggregate("_zones", F.lit(0.0), lambda total, zone: total + zone["prop_by_catch_eez"])
+    zones = F.coalesce(F.array_size("_zones"), F.lit(1))
+    return joined.select(*TRADE_KEYS, "original_t", "rows", "known", (F.col("original_t") * share).alias("split_t"),
+                         (F.col("rows") * zones).alias("split_rows"),
+                         F.when(F.col("_zones").isNull(), F.col("original_t")).otherwise(0.0).alias("lost_t"))
+
+
 def fishmeal_flows(allocated: DataFrame, hs6: str = FISHMEAL_HS6) -> DataFrame:
     """Allocated fishmeal rows, with the catch zone as the source of the flow."""
     rows = allocated.filter(F.col("hs6") == hs6)

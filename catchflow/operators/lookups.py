@@ -10,12 +10,8 @@ computed once and survives the loss of an executor), counts its rows, and
 records whether the count is within the broadcast limit.
 
 :func:`join_lookup` then joins a fact table to it: by broadcast when it fits,
-otherwise by a *salted* shuffle join.  Salting spreads every key of the fact
-table over several partitions (by a hash of the whole row, so a recomputed
-task puts each row in the same bucket again) and copies each lookup row into
-every bucket.  A key that holds a large part of all fact rows is then split
-across that many tasks instead of landing on one, whatever adaptive
-execution decides at run time.
+otherwise by an ordinary shuffle join, whose oversized partitions adaptive
+execution splits by their measured size.
 """
 
 from __future__ import annotations
@@ -31,12 +27,6 @@ from catchflow.session import shared_folder
 # Rows above which a derived lookup is joined by shuffle instead of broadcast.
 BROADCAST_ROW_LIMIT = 1_000_000
 
-# Buckets each fact key is spread over when the lookup is joined by shuffle.
-SALT_BUCKETS = 32
-
-_SALT = "_salt"
-_LOOKUP_SALT = "_lookup_salt"
-
 
 @dataclass(frozen=True)
 class SizedLookup:
@@ -50,14 +40,6 @@ class SizedLookup:
     def fits(self) -> bool:
         return self.rows <= self.max_rows
 
-    def derive(self, build: Callable[[DataFrame], DataFrame]) -> SizedLookup:
-        """A lookup computed from this one that has at most as many rows.
-
-        Used for reductions such as the distinct keys or a count per key,
-        whose size the stored table already bounds.
-        """
-        return SizedLookup(build(self.table), self.rows, self.max_rows)
-
 
 def sized_lookup(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> SizedLookup:
     """``lookup`` stored once in the shared folder, with its row count."""
@@ -89,22 +71,13 @@ def spread(fact: DataFrame) -> DataFrame:
 
 
 def join_lookup(fact: DataFrame, lookup: SizedLookup, condition: Callable[[DataFrame], Column],
-                how: str, salt_buckets: int = SALT_BUCKETS, spread_fact: bool = False) -> DataFrame:
-    """Join ``fact`` to a sized lookup: broadcast when it fits, salted shuffle otherwise.
-
-    ``condition`` builds the join condition from the lookup table it is given
-    (the stored table, or its salted copy) and must contain the equality of
-    the join keys.  Every join type that keeps the fact side whole (inner,
-    left, semi, anti) gives the same rows either way, because each fact row
-    meets the lookup rows of its keys in exactly one bucket.  With
+                how: str, spread_fact: bool = False) -> DataFrame:
+    """Join ``fact`` to a sized lookup: broadcast when it fits, by shuffle otherwise.
+
+    ``condition`` builds the join condition from the lookup table.  With
     ``spread_fact`` a scanned fact side is first spread (:func:`spread`) when
-    it is broadcast to; the salted shuffle spreads it anyway.
+    the lookup is broadcast; a shuffle spreads it anyway.
     """
-    if lookup.fits:
-        probe = spread(fact) if spread_fact else fact
-        return probe.join(F.broadcast(lookup.table), condition(lookup.table), how)
-    salted_fact = fact.withColumn(_SALT, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salt_buckets)))
-    copies = lookup.table.withColumn(_LOOKUP_SALT, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    on = condition(copies) & (F.col(_SALT) == F.col(_LOOKUP_SALT))
-    joined = salted_fact.join(copies, on, how)
-    return joined.drop(_SALT, _LOOKUP_SALT)
+    table = F.broadcast(lookup.table) if lookup.fits else lookup.table
+    probe = spread(fact) if lookup.fits and spread_fact else fact
+    return probe.join(table, condition(lookup.table), how)

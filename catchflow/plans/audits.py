@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchflow.functions.sums import lenient_sum
+from catchflow.operators.lookups import checked_broadcast
 from catchflow.operators.relational import anti_join_members
 
 TRADE_ROLES = (
@@ -80,10 +81,11 @@ def missing_standard_name(resolved: DataFrame) -> DataFrame:
 def catch_outside_trade(resolved: DataFrame, trade: DataFrame) -> DataFrame:
     """Catch rows whose sovereign zone is no source, exporter or importer in trade.
 
-    The trade code set is distinct and small (one row per country code); a
-    null zone is in it exactly when some trade code is null.
+    The trade code set is distinct and small (one row per country code), so it
+    is counted and broadcast and catch is not shuffled; a null zone is in it
+    exactly when some trade code is null.
     """
-    outside = anti_join_members(resolved, trade_codes(trade), "zone_iso3", "iso3c")
+    outside = anti_join_members(resolved, checked_broadcast(trade_codes(trade)), "zone_iso3", "iso3c")
     return outside.select("record_id", "eez", "zone_code", "zone_code_name", "zone_iso3", "zone_name")
 
 

@@ -108,6 +108,10 @@ class Pipeline:
         """Allocated tonnage per (year, flag, species, *by), without the record fan-out."""
         return allocation.allocated_totals(self.eligible, self.share_lookup, list(by), strict)
 
+    @cached_property
+    def balance_terms(self) -> DataFrame:
+        return allocation.balance_terms(self.eligible, self.share_lookup)
+
     @cached_property
     def unmatched(self) -> DataFrame:
         return allocation.unmatched_trade(self.eligible, self.share_lookup)
@@ -414,12 +418,12 @@ def zone_flow_edges(spark: SparkSession, source_dir: str) -> DataFrame:
 def mass_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """China's 2019 allocated against original marine capture tonnage."""
     p = Pipeline(spark, source_dir, years=[reports.ANALYSIS_YEAR], flags=["CHN"])
-    return reports.mass_balance(p.eligible, p.allocated, p.unmatched, "CHN", reports.ANALYSIS_YEAR)
+    return reports.mass_balance(p.balance_terms, "CHN", reports.ANALYSIS_YEAR)
 
 
 def mass_balance_by_flag_year(spark: SparkSession, source_dir: str) -> DataFrame:
     p = Pipeline(spark, source_dir)
-    return reports.mass_balance_by_flag_year(p.eligible, p.allocated, p.unmatched)
+    return reports.mass_balance_by_flag_year(p.balance_terms)
 
 
 # --------------------------------------------------------------------------
@@ -584,9 +588,13 @@ def distant_water_run(spark: SparkSession, source_dir: str, output_dir: str | No
         "low_catch_counts": reports.low_catch_counts(clean),
         "fleet_zone_matrix": reports.fleet_zone_matrix(clean),
         "foreign_share_by_flag_year": reports.foreign_share_by_flag_year(clean),
+        "catch_by_flag_species_year": reports.catch_by_flag_species_year(clean),
+        "flow_edges": flows.flow_edges(allocated),
+        "zone_flow_edges": reports.zone_flow_edges(allocated),
+        "faceted_series": reports.fishmeal_species_by_importer(summary),
         "top_foreign_species": reports.top_foreign_species(allocated),
         "top_foreign_species_by_flag_year": reports.top_foreign_species_by_flag_year(allocated),
-        "mass_balance_by_flag_year": reports.mass_balance_by_flag_year(eligible, allocated, unmatched),
+        "mass_balance_by_flag_year": reports.mass_balance_by_flag_year(allocation.balance_terms(eligible, shares)),
         "unresolved_zone_trade": reports.unresolved_zone_trade(allocated),
         "fleet_flows_by_flag": reports.fleet_flows_by_flag(allocated),
         "fleet_flows_by_zone": reports.fleet_flows_by_zone(allocated),

@@ -350,51 +350,38 @@ def fishmeal_species_by_importer(fishmeal: DataFrame, n_facets: int = 10, min_sh
 # Mass balance
 # --------------------------------------------------------------------------
 
-def _balance_inputs(eligible: DataFrame, allocated: DataFrame, unmatched: DataFrame) -> DataFrame:
-    """One tagged stream of original, allocated and unallocated weights."""
-    w = F.col("live_weight_t")
-    keys = ["year", "source_country_iso3c"]
-    original = eligible.select(*keys, F.lit("o").alias("_kind"), w.alias("_w"))
-    split = allocated.select(*keys, F.lit("a").alias("_kind"), w.alias("_w"))
-    lost = unmatched.select(*keys, F.lit("u").alias("_kind"), w.alias("_w"))
-    return original.unionByName(split).unionByName(lost)
-
-
 def _balance_aggregates() -> list:
-    def strict_of(kind: str):
-        value = F.when(F.col("_kind") == kind, F.col("_w"))
-        return F.when(F.count(value) == F.count_if(F.col("_kind") == kind), F.sum(value))
-
-    original = strict_of("o")
-    allocated = strict_of("a")
+    known = F.sum("known") == F.sum("rows")
+    original = F.when(known, F.sum("original_t"))
+    allocated = F.when(known & (F.count("split_t") == F.count("*")), F.sum("split_t"))
     return [
         original.alias("original_t"),
         allocated.alias("allocated_t"),
-        F.count_if(F.col("_kind") == "a").alias("allocated_rows"),
-        F.coalesce(F.sum(F.when(F.col("_kind") == "u", F.col("_w"))), F.lit(0.0)).alias("unallocated_t"),
+        F.sum("split_rows").alias("allocated_rows"),
+        F.sum("lost_t").alias("unallocated_t"),
         (allocated - original).alias("difference_t"),
     ]
 
 
-def mass_balance_by_flag_year(eligible: DataFrame, allocated: DataFrame, unmatched: DataFrame) -> DataFrame:
+def mass_balance_by_flag_year(terms: DataFrame) -> DataFrame:
     """Allocated against original marine capture tonnage per (year, flag).
 
-    The three inputs are read as one tagged stream and reduced in a single
-    aggregation, so no join is needed.  When both totals are known their
-    difference should be within 1e-6 x original + 1e-6.
+    ``terms`` is :func:`catchflow.operators.allocation.balance_terms`.  When
+    both totals are known their difference should be within 1e-6 x original
+    + 1e-6.
     """
-    stream = _balance_inputs(eligible, allocated, unmatched)
-    return stream.groupBy("year", "source_country_iso3c").agg(*_balance_aggregates())
+    return terms.groupBy("year", "source_country_iso3c").agg(*_balance_aggregates())
 
 
-def mass_balance(eligible: DataFrame, allocated: DataFrame, unmatched: DataFrame,
-                 flag: str = "CHN", year: int = ANALYSIS_YEAR) -> DataFrame:
-    """One-row mass balance of one flag and year (see :func:`mass_balance_by_flag_year`)."""
-    stream = _balance_inputs(eligible, allocated, unmatched).filter(
-        (F.col("source_country_iso3c") == flag) & (F.col("year") == year)
-    )
-    totals = stream.agg(*_balance_aggregates())
+def mass_balance(terms: DataFrame, flag: str = "CHN", year: int = ANALYSIS_YEAR) -> DataFrame:
+    """One-row mass balance of one flag and year; all totals are 0 if it has no trade."""
+    own = terms.filter((F.col("source_country_iso3c") == flag) & (F.col("year") == year))
+    totals = own.agg(F.count("*").alias("_keys"), *_balance_aggregates())
+    none = F.col("_keys") == 0
+    tonnes = [F.when(none, 0.0).otherwise(F.col(c)).alias(c) for c in ("original_t", "allocated_t")]
     return totals.select(
-        F.lit(flag).alias("flag"), F.lit(year).cast("int").alias("year"),
-        "original_t", "allocated_t", "allocated_rows", "unallocated_t", "difference_t",
+        F.lit(flag).alias("flag"), F.lit(year).cast("int").alias("year"), *tonnes,
+        F.coalesce("allocated_rows", F.lit(0)).cast("bigint").alias("allocated_rows"),
+        F.coalesce("unallocated_t", F.lit(0.0)).alias("unallocated_t"),
+        F.when(none, 0.0).otherwise(F.col("difference_t")).alias("difference_t"),
     )

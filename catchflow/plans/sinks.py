@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,15 +21,21 @@ def write_by_year(df: DataFrame, path: str, years: Iterable[int] | None = None)
     """Store ``df`` partitioned by ``year``.
 
     With ``years`` only those years are written and only their folders are
-    replaced; without, the whole table is replaced.
+    replaced, by an empty table where a year has no rows any more; without,
+    the whole table is replaced.  Rows are first brought together by year, so
+    the number of files follows the size of the data, and large years are
+    split.
     """
-    writer_df = df
-    if years is not None:
-        writer_df = df.filter(F.col("year").isin(list(years)))
-        writer = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer_df.write.mode("overwrite")
-    writer.partitionBy("year").parquet(path)
+    if years is None:
+        df.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(path)
+        return
+    years, seen = list(years), Observation()
+    counts = [F.count_if(F.col("year") == y).alias(str(y)) for y in years]
+    rows = df.filter(F.col("year").isin(years)).hint("rebalance", "year").observe(seen, F.count("*").alias("all"), *counts)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path)
+    for year in years:
+        if not seen.get[str(year)]:
+            df.drop("year").limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/year={year}")
 
 
 def write_table(df: DataFrame, path: str) -> None:

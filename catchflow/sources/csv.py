@@ -3,7 +3,7 @@
 Every field is read as text and then cast by *name* to the declared schema: a
 CSV schema given to Spark binds by position, which silently shifts values when
 an extract reorders its columns.  Unknown extra columns are ignored; a missing
-column is an error.
+column is an error.  A quote inside a quoted field is written twice.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ def _read_text_csv(spark: SparkSession, path: str, trim: bool) -> DataFrame:
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("mode", "FAILFAST")
+        .option("escape", '"')
         .option("multiLine", False)
     )
     if trim:

@@ -18,10 +18,12 @@ from catchflow.functions.text import blank_to_null
 def _normalize(df: DataFrame, schema: StructType, trim: bool) -> DataFrame:
     columns = []
     for field in schema.fields:
-        column = F.col(field.name).cast(field.dataType)
-        if isinstance(field.dataType, StringType):
-            column = blank_to_null(column, trim=trim)
-        columns.append(column.alias(field.name))
+        column = F.col(field.name)
+        number = not isinstance(field.dataType, StringType)
+        if isinstance(df.schema[field.name].dataType, StringType) or not number:
+            # Numbers read as text may be blank or NA too, which a cast would refuse.
+            column = blank_to_null(column.cast("string"), trim=trim or number)
+        columns.append(column.cast(field.dataType).alias(field.name))
     return df.select(*columns)
 
 

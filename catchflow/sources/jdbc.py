@@ -37,7 +37,7 @@ def read_db_distinct(spark: SparkSession, url: str, table: str, column: str,
     return reader.load()
 
 
-def read_db_trade_codes(spark: SparkSession, url: str, table: str = "all_estimates_snet",
+def read_db_trade_codes(spark: SparkSession, url: str, table: str,
                         properties: dict[str, str] | None = None) -> DataFrame:
     """Distinct codes of every trade role, one database query per role."""
     parts = [

@@ -86,10 +86,13 @@ def test_allocation_rows_and_mass(worked):
 
 
 def test_reports_on_worked_example(worked):
-    balance = reports.mass_balance(worked["eligible"], worked["allocated"], worked["unmatched"], "CHN", 2019).first()
+    terms = allocation.balance_terms(worked["eligible"], worked["shares"])
+    balance = reports.mass_balance(terms, "CHN", 2019).first()
     assert balance.difference_t == pytest.approx(0.0)
-    per = reports.mass_balance(worked["eligible"], worked["allocated"], worked["unmatched"], "PER", 2019).first()
+    per = reports.mass_balance(terms, "PER", 2019).first()
     assert per.difference_t is None
+    none = reports.mass_balance(terms, "XXX", 2019).first()
+    assert (none.original_t, none.allocated_t, none.allocated_rows, none.unallocated_t) == (0.0, 0.0, 0, 0.0)
     top = reports.top_foreign_species(worked["allocated"], ["CHN"], 2019).collect()
     assert [(r.sciname, r.live_weight_t, r.place) for r in top] == [("illex", pytest.approx(66.0), 1)]
     by_year = {(r.year, r.food_or_fmfo): r.live_weight_t for r in
@@ -122,7 +125,7 @@ def test_allocation_conserves_rows_and_tonnes(sample):
     assert sum(r.n_trade_rows for r in fanout) == eligible.count()
     expected_rows = sum(max(r.k, 1) * r.n_trade_rows for r in fanout)
     assert sample.allocated.count() == expected_rows
-    balance = reports.mass_balance_by_flag_year(eligible, sample.allocated, sample.unmatched).collect()
+    balance = reports.mass_balance_by_flag_year(sample.balance_terms).collect()
     for r in balance:
         if r.original_t is not None and r.allocated_t is not None:
             assert abs(r.difference_t) <= 1e-6 * abs(r.original_t) + 1e-6
@@ -132,17 +135,23 @@ def test_resolution_keeps_every_catch_row(sample):
     assert sample.resolved.count() == sample.catch.count()
 
 
-def test_salted_join_matches_broadcast_join(sample):
-    # A zero row limit forces the salted shuffle join that large share tables take.
+def test_shuffle_join_matches_broadcast_join(sample):
+    # A zero row limit forces the shuffle join that large share tables take.
     eligible = sample.eligible
-    salted = allocation.share_lookup(sample.shares, max_rows=0)
-    assert not salted.fits and sample.share_lookup.fits
+    shuffled = allocation.share_lookup(sample.shares, max_rows=0)
+    assert not shuffled.fits and sample.share_lookup.fits
     pairs = [
-        (allocation.allocate_trade(eligible, salted), sample.allocated),
-        (allocation.unmatched_trade(eligible, salted), sample.unmatched),
-        (allocation.allocation_fanout(eligible, salted), allocation.allocation_fanout(eligible, sample.share_lookup)),
-        (allocation.allocated_totals(eligible, salted, ["importer_iso3c"], strict=True),
+        (allocation.allocate_trade(eligible, shuffled), sample.allocated),
+        (allocation.unmatched_trade(eligible, shuffled), sample.unmatched),
+        (allocation.allocation_fanout(eligible, shuffled), allocation.allocation_fanout(eligible, sample.share_lookup)),
+        (allocation.allocated_totals(eligible, shuffled, ["importer_iso3c"], strict=True),
          sample.totals(["importer_iso3c"], strict=True)),
     ]
     for got, want in pairs:
         assert differences(got.collect(), want.collect()) == []
+    plan = shuffled_plan(allocation.allocate_trade(eligible, shuffled))
+    assert "Join" in plan and "sequence(" not in plan
+
+
+def shuffled_plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()

@@ -94,8 +94,19 @@ def test_standardisation_rules(spark, country_table, code, name, std_code, std_n
 
 
 def test_every_territory_folds_into_its_sovereign(spark, country_table):
-    rules = [countries.US_TERRITORIES, *countries.TERRITORY_RULES]
-    pairs = [(code, sovereign) for sovereign, codes in rules for code in codes]
+    expected = {
+        "USA": "ASM GUM MNP PRI VIR",
+        "GBR": "AIA BMU IOT VGB CYM GIB PCN SHN TCA FLK IMN SGS",
+        "FRA": "PYF MYT NCL SPM WLF GUF GLP MTQ MCO REU MAF BLM ATF",
+        "CHN": "HKG MAC",
+        "NLD": "ABW ANT BES SXM CUW",
+        "NZL": "COK NIU TKL",
+        "AUS": "NFK CXR CCK HMD",
+        "DNK": "GRL FRO",
+        "TZA": "EAZ",
+        "NOR": "SJM BVT",
+    }
+    pairs = [(code, sovereign) for sovereign, codes in expected.items() for code in codes.split()]
     assert len(pairs) == 49
     df = spark.createDataFrame([(c, None) for c, _ in pairs], "code string, name string")
     got = {r.code: r.std_iso3 for r in countries.standardize_countries(df, "code", "name", country_table).collect()}

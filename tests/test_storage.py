@@ -73,4 +73,44 @@ def test_stored_tables_read_back_with_declared_schema(spark, small_dir):
     stored = jobs.clean_production(spark, small_dir, output_dir=_scratch(spark, "clean"))
     assert stored.schema == read_stored(spark, _scratch(spark, "clean") + "/clean_production",
                                         schemas.CLEAN_PRODUCTION).schema
-    assert stored.filter(F.col("year").isNull()).count() >= 0
+    assert 0 < stored.count() == jobs.Pipeline(spark, small_dir).clean.count()
+
+
+def test_rerun_empties_a_year_without_rows(spark):
+    path = _scratch(spark, "emptied")
+    rows = spark.createDataFrame([(2018, 1.0), (2019, 2.0), (2020, 3.0)], "year int, live_weight_t double")
+    write_by_year(rows, path)
+    write_by_year(rows.where("year != 2019"), path, years=[2019, 2020])
+    assert sorted(r.year for r in spark.read.schema(rows.schema).parquet(path).collect()) == [2018, 2020]
+
+
+def test_many_tasks_write_few_files_per_year(spark):
+    path = _scratch(spark, "few_files")
+    write_by_year(spark.range(2000).selectExpr("int(2010 + id % 5) AS year", "id").repartition(16), path)
+    files = spark.read.parquet(path).selectExpr("_metadata.file_path AS f", "year").distinct()
+    assert files.count() <= 10
+
+
+def test_csv_with_missing_numbers_quotes_and_other_column_order(spark):
+    # Made-up extract as a statistics package writes it: NA for missing, quotes doubled inside quotes.
+    path = _scratch(spark, "extract.csv")
+    lines = ['"sciname","year","live_weight_t","eez","country_iso3_alpha","record_id"',
+             '"illex ""x"", y",2019,NA,"Peru","CHN",1', '"gadus",NA,1.5,"","NA",2']
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.mode("overwrite").text(path)
+    rows = {r.record_id: r for r in read_production_csv(spark, path).collect()}
+    assert rows[1].sciname == 'illex "x", y' and rows[1].live_weight_t is None and rows[1].year == 2019
+    assert rows[2].year is None and rows[2].eez is None and rows[2].country_iso3_alpha is None
+    assert rows[2].live_weight_t == 1.5
+
+
+def test_end_to_end_runs_store_what_the_single_jobs_return(spark, small_dir):
+    root = _scratch(spark, "runs")
+    counts = {r[0]: r[1] for r in jobs.distant_water_run(spark, small_dir, root).collect()}
+    for name in ("catch_by_flag_species_year", "flow_edges", "zone_flow_edges", "faceted_series", "landings_by_year"):
+        want = getattr(jobs, name)(spark, small_dir)
+        got = spark.read.parquet(f"{root}/distant_water/reports/{name}")
+        assert counts[name] == got.count()
+        assert differences(got.select(*want.columns).collect(), want.collect()) == []
+    jobs.ingest_audit_run(spark, small_dir, root)
+    want = jobs.catch_outside_trade(spark, small_dir)
+    assert differences(spark.read.parquet(f"{root}/ingest_audit/catch_outside_trade").collect(), want.collect()) == []
