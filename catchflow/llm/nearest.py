@@ -5,7 +5,8 @@ ball tree over them.  A query visits the balls of a shard in order of the
 largest inner product any vector inside could have (centre product plus query
 length times radius) and stops when that falls below its k-th best score.  A
 first pass over one shard gives every query a k-th score to start the others
-with, so most balls there need not be opened.
+with, so most balls there need not be opened.  Queries travel in blocks that
+carry these scores, so nothing about all of them is ever in one place.
 """
 
 from __future__ import annotations
@@ -95,25 +96,43 @@ def _fitted(vectors: np.ndarray, size: int) -> np.ndarray:
     return np.pad(vectors, ((0, 0), (0, size - vectors.shape[1])))
 
 
+def _best(tree: BallTree, block: tuple, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each query of a block, the ids and scores of the best ``k`` in a shard that reach the query's least score."""
+    ids, queries, least = block
+    size = max(tree.vectors.shape[1], queries.shape[1])
+    tree.vectors, tree.centres, queries = (_fitted(x, size) for x in (tree.vectors, tree.centres, queries))
+    # Whole numbers are exact as floats while no sum can pass 2 ** 53, and much faster.
+    if float(np.abs(tree.vectors).max()) * float(np.abs(queries).max()) * size < EXACT:
+        tree.vectors, queries = tree.vectors.astype(float), queries.astype(float)
+    bounds = queries @ tree.centres.T + np.linalg.norm(queries.astype(float), axis=1)[:, None] * tree.radii
+    bounds += 1e-9 * np.abs(bounds) + 1
+    for own_id, query, own, start in zip(ids.tolist(), queries, bounds, least):
+        yield own_id, *tree.search(own_id, query, own, k, start)
+
+
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[BallTree, tuple]]:
+    for batch in batches:
+        for shard, block in zip(*batch.columns):
+            yield pickle.loads(shard.as_py()), pickle.loads(block.as_py())
+
+
+def _with_least_scores(k: int):
+    """Reads pairs of a shard and a block of queries; gives the blocks with the k-th best scores found."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tree, block in _pairs(batches):
+            least = [scores[-1] if len(scores) == k else -np.inf for _, _, scores in _best(tree, block, k)]
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps((*block[:2], least))], pa.binary())], ["block"])
+    return run
+
+
 def _search(k: int):
-    """Reads pairs of a shard and a block of queries with the scores to reach."""
+    """Reads pairs of a shard and a block of queries; gives each query's best matches in the shard."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, block, start in zip(*batch.columns):
-                tree, (ids, queries) = pickle.loads(shard.as_py()), pickle.loads(block.as_py())
-                floors = dict(start.as_py() or ())
-                size = max(tree.vectors.shape[1], queries.shape[1])
-                tree.vectors, tree.centres, queries = (_fitted(x, size) for x in (tree.vectors, tree.centres, queries))
-                # Whole numbers are exact as floats while no sum can pass 2 ** 53, and much faster.
-                if float(np.abs(tree.vectors).max()) * float(np.abs(queries).max()) * size < EXACT:
-                    tree.vectors, queries = tree.vectors.astype(float), queries.astype(float)
-                bounds = queries @ tree.centres.T + np.linalg.norm(queries.astype(float), axis=1)[:, None] * tree.radii
-                bounds += 1e-9 * np.abs(bounds) + 1
-                for own_id, query, own in zip(ids.tolist(), queries, bounds):
-                    found, scores = tree.search(own_id, query, own, k, floors.get(own_id, -np.inf))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(found), own_id, np.int64)), pa.array(found), pa.array(scores)],
-                        ["query_id", "vec_id", "score"])
+        for tree, block in _pairs(batches):
+            for own_id, found, scores in _best(tree, block, k):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(found), own_id, np.int64)), pa.array(found), pa.array(scores)],
+                    ["query_id", "vec_id", "score"])
     return run
 
 
@@ -132,21 +151,15 @@ def top_matches(vectors: DataFrame, queries: Column, k: int = 10) -> DataFrame:
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite).select(
         F.col("vec_id").cast("long").alias("vec_id"),
-        F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE)).alias("vector"))
-    asked = rows.join(vectors.where(queries).select(F.col("vec_id").cast("long").alias("vec_id")).distinct(), "vec_id", "left_semi")
-    shards = rows.mapInArrow(_packed(SHARD_ROWS, BallTree), "pack binary").checkpoint()
-    blocks = asked.dropDuplicates(["vec_id"]).mapInArrow(_packed(QUERY_ROWS, lambda ids, v: (ids, v)), "pack binary").checkpoint()
-    blocks = blocks.select(F.col("pack").alias("block"), F.xxhash64("pack").alias("number")).checkpoint()
-
-    def matches(pairs: DataFrame) -> DataFrame:
-        return pairs.mapInArrow(_search(k), "query_id long, vec_id long, score long")
-
-    first = shards.limit(1).crossJoin(blocks).select("pack", "block", F.lit(None).cast("map<bigint,bigint>").alias("floors"), "number")
-    found = matches(first.drop("number")).groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("floor"))
-    floors = found.where(F.col("n") >= k).select("query_id", "floor")
-    floors = F.broadcast(floors.agg(F.map_from_entries(F.collect_list(F.struct("query_id", "floor"))).alias("floors")))
-    every = shards.repartition(max(1, shards.sparkSession.sparkContext.defaultParallelism)).crossJoin(blocks.drop("number"))
-    best = matches(every.crossJoin(floors).select("pack", "block", "floors"))
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE)).alias("vector"), queries.alias("asked"))
+    asked = rows.where("asked").dropDuplicates(["vec_id"]).select("vec_id", "vector")
+    shards = rows.select("vec_id", "vector").mapInArrow(_packed(SHARD_ROWS, BallTree), "pack binary").checkpoint()
+    blocks = asked.mapInArrow(_packed(QUERY_ROWS, lambda ids, v: (ids, v, np.full(len(ids), -np.inf))), "pack binary")
+    # One shard has a fixed number of vectors, so it can go to all blocks.
+    first = blocks.withColumnRenamed("pack", "block").crossJoin(F.broadcast(shards.limit(1))).select("pack", "block")
+    blocks = first.mapInArrow(_with_least_scores(k), "block binary").checkpoint()
+    every = shards.repartition(max(1, shards.sparkSession.sparkContext.defaultParallelism)).crossJoin(blocks)
+    best = every.select("pack", "block").mapInArrow(_search(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
