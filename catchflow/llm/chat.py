@@ -59,7 +59,8 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int =
     rows = (rows.withColumn("size", size).withColumn("place", F.row_number().over(in_order))
             .withColumn("before", F.sum("size").over(so_far) - F.col("size"))
             .withColumn("window", F.floor(F.col("before") / stretch)))
-    later = Window.partitionBy("conv_id").orderBy("window").rangeBetween(1, Window.unboundedFollowing)
+    # Last window first: a frame that only grows costs one step a turn, however long the conversation.
+    later = Window.partitionBy("conv_id").orderBy(F.desc("window")).rangeBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("next", F.min(F.struct("before", "window")).over(later))
     opening = (F.col("place") == 1) & (F.col("role") == "system")
     recent = F.col("next").isNotNull() & ~opening & (F.col("before") >= F.col("next.before") - history)
