@@ -208,6 +208,19 @@ def balance_terms(eligible: DataFrame, shares: DataFrame | SizedLookup) -> DataF
                          F.when(F.col("_zones").isNull(), F.col("original_t")).otherwise(0.0).alias("lost_t"))
 
 
+def foreign_caught_totals(eligible: DataFrame, shares: DataFrame | SizedLookup, by: list[str]) -> DataFrame:
+    """Trade per (year, flag, species, *by): its own weight and the part that was caught in foreign zones.
+
+    ``original_t`` and ``foreign_t`` ignore missing weights; ``foreign_t`` is
+    null or 0 where no foreign catch is known.  Trade is not spread over zones.
+    """
+    summed = eligible.groupBy(*TRADE_KEYS, *by).agg(F.sum("live_weight_t").alias("original_t"))
+    joined = join_lookup(summed, share_lookup(shares), _share_condition, "left")
+    foreign = F.filter("_zones", lambda zone: (zone["dwf"] == "foreign") & zone["prop_by_catch_eez"].isNotNull())
+    share = F.aggregate(foreign, F.lit(0.0), lambda total, zone: total + zone["prop_by_catch_eez"])
+    return joined.select(*TRADE_KEYS, *by, "original_t", (F.col("original_t") * share).alias("foreign_t"))
+
+
 def fishmeal_flows(allocated: DataFrame, hs6: str = FISHMEAL_HS6) -> DataFrame:
     """Allocated fishmeal rows, with the catch zone as the source of the flow."""
     rows = allocated.filter(F.col("hs6") == hs6)

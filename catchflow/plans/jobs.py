@@ -25,7 +25,7 @@ from catchflow import schemas
 from catchflow.functions.tags import FISHMEAL_HS6
 from catchflow.operators import allocation, countries, flows, products
 from catchflow.operators.lookups import SizedLookup, checked_broadcast
-from catchflow.plans import audits, reports
+from catchflow.plans import audits, country_balances, record_checks, reports
 from catchflow.plans.sinks import read_stored, run_concurrently, write_by_year, write_table, write_tables
 from catchflow.session import output_root, shared_folder
 from catchflow.sources import tables
@@ -426,6 +426,24 @@ def mass_balance_by_flag_year(spark: SparkSession, source_dir: str) -> DataFrame
     return reports.mass_balance_by_flag_year(p.balance_terms)
 
 
+def consumption_flows(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store what each country keeps of every zone's fish, by year, and return it."""
+    path = _out(spark, source_dir, output_dir, "consumption_flows")
+    p = Pipeline(spark, source_dir)
+    write_by_year(country_balances.consumption_flows(p.clean, p.totals(FLOW_COLUMNS)), path)
+    return read_stored(spark, path, schemas.CONSUMPTION_FLOWS)
+
+
+def country_profiles(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every country's yearly catch and trade profile and return it."""
+    path = _out(spark, source_dir, output_dir, "country_profiles")
+    p = Pipeline(spark, source_dir)
+    traded = allocation.foreign_caught_totals(allocation.with_product_tag(p.eligible), p.share_lookup,
+                                              [*FLOW_COLUMNS, "food_or_fmfo"])
+    write_by_year(country_balances.country_profiles(p.clean, traded), path)
+    return read_stored(spark, path, schemas.COUNTRY_PROFILES)
+
+
 # --------------------------------------------------------------------------
 # Fishmeal reports
 # --------------------------------------------------------------------------
@@ -520,6 +538,32 @@ def zones_outside_trade(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.zones_outside_trade(audits.catch_outside_trade(p.resolved, p.trade))
 
 
+def unmatched_trade_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why trade finds no catch to be allocated by, per year, fleet and species."""
+    p = Pipeline(spark, source_dir)
+    return record_checks.unmatched_trade_causes(p.unmatched, p.clean)
+
+
+def product_species_check(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Traded species that their product code cannot contain; the failing records are stored."""
+    path = _out(spark, source_dir, output_dir, "impossible_products")
+    taxa = products.normalize_taxa_codes(tables.read_taxa(spark, source_dir))
+    write_table(record_checks.impossible_products(tables.read_trade(spark, source_dir), taxa), path)
+    return record_checks.product_species_check(read_stored(spark, path, schemas.IMPOSSIBLE_PRODUCTS))
+
+
+def double_count_audit(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Repeated catch and trade records per year; the surplus records are stored."""
+    shared_folder(spark)
+    sources = {}
+    for name, records in (("catch", tables.read_catch(spark, source_dir)), ("trade", tables.read_trade(spark, source_dir))):
+        repeated = record_checks.repeated_contents(records).checkpoint()
+        write_table(record_checks.surplus_records(records, repeated),
+                    _out(spark, source_dir, output_dir, f"surplus_{name}"))
+        sources[name] = (records, repeated)
+    return record_checks.double_count_audit(sources)
+
+
 # --------------------------------------------------------------------------
 # End-to-end runs
 # --------------------------------------------------------------------------

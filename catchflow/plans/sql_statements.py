@@ -515,3 +515,75 @@ coverage AS (
               WHEN n.n_named < n.n_rows THEN 'missing_name' END AS issue
   FROM fm_species f LEFT JOIN name_rows n ON n.sciname = f.sciname)
 SELECT * FROM coverage WHERE issue IS NOT NULL""")
+CONSUMPTION_FLOWS = _with("""
+moves AS (
+  SELECT year, sciname, zone_iso3, prod_iso3 AS country_iso3, live_weight_t AS landed, 0 AS imported, 0 AS exported
+  FROM clean
+  UNION ALL SELECT year, sciname, zone_iso3, importer_iso3c, 0, live_weight_t, 0 FROM allocated WHERE dwf IS NOT NULL
+  UNION ALL SELECT year, sciname, zone_iso3, exporter_iso3c, 0, 0, live_weight_t FROM allocated WHERE dwf IS NOT NULL),
+summed AS (
+  SELECT year, sciname, zone_iso3, country_iso3, coalesce(sum(landed), 0.0) AS landed_t,
+         coalesce(sum(imported), 0.0) AS imported_t, coalesce(sum(exported), 0.0) AS exported_t
+  FROM moves GROUP BY ALL)
+SELECT *, CASE WHEN abs(landed_t + imported_t - exported_t) < 1e-6 * greatest(landed_t, imported_t, exported_t)
+               THEN 0.0 ELSE landed_t + imported_t - exported_t END AS retained_t
+FROM summed""")
+COUNTRY_PROFILES = _with("""
+present AS (
+  SELECT year, prod_iso3 AS country_iso3 FROM clean UNION SELECT year, zone_iso3 FROM clean
+  UNION SELECT year, exporter_iso3c FROM eligible UNION SELECT year, importer_iso3c FROM eligible),
+fleet AS (
+  SELECT year, prod_iso3 AS c, sum(live_weight_t) FILTER (dwf = 'domestic') AS home,
+         sum(live_weight_t) FILTER (dwf = 'foreign') AS distant FROM clean GROUP BY ALL),
+host AS (SELECT year, zone_iso3 AS c, sum(live_weight_t) AS hosted FROM clean WHERE dwf = 'foreign' GROUP BY ALL),
+sold AS (SELECT year, exporter_iso3c AS c, sum(live_weight_t) AS exported FROM eligible GROUP BY ALL),
+bought AS (
+  SELECT year, importer_iso3c AS c, sum(live_weight_t) AS imported,
+         sum(live_weight_t) FILTER (hs6 = '230120') AS fishmeal FROM eligible GROUP BY ALL),
+caught AS (
+  SELECT year, importer_iso3c AS c, sum(live_weight_t) AS caught_abroad FROM allocated WHERE dwf = 'foreign' GROUP BY ALL)
+SELECT p.year, p.country_iso3, coalesce(home, 0.0) AS home_t, coalesce(distant, 0.0) AS distant_t,
+       coalesce(hosted, 0.0) AS hosted_t, coalesce(exported, 0.0) AS exported_t, coalesce(imported, 0.0) AS imported_t,
+       coalesce(fishmeal, 0.0) AS fishmeal_imported_t, coalesce(caught_abroad, 0.0) AS foreign_caught_imported_t
+FROM present p
+LEFT JOIN fleet f ON f.year IS NOT DISTINCT FROM p.year AND f.c = p.country_iso3
+LEFT JOIN host h ON h.year IS NOT DISTINCT FROM p.year AND h.c = p.country_iso3
+LEFT JOIN sold s ON s.year IS NOT DISTINCT FROM p.year AND s.c = p.country_iso3
+LEFT JOIN bought b ON b.year IS NOT DISTINCT FROM p.year AND b.c = p.country_iso3
+LEFT JOIN caught a ON a.year IS NOT DISTINCT FROM p.year AND a.c = p.country_iso3
+WHERE p.country_iso3 IS NOT NULL""")
+UNMATCHED_TRADE_CAUSES = _with(f"""
+lost AS (
+  SELECT year, source_country_iso3c, sciname, lower(trim(sciname, {_WS})) AS species, count(*) AS n_rows,
+         coalesce(sum(live_weight_t), 0.0) AS trade_t
+  FROM unmatched GROUP BY ALL),
+fished AS (SELECT DISTINCT year, prod_iso3, lower(trim(sciname, {_WS})) AS species FROM clean)
+SELECT year, source_country_iso3c, sciname,
+       CASE WHEN source_country_iso3c IS NULL OR sciname IS NULL THEN 'missing_key'
+            WHEN EXISTS (SELECT 1 FROM fished f WHERE f.prod_iso3 = l.source_country_iso3c AND f.species = l.species
+                         AND f.year IS NOT DISTINCT FROM l.year) THEN 'spelling'
+            WHEN NOT EXISTS (SELECT 1 FROM fished f WHERE f.species = l.species) THEN 'species_never_caught'
+            WHEN NOT EXISTS (SELECT 1 FROM fished f WHERE f.prod_iso3 = l.source_country_iso3c
+                             AND f.species = l.species) THEN 'fleet_never_caught'
+            ELSE 'other_year' END AS cause, n_rows, trade_t
+FROM lost l""")
+PRODUCT_SPECIES_CHECK = _with("""
+taxa AS (SELECT CASE WHEN length(hs6) = 5 THEN '0' || hs6 ELSE hs6 END AS hs6, sciname FROM product_taxa),
+sold AS (
+  SELECT CASE WHEN length(hs6) = 5 THEN '0' || hs6 ELSE hs6 END AS hs6, sciname, count(*) AS n_rows,
+         coalesce(sum(live_weight_t), 0.0) AS trade_t
+  FROM trade WHERE hs6 IS NOT NULL AND sciname IS NOT NULL GROUP BY ALL)
+SELECT hs6, sciname, CASE WHEN EXISTS (SELECT 1 FROM taxa t WHERE t.hs6 = s.hs6) THEN 'species_not_listed'
+                          ELSE 'unknown_code' END AS issue, n_rows, trade_t
+FROM sold s WHERE NOT EXISTS (SELECT 1 FROM taxa t WHERE t.hs6 = s.hs6 AND t.sciname = s.sciname)""")
+DOUBLE_COUNT_AUDIT = _with("""
+records AS (
+  SELECT 'catch' AS source, year, live_weight_t,
+         row_number() OVER (PARTITION BY year, country_iso3_alpha, sciname, eez, live_weight_t) AS copy FROM catch
+  UNION ALL
+  SELECT 'trade', year, live_weight_t,
+         row_number() OVER (PARTITION BY year, source_country_iso3c, exporter_iso3c, importer_iso3c, sciname, hs6,
+                                         habitat, method, live_weight_t) FROM trade)
+SELECT source, year, count(*) AS n_rows, count(*) FILTER (copy > 1) AS surplus_rows,
+       coalesce(sum(live_weight_t), 0.0) AS total_t, coalesce(sum(live_weight_t) FILTER (copy > 1), 0.0) AS surplus_t
+FROM records GROUP BY ALL""")

@@ -96,6 +96,31 @@ FISHMEAL_FLOWS = _schema(
     ("food_or_fmfo", StringType()),
 )
 
+CONSUMPTION_FLOWS = _schema(
+    ("year", IntegerType()),
+    ("sciname", StringType()),
+    ("zone_iso3", StringType()),
+    ("country_iso3", StringType()),
+    ("landed_t", DoubleType()),
+    ("imported_t", DoubleType()),
+    ("exported_t", DoubleType()),
+    ("retained_t", DoubleType()),
+)
+
+COUNTRY_PROFILES = _schema(
+    ("year", IntegerType()),
+    ("country_iso3", StringType()),
+    ("home_t", DoubleType()),
+    ("distant_t", DoubleType()),
+    ("hosted_t", DoubleType()),
+    ("exported_t", DoubleType()),
+    ("imported_t", DoubleType()),
+    ("fishmeal_imported_t", DoubleType()),
+    ("foreign_caught_imported_t", DoubleType()),
+)
+
+IMPOSSIBLE_PRODUCTS = StructType(TRADE.fields + [StructField("issue", StringType(), True)])
+
 RESOLVED_CATCH = StructType(
     CATCH.fields
     + [StructField(name, StringType(), True) for name in ("zone_code", "zone_code_name", "zone_iso3", "zone_name")]

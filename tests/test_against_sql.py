@@ -81,6 +81,11 @@ CASES = {
     "country_pattern_check": sql_statements.COUNTRY_PATTERN_CHECK,
     "foreign_share_by_flag_year": sql_statements.FOREIGN_SHARE_BY_FLAG_YEAR,
     "unresolved_zone_trade": sql_statements.UNRESOLVED_ZONE_TRADE,
+    "consumption_flows": sql_statements.CONSUMPTION_FLOWS,
+    "country_profiles": sql_statements.COUNTRY_PROFILES,
+    "unmatched_trade_causes": sql_statements.UNMATCHED_TRADE_CAUSES,
+    "product_species_check": sql_statements.PRODUCT_SPECIES_CHECK,
+    "double_count_audit": sql_statements.DOUBLE_COUNT_AUDIT,
 }
 
 
