@@ -251,7 +251,8 @@ def repeated_passages(documents: DataFrame, similarity: float = SIMILARITY, min_
     places = rows.mapInArrow(_places, "doc_id long, number long, words long, start long, stop long, id long")
     found = places.join(classes, "id").drop("id").checkpoint()
     keepers = found.groupBy("class").agg(F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last"))
-    found = found.join(keepers.where("kept_in < last").drop("last"), "class")
+    # Stored, so that the join can split a class that holds much of the paragraphs.
+    found = found.join(keepers.where("kept_in < last").drop("last").checkpoint(), "class")
     found = found.withColumn("removed", F.col("doc_id") > F.col("kept_in"))
     order = Window.partitionBy("doc_id").orderBy("number", "start", "stop")
     found = found.withColumn("stretch", F.col("number") - F.row_number().over(order))
@@ -284,6 +285,6 @@ def without_repeats(documents: DataFrame, similarity: float = SIMILARITY, min_wo
     joined = documents.join(spans, documents["doc_id"] == spans["_id"], "left")
     row = F.struct(*[documents[c] for c in documents.columns]).alias("row")
     kind = documents.schema.simpleString()
-    cut = joined.select(row, documents["text"].cast("string").alias("text"), "_spans").mapInArrow(
+    cut = joined.select(row, documents["text"].cast("string").alias("text"), spans["_spans"]).mapInArrow(
         _cut, f"row {kind}, text string")
     return cut.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in documents.columns])

@@ -162,7 +162,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     groups = connected_components(close_prints(distinct, max_bits))
     least = (distinct.join(groups.withColumnRenamed("node", "print"), "print", "left")
              .withColumn("component", F.coalesce("component", "print")).checkpoint())
-    ids = least.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    # Stored, so that the join can split a group that holds much of the fingerprints.
+    ids = least.groupBy("component").agg(F.min("least_id").alias("component_id")).checkpoint()
     named = least.join(ids, "component").select("print", "component_id")
     return prints.join(named, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
