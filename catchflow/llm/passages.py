@@ -1,22 +1,16 @@
-"""Passages repeated across documents, found by MinHash over paragraphs and removed but for one copy.
-
-Text pasted into running text shares no line breaks with its source, so
-paragraphs are cut where the words themselves say so: before a pair of words
-whose hash is the least within ``REACH`` words on either side.  A passage is
-then cut in the same places wherever it stands, apart from its edges.
-
-1. Each paragraph gives ``BANDS`` keys, each the least of its 5-word shingle
-   hashes under one hash function.  Two paragraphs of similarity 0.8 share a
-   key with probability 1 - 0.2 ** 3 = 0.992.  One row per band, with one
-   function each, costs least in keys for that recall.
-2. Different paragraphs that share a key are compared by the exact Jaccard
-   similarity of their shingles, read again from one document each.  Equal
-   paragraphs need no comparison.
-3. Chains of similar paragraphs form a class.  The document with the smallest
-   id keeps its copy, the others lose theirs.
-
-Equal paragraphs are reduced to one row per batch before any shuffle, so a
-passage in a third of all documents is no hot key.
+"""Passages repeated across documents, found by shared word runs, compared word by word and removed but for one copy.
+
+1. Of every ``SPREAD`` consecutive runs of ``GRAM`` words the one with the
+   least hash is an anchor, so two texts that share 20 words in a row share an
+   anchor.  A passage of similarity 0.8 always has so many unchanged words in a
+   row: a changed word alters five of its 5-word shingles, so the least passage
+   that may have one in its middle has more than 20 words on either side.
+2. Each anchor is compared with the document of smallest id that has it, and
+   with no other, so work grows with the number of anchors, however many
+   documents share one.
+3. From the anchors both texts are followed word by word to where they part for
+   good, across changed, added and missing words.  The least length and the
+   Jaccard similarity of shingles apply to the whole passage.
 """
 
 from __future__ import annotations
@@ -25,57 +19,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchflow.llm.components import connected_components
-from catchflow.llm.words import MIX, mixed, run_hashes, split_words, word_hashes, word_starts
+from catchflow.llm.words import run_hashes, split_words, word_hashes, word_starts
 from catchflow.session import shared_folder
 
-REACH = 6
+GRAM = 10
+SPREAD = 11
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS = 3
 MIN_WORDS = 20
-FACTORS = mixed(np.arange(1, BANDS + 1, dtype=np.uint64)) | np.uint64(1)
-
-
-def paragraph_starts(hashes: np.ndarray, reach: int = REACH) -> np.ndarray:
-    """Index of the first word of every paragraph; the first is 0."""
-    if not len(hashes):
-        return np.zeros(0, np.int64)
-    pairs = run_hashes(hashes, 2)
-    edge = np.full(reach, np.iinfo(np.uint64).max, np.uint64)
-    padded, count = np.concatenate([edge, pairs, edge]), len(pairs)
-    before, after = padded[:count].copy(), padded[reach + 1:reach + 1 + count].copy()
-    for i in range(1, reach):
-        np.minimum(before, padded[i:i + count], out=before)
-        np.minimum(after, padded[reach + 1 + i:reach + 1 + i + count], out=after)
-    cuts = np.flatnonzero((pairs < before) & (pairs <= after))
-    return np.concatenate([[0], cuts[cuts > 0]])
-
-
-def paragraph_ids(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each paragraph's words in order."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    sizes = np.diff(starts, append=len(hashes))
-    place = (np.arange(len(hashes)) - np.repeat(starts, sizes)).astype(np.uint64)
-    return mixed(np.add.reduceat(mixed(hashes + place * MIX), starts))
-
-
-def _shingles(hashes: np.ndarray, starts: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Shingle hashes of all paragraphs in a row, and where each paragraph's begin; a short one is its own shingle."""
-    sizes = np.diff(starts, append=len(hashes))
-    short = sizes < SHINGLE_WORDS
-    values = np.zeros(len(hashes), np.uint64)
-    if len(hashes) >= SHINGLE_WORDS:
-        runs = run_hashes(hashes, SHINGLE_WORDS)
-        values[:len(runs)] = runs
-    values[starts[short]] = ids[short]
-    counts = np.where(short, 1, sizes - SHINGLE_WORDS + 1)
-    used = (np.arange(len(hashes)) - np.repeat(starts, sizes)) < np.repeat(counts, sizes)
-    return values[used], np.concatenate([[0], np.cumsum(counts)[:-1]]).astype(np.int64)
+# Words of either text that a change may take, and words that must agree after it.
+GAP = 16
+AGREE = 3
+# Anchors of this many words are compared at once, with so many words around them.
+BLOCK = 512
+MARGIN = 64
+SPAN = "doc_id long, version long, removed boolean, first long, last long, start long, stop long, kept_in long, origin long"
 
 
 def _batch(arrays: dict[str, np.ndarray]) -> pa.RecordBatch:
@@ -83,185 +44,242 @@ def _batch(arrays: dict[str, np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(flat, list(arrays))
 
 
-def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per band for every different paragraph of a batch, with the number of documents and one of them."""
-    for batch in batches:
-        ids, docs, keys = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros((0, BANDS), np.uint64)]
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            hashes = word_hashes(split_words(text.as_py())[1])
-            if not len(hashes):
-                continue
-            starts = paragraph_starts(hashes)
-            own = paragraph_ids(hashes, starts)
-            values, begins = _shingles(hashes, starts, own)
-            # Odd factors put the hashes, which are random already, in another order for each band.
-            bands = [np.minimum.reduceat(values * factor, begins) for factor in FACTORS]
-            own, first = np.unique(own, return_index=True)
-            ids.append(own)
-            docs.append(np.full(len(own), doc_id, np.int64))
-            keys.append(np.stack(bands, 1)[first])
-        ids, docs, keys = np.concatenate(ids), np.concatenate(docs), np.concatenate(keys)
-        ids, first, count = np.unique(ids, return_index=True, return_counts=True)
-        for b in range(BANDS):
-            yield _batch({"key": keys[first, b], "id": ids, "doc_id": docs[first], "docs": count})
-
-
-def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by key and id, those whose key or paragraph occurs again, one per key and paragraph."""
-    kept: list[np.ndarray] = []
+def anchors(hashes: np.ndarray, gram: int = GRAM, spread: int = SPREAD) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first word of the least run of every ``spread`` in a row, each once."""
+    if len(hashes) < gram + spread - 1:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    runs = run_hashes(hashes, gram)
+    count = len(runs) - spread + 1
+    least, place = runs[:count].copy(), np.arange(count)
+    for i in range(1, spread):
+        less = runs[i:i + count] < least
+        least[less] = runs[i:i + count][less]
+        place[less] = np.flatnonzero(less) + i
+    place = place[np.concatenate([[True], place[1:] != place[:-1]])]
+    return runs[place], place
+
+
+def _anchors(gram: int, spread: int, first_only: bool):
+    """Anchors of all texts; with ``first_only`` one row per anchor and batch, with its first and last document."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, docs, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                key, place = anchors(word_hashes(split_words(text.as_py())[1]), gram, spread)
+                keys.append(key)
+                docs.append(np.full(len(key), doc_id, np.int64))
+                places.append(place)
+            key, doc, place = np.concatenate(keys), np.concatenate(docs), np.concatenate(places)
+            if not first_only:
+                yield _batch({"key": key, "doc_id": doc, "place": place.astype(np.int32)})
+            elif len(key):
+                order = np.lexsort((place, doc, key))
+                key, doc, place = key[order], doc[order], place[order]
+                at = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+                last = doc[np.append(at[1:], len(key)) - 1]
+                yield _batch({"key": key[at], "doc_id": doc[at], "place": place[at].astype(np.int32), "last": last})
+    return run
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by key, document and place, the first of each key that several documents have."""
+    kept = np.zeros((4, 0), np.int64)
 
     def groups(rows: np.ndarray) -> pa.RecordBatch:
-        key, own, doc, count = rows
-        new_id = np.concatenate([[True], (key[1:] != key[:-1]) | (own[1:] != own[:-1])])
-        at = np.flatnonzero(new_id)
-        key, own, doc, count = key[at], own[at], doc[at], np.add.reduceat(count, at)
-        same = key[1:] == key[:-1]
-        shared = np.concatenate([[False], same]) | np.concatenate([same, [False]])
-        use = shared | (count > 1)
-        return _batch({"key": key[use], "id": own[use], "doc_id": doc[use], "docs": count[use], "shared": shared[use]})
+        at = np.flatnonzero(np.concatenate([[True], rows[0, 1:] != rows[0, :-1]]))
+        use = np.maximum.reduceat(rows[3], at) > rows[1, at]
+        key, doc, place = rows[:3, at[use]]
+        return _batch({"key": key, "kept_in": doc, "origin": place.astype(np.int32)})
 
     for batch in batches:
-        rows = np.stack([c.to_numpy() for c in batch.columns])
-        rows = np.concatenate([*kept, rows], 1)
+        rows = np.concatenate([kept, np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])], 1)
         whole = int(np.searchsorted(rows[0], rows[0, -1])) if rows.shape[1] else 0
         if whole:
             yield groups(rows[:, :whole])
-        kept = [rows[:, whole:]]
-    if kept and kept[0].shape[1]:
-        yield groups(kept[0])
+        kept = rows[:, whole:]
+    if kept.shape[1]:
+        yield groups(kept)
 
 
-def _shingles_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingle hashes of the wanted paragraphs of each text."""
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The wanted stretches of words of each text, with the byte at which each begins."""
     for batch in batches:
-        ids, sets = [], []
-        for text, wanted in zip(batch.column(0), batch.column(1)):
-            hashes = word_hashes(split_words(text.as_py())[1])
-            starts = paragraph_starts(hashes)
-            own = paragraph_ids(hashes, starts)
-            values, begins = _shingles(hashes, starts, own)
-            ends = np.append(begins[1:], len(values))
-            use = np.isin(own, np.array(wanted.as_py(), np.int64).view(np.uint64))
-            for one, a, b in zip(own[use], begins[use], ends[use]):
-                ids.append(one)
-                sets.append(np.unique(values[a:b]).tobytes())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.array(ids, np.uint64).view(np.int64)), pa.array(sets, pa.binary())], ["id", "shingles"])
-
-
-def _similar(ids: list[int], sets: list[bytes], least: float) -> Iterator[tuple[int, int]]:
-    """Links that connect whatever chains of similar sets connect."""
-    if len(ids) == 2:
-        common = len(np.intersect1d(*(np.frombuffer(s, np.uint64) for s in sets), assume_unique=True))
-        if common >= least * (sum(map(len, sets)) // 8 - common):
-            yield ids[0], ids[1]
-        return
-    sizes = np.array([len(s) // 8 for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    values = np.frombuffer(b"".join(sets), np.uint64)
-    order = np.argsort(values, kind="stable")
-    values, owner = values[order], owner[order]
-    free = np.ones(len(sets), bool)
-    for start in range(len(sets)):
-        if not free[start]:
+        rows = []
+        for doc_id, version, text, wanted in zip(*(c.to_pylist() for c in batch.columns)):
+            data = split_words(text)[0]
+            begins = np.append(word_starts(data), len(data))
+            for span in wanted:
+                a, b = (int(begins[min(span[k], len(begins) - 1)]) for k in ("low", "high"))
+                rows.append((doc_id, span["low"], span["high"], version, a, data[a:b]))
+        columns = list(zip(*rows)) or [()] * 6
+        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                         ["id", "low", "high", "version", "at", "words"])
+
+
+def _follow(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
+    """Runs (place in a, place in b, length) of equal words from the start on, across small changes."""
+    found, i, j = [], 0, 0
+    next_a, next_b = run_hashes(a, AGREE), run_hashes(b, AGREE)
+    while True:
+        size = min(len(a) - i, len(b) - j)
+        other = np.flatnonzero(a[i:i + size] != b[j:j + size])
+        size = int(other[0]) if len(other) else size
+        if size:
+            found.append((i, j, size))
+        i, j = i + size, j + size
+        skips = np.argwhere(next_a[i:i + GAP + 1, None] == next_b[None, j:j + GAP + 1])
+        if not len(skips) or min(len(a) - i, len(b) - j) < AGREE:
+            return found
+        skip = skips[skips.sum(1).argmin()]
+        i, j = i + int(skip[0]), j + int(skip[1])
+
+
+def common_passages(a: np.ndarray, b: np.ndarray, shift: int, least: float = SIMILARITY, min_words: int = MIN_WORDS,
+                    gram: int = GRAM) -> list[tuple[int, int, int, int]]:
+    """Passages (first and last + 1 in a, the same in b) around the equal runs where a is ``shift`` words behind b."""
+    i, j = max(0, shift), max(0, -shift)
+    size = max(0, min(len(a) - i, len(b) - j))
+    other = np.concatenate([[-1], np.flatnonzero(a[i:i + size] != b[j:j + size]), [size]])
+    passages, done = [], 0
+    for at in np.flatnonzero(np.diff(other) > gram):
+        x, y = i + int(other[at]) + 1, j + int(other[at]) + 1
+        if x < done:
             continue
-        free[start] = False
-        waiting = [start]
-        while waiting and free.any():
-            at = waiting.pop()
-            mine = np.frombuffer(sets[at], np.uint64)
-            low, high = np.searchsorted(values, mine, "left"), np.searchsorted(values, mine, "right")
-            met = np.concatenate([owner[a:b] for a, b in zip(low, high)])
-            common = np.bincount(met, minlength=len(sets))
-            near = np.flatnonzero(free & (common >= least * (sizes + sizes[at] - common)))
-            free[near] = False
-            waiting += near.tolist()
-            yield from ((ids[at], ids[n]) for n in near)
-
-
-def _verify(least: float):
+        before = [(x - p - n, y - q - n, n) for p, q, n in reversed(_follow(a[:x][::-1], b[:y][::-1]))]
+        runs = np.array(before + _follow(a[x:], b[y:]), np.int64)
+        runs[len(before):, :2] += (x, y)
+        done = int(runs[-1, 0] + runs[-1, 2])
+        begin, end = runs[:, :2], runs[:, :2] + runs[:, 2:]
+        common = np.concatenate([[0], np.cumsum(np.maximum(0, runs[:, 2] - SHINGLE_WORDS + 1))])
+        for k in range(len(runs)):
+            # Passages from run k to each later one; the longest that is similar enough holds the others.
+            sizes, same = end[k:] - begin[k], common[k + 1:] - common[k]
+            every = np.maximum(1, sizes - SHINGLE_WORDS + 1).sum(1)
+            good = np.flatnonzero((same >= least * (every - same)) & (sizes.min(1) >= min_words))
+            if len(good):
+                passages.append((int(begin[k, 0]), int(end[k + good[-1], 0]), int(begin[k, 1]), int(end[k + good[-1], 1])))
+    return passages
+
+
+def _compare(least: float, min_words: int, gram: int):
+    """Passages that two stretches share: a row for the copy and one for the document that keeps it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, sets = None, [], []
+        for batch in batches:
+            rows = []
+            for doc, low, version, at, words, kept_in, k_low, k_version, k_at, k_words, shift in zip(
+                    *(c.to_pylist() for c in batch.columns)):
+                a, b = word_hashes(words.split()), word_hashes(k_words.split())
+                found = common_passages(a, b, shift + k_low - low, least, min_words, gram)
+                if not found:
+                    continue
+                begins, k_begins = (np.append(word_starts(w), len(w)) + s for w, s in ((words, at), (k_words, k_at)))
+                for p, q, r, s in found:
+                    origin = int(k_begins[r])
+                    rows.append((doc, version, True, low + p, low + q, int(begins[p]), int(begins[q]), kept_in, origin))
+                    rows.append((kept_in, k_version, False, k_low + r, k_low + s, origin, int(k_begins[s]), kept_in, origin))
+            columns = list(zip(*rows)) or [()] * 9
+            kinds = [pa.bool_() if n == 2 else pa.int64() for n in range(9)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                             [c.split()[0] for c in SPAN.split(", ")])
+    return run
+
 
-        def links() -> pa.RecordBatch:
-            found = np.array(list(_similar(ids, sets, least)) if len(ids) > 1 else [], np.int64).reshape(-1, 2)
-            return _batch({"a": found[:, 0].copy(), "b": found[:, 1].copy()})
+def _joined(spans: list[dict]) -> list[dict]:
+    """Overlapping and touching spans as one, named after the smallest document that keeps any of it."""
+    whole: list[dict] = []
+    for span in sorted(spans, key=lambda s: (s["first"], s["kept_in"], s["origin"])):
+        if whole and span["first"] <= whole[-1]["last"]:
+            one = whole[-1]
+            if span["last"] > one["last"]:
+                one |= {"last": span["last"], "stop": span["stop"]}
+            if span["kept_in"] < one["kept_in"]:
+                one |= {"kept_in": span["kept_in"], "origin": span["origin"]}
+        else:
+            whole.append(dict(span))
+    return whole
+
+
+def _without(spans: list[dict], removed: list[dict]) -> Iterator[dict]:
+    """What ``removed`` leaves of ``spans``; both are sorted and without overlaps."""
+    for span in spans:
+        for r in removed:
+            if r["last"] <= span["first"] or r["first"] >= span["last"]:
+                continue
+            if r["first"] > span["first"]:
+                yield span | {"last": r["first"], "stop": r["start"]}
+            span = span | {"first": r["last"], "start": r["stop"], "origin": r["stop"]}
+        if span["last"] > span["first"]:
+            yield span
 
+
+def _whole(min_words: int):
+    """The passages of each text from all its spans."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k, i, s in zip(*(c.to_pylist() for c in batch.columns)):
-                if k != key:
-                    if len(ids) > 1:
-                        yield links()
-                    key, ids, sets = k, [], []
-                ids.append(i)
-                sets.append(s)
-        yield links()
+            rows = []
+            for doc, version, spans in zip(*(c.to_pylist() for c in batch.columns)):
+                removed = _joined([s for s in spans if s["removed"]])
+                kept = _without(_joined([s for s in spans if not s["removed"]]), removed)
+                for s in [*removed, *(k for k in kept if k["last"] - k["first"] >= min_words)]:
+                    rows.append((doc, version, s["start"], s["stop"], s["last"] - s["first"], s["origin"], s["kept_in"],
+                                 s["removed"]))
+            columns = list(zip(*rows)) or [()] * 8
+            kinds = [pa.int64()] * 7 + [pa.bool_()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [
+                "doc_id", "version", "start", "stop", "n_words", "origin", "kept_in", "removed"])
     return run
 
 
-def similar_paragraphs(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(id, class): every paragraph that occurs, alike or nearly, in more than one document."""
-    rows = documents.select("doc_id", "text")
-    keys = rows.mapInArrow(_band_keys, "key long, id long, doc_id long, docs long")
-    met = (keys.repartition("key").sortWithinPartitions("key", "id")
-           .mapInArrow(_meeting, "key long, id long, doc_id long, docs long, shared boolean").checkpoint())
-    members = met.where("shared").select("key", "id")
-    wanted = met.where("shared").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
-    wanted = wanted.groupBy("doc_id").agg(F.collect_list("id").alias("wanted"))
-    sets = rows.join(wanted, "doc_id").select("text", "wanted").mapInArrow(_shingles_of, "id long, shingles binary")
-    links = (members.join(sets.dropDuplicates(["id"]), "id").select("key", "id", "shingles")
-             .repartition("key").sortWithinPartitions("key").mapInArrow(_verify(similarity), "a long, b long"))
-    classes = connected_components(links.distinct())
-    copied = met.where("docs > 1").select("id").distinct()
-    return (copied.join(classes.withColumnRenamed("node", "id"), "id", "full")
-            .select("id", F.coalesce("component", "id").alias("class")))
-
-
-def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every paragraph of every text with its number, its words and its bytes."""
-    for batch in batches:
-        parts = []
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            data, words = split_words(text.as_py())
-            hashes = word_hashes(words)
-            starts = paragraph_starts(hashes)
-            if len(starts):
-                begins = word_starts(data)[starts]
-                parts.append(np.stack([np.full(len(starts), doc_id), np.arange(len(starts)),
-                                       np.diff(starts, append=len(words)), begins, np.append(begins[1:], len(data)),
-                                       paragraph_ids(hashes, starts).view(np.int64)]))
-        rows = np.concatenate(parts, 1) if parts else np.zeros((6, 0), np.int64)
-        yield _batch(dict(zip(("doc_id", "number", "words", "start", "stop", "id"), rows)))
+def _found(documents: DataFrame, similarity: float, min_words: int) -> DataFrame:
+    """The passages with ``version``, a hash that tells texts of the same id apart."""
+    shared_folder(documents.sparkSession)
+    gram = max(1, min(GRAM, min_words))
+    spread = max(1, min(SPREAD, min_words - gram + 1))
+    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
+    firsts = rows.mapInArrow(_anchors(gram, spread, True), "key long, doc_id long, place int, last long")
+    # Stored, so that the join can split an anchor that very many documents have.
+    shared = (firsts.repartition("key").sortWithinPartitions("key", "doc_id", "place")
+              .mapInArrow(_shared, "key long, kept_in long, origin int").checkpoint())
+    every = rows.mapInArrow(_anchors(gram, spread, False), "key long, doc_id long, place int")
+    met = every.join(shared, "key").where("doc_id > kept_in").withColumn("shift", F.col("place") - F.col("origin"))
+    met = met.groupBy("doc_id", "kept_in", "shift", F.floor(F.col("origin") / BLOCK).alias("block")).agg(
+        F.min("origin").alias("low"), F.max("origin").alias("high"))
+    end = F.col("high") + gram + MARGIN
+    met = met.select("doc_id", "kept_in", "shift", F.greatest(F.lit(0), F.col("low") - MARGIN).alias("k_low"),
+                     end.alias("k_high"), F.greatest(F.lit(0), F.col("low") + F.col("shift") - MARGIN).alias("low"),
+                     (end + F.col("shift")).alias("high")).checkpoint()
+    wanted = met.select(F.col("doc_id").alias("id"), "low", "high").union(met.select("kept_in", "k_low", "k_high")).distinct()
+    wanted = wanted.groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("wanted"))
+    texts = rows.join(wanted, rows["doc_id"] == wanted["id"]).select("id", F.xxhash64("text").alias("version"), "text", "wanted")
+    slices = texts.mapInArrow(
+        _slices, "id long, low int, high int, version long, at long, words binary").checkpoint()
+    keeper = slices.toDF("kept_in", "k_low", "k_high", "k_version", "k_at", "k_words")
+    pairs = met.join(keeper, ["kept_in", "k_low", "k_high"]).join(
+        slices.withColumnRenamed("id", "doc_id"), ["doc_id", "low", "high"])
+    spans = pairs.select("doc_id", "low", "version", "at", "words", "kept_in", "k_low", "k_version", "k_at", "k_words",
+                         "shift").mapInArrow(_compare(similarity, min_words, gram), SPAN).distinct()
+    spans = spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct(
+        "removed", "first", "last", "start", "stop", "kept_in", "origin")).alias("spans"))
+    return spans.mapInArrow(_whole(min_words), "doc_id long, version long, start long, stop long, n_words long, "
+                                               "origin long, kept_in long, removed boolean")
 
 
 def repeated_passages(documents: DataFrame, similarity: float = SIMILARITY, min_words: int = MIN_WORDS) -> DataFrame:
-    """Every passage of at least ``min_words`` words that other documents hold too.
+    """Every passage of at least ``min_words`` words that other documents hold too, alike or nearly.
 
     One row per passage of a document: ``doc_id``, ``start`` and ``stop``
     (bytes of the UTF-8 text), ``n_words``, ``class_id`` (equal for copies that
-    begin alike), ``kept_in`` (smallest doc_id that holds it) and ``removed``
-    (false in the document that keeps it).  Words are compared with A-Z in
-    lower case.  Null, empty and blank texts have no passages; repetition
-    within one document does not count; rows with a null doc_id are left out.
-    If an id occurs twice, its rows count as one document.
+    begin alike), ``kept_in`` (smallest doc_id that holds any of it) and
+    ``removed`` (false in the document that keeps it).  Words are compared with
+    A-Z in lower case.  Null, empty and blank texts have no passages;
+    repetition within one document does not count; rows with a null doc_id are
+    left out.  If an id occurs twice, its rows count as one document.  A
+    passage is missed if each of its anchors also stands in a document of
+    smaller id that does not hold the passage.
     """
-    shared_folder(documents.sparkSession)
-    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    classes = similar_paragraphs(rows, similarity)
-    places = rows.mapInArrow(_places, "doc_id long, number long, words long, start long, stop long, id long")
-    found = places.join(classes, "id").drop("id").checkpoint()
-    keepers = found.groupBy("class").agg(F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last"))
-    # Stored, so that the join can split a class that holds much of the paragraphs.
-    found = found.join(keepers.where("kept_in < last").drop("last").checkpoint(), "class")
-    found = found.withColumn("removed", F.col("doc_id") > F.col("kept_in"))
-    order = Window.partitionBy("doc_id").orderBy("number", "start", "stop")
-    found = found.withColumn("stretch", F.col("number") - F.row_number().over(order))
-    stretch = Window.partitionBy("doc_id", "stretch")
-    found = found.withColumn("total", F.sum("words").over(stretch)).where(F.col("total") >= min_words)
-    return found.groupBy("doc_id", "stretch", "removed").agg(
-        F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("words").alias("n_words"),
-        F.min_by("class", "number").alias("class_id"), F.min_by("kept_in", "number").alias("kept_in"),
-    ).select("doc_id", "start", "stop", "n_words", "class_id", "kept_in", "removed")
+    return _found(documents, similarity, min_words).select(
+        "doc_id", "start", "stop", "n_words", F.xxhash64("kept_in", "origin").alias("class_id"), "kept_in", "removed")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,11 +298,13 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def without_repeats(documents: DataFrame, similarity: float = SIMILARITY, min_words: int = MIN_WORDS) -> DataFrame:
     """``documents`` with every repeated passage cut out of all texts but one; columns and rows stay."""
-    removed = repeated_passages(documents, similarity, min_words).where("removed")
-    spans = removed.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
-    joined = documents.join(spans, documents["doc_id"] == spans["_id"], "left")
+    removed = _found(documents, similarity, min_words).where("removed")
+    spans = removed.groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).agg(
+        F.collect_list(F.struct("start", "stop")).alias("_spans"))
+    text = documents["text"].cast("string")
+    joined = documents.join(
+        spans, (documents["doc_id"] == spans["_id"]) & (F.xxhash64(text) == spans["_version"]), "left")
     row = F.struct(*[documents[c] for c in documents.columns]).alias("row")
     kind = documents.schema.simpleString()
-    cut = joined.select(row, documents["text"].cast("string").alias("text"), spans["_spans"]).mapInArrow(
-        _cut, f"row {kind}, text string")
+    cut = joined.select(row, text.alias("text"), spans["_spans"]).mapInArrow(_cut, f"row {kind}, text string")
     return cut.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in documents.columns])

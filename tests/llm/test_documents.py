@@ -77,6 +77,23 @@ def test_repeated_passage_is_found_and_cut_from_all_but_one(documents, texts, no
     assert passages.without_repeats(nothing).columns == nothing.columns and passages.without_repeats(nothing).count() == 0
 
 
+def test_passages_with_a_changed_word_are_cut_whole(spark):
+    rows, length = [], {}
+    for n in range(90):
+        # Made-up passages, copied with one word changed, added or left out in the middle.
+        words = _prose(2000 + n, 51 + n % 30).split()
+        half = len(words) // 2
+        copy = words[:half] + [["CHANGED"], [words[half], "ADDED"], []][n % 3] + words[half + 1:]
+        for i, middle in ((n, words), (1000 + n, copy)):
+            rows.append((i, " ".join([_prose(3000 + i, 60), *middle, _prose(6000 + i, 60)])))
+        length[1000 + n] = len(copy)
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [r for r in passages.repeated_passages(documents).collect() if r.removed]
+    assert {r.doc_id: (r.n_words, r.kept_in) for r in found} == {i: (n, i - 1000) for i, n in length.items()}
+    left = {r.doc_id: r.text for r in passages.without_repeats(documents).collect()}
+    assert all(left[i] == (text if i < 1000 else f"{_prose(3000 + i, 60)} {_prose(6000 + i, 60)}") for i, text in rows)
+
+
 def test_benchmark_hits_equal_brute_force(spark, documents, texts, nothing):
     items = {1: " ".join(texts[3].split()[40:65]), 2: texts[43], 3: None, 4: "", 5: " ".join(texts[5].split()[:6]),
              6: " ".join(texts[60].split()[-12:]).upper(), 7: _prose(1000, 30)}
