@@ -7,7 +7,8 @@
    that may have one in its middle has more than 20 words on either side.
 2. Each anchor is compared with the document of smallest id that has it, and
    with no other, so work grows with the number of anchors, however many
-   documents share one.
+   documents share one.  Of 20 words around an anchor, five lie next to it on
+   one side at least; where neither side agrees, no text is read.
 3. From the anchors both texts are followed word by word to where they part for
    good, across changed, added and missing words.  The least length and the
    Jaccard similarity of shingles apply to the whole passage.
@@ -45,7 +46,11 @@ def _batch(arrays: dict[str, np.ndarray]) -> pa.RecordBatch:
 
 
 def anchors(hashes: np.ndarray, gram: int = GRAM, spread: int = SPREAD) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first word of the least run of every ``spread`` in a row, each once."""
+    """Hash and place of the least run of every ``spread`` in a row, each once.
+
+    A place is the number of the run's first word above two bytes that stand
+    for the words before and after the run, 0 where the text has too few.
+    """
     if len(hashes) < gram + spread - 1:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     runs = run_hashes(hashes, gram)
@@ -56,7 +61,10 @@ def anchors(hashes: np.ndarray, gram: int = GRAM, spread: int = SPREAD) -> tuple
         least[less] = runs[i:i + count][less]
         place[less] = np.flatnonzero(less) + i
     place = place[np.concatenate([[True], place[1:] != place[:-1]])]
-    return runs[place], place
+    side = spread // 2
+    marks = np.concatenate([np.zeros(side, np.int64), (run_hashes(hashes, side) % np.uint64(255)).astype(np.int64) + 1,
+                            np.zeros(gram + side, np.int64)])
+    return runs[place], place << 16 | marks[place] << 8 | marks[place + gram + side]
 
 
 def _anchors(gram: int, spread: int, first_only: bool):
@@ -71,13 +79,13 @@ def _anchors(gram: int, spread: int, first_only: bool):
                 places.append(place)
             key, doc, place = np.concatenate(keys), np.concatenate(docs), np.concatenate(places)
             if not first_only:
-                yield _batch({"key": key, "doc_id": doc, "place": place.astype(np.int32)})
+                yield _batch({"key": key, "doc_id": doc, "place": place})
             elif len(key):
                 order = np.lexsort((place, doc, key))
                 key, doc, place = key[order], doc[order], place[order]
                 at = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
                 last = doc[np.append(at[1:], len(key)) - 1]
-                yield _batch({"key": key[at], "doc_id": doc[at], "place": place[at].astype(np.int32), "last": last})
+                yield _batch({"key": key[at], "doc_id": doc[at], "place": place[at], "last": last})
     return run
 
 
@@ -89,10 +97,10 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = np.flatnonzero(np.concatenate([[True], rows[0, 1:] != rows[0, :-1]]))
         use = np.maximum.reduceat(rows[3], at) > rows[1, at]
         key, doc, place = rows[:3, at[use]]
-        return _batch({"key": key, "kept_in": doc, "origin": place.astype(np.int32)})
+        return _batch({"key": key, "kept_in": doc, "origin": place})
 
     for batch in batches:
-        rows = np.concatenate([kept, np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])], 1)
+        rows = np.concatenate([kept, np.stack([c.to_numpy() for c in batch.columns])], 1)
         whole = int(np.searchsorted(rows[0], rows[0, -1])) if rows.shape[1] else 0
         if whole:
             yield groups(rows[:, :whole])
@@ -237,12 +245,16 @@ def _found(documents: DataFrame, similarity: float, min_words: int) -> DataFrame
     gram = max(1, min(GRAM, min_words))
     spread = max(1, min(SPREAD, min_words - gram + 1))
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    firsts = rows.mapInArrow(_anchors(gram, spread, True), "key long, doc_id long, place int, last long")
+    firsts = rows.mapInArrow(_anchors(gram, spread, True), "key long, doc_id long, place long, last long")
     # Stored, so that the join can split an anchor that very many documents have.
     shared = (firsts.repartition("key").sortWithinPartitions("key", "doc_id", "place")
-              .mapInArrow(_shared, "key long, kept_in long, origin int").checkpoint())
-    every = rows.mapInArrow(_anchors(gram, spread, False), "key long, doc_id long, place int")
-    met = every.join(shared, "key").where("doc_id > kept_in").withColumn("shift", F.col("place") - F.col("origin"))
+              .mapInArrow(_shared, "key long, kept_in long, origin long").checkpoint())
+    every = rows.mapInArrow(_anchors(gram, spread, False), "key long, doc_id long, place long")
+    sides = [(F.col("place").bitwiseAND(s) != 0) & (F.col("place").bitwiseXOR(F.col("origin")).bitwiseAND(s) == 0)
+             for s in (0xFF00, 0xFF)]
+    met = every.join(shared, "key").where((F.col("doc_id") > F.col("kept_in")) & (sides[0] | sides[1]))
+    place, origin = (F.shiftright(c, 16).cast("int") for c in ("place", "origin"))
+    met = met.select("doc_id", "kept_in", (place - origin).alias("shift"), origin.alias("origin"))
     met = met.groupBy("doc_id", "kept_in", "shift", F.floor(F.col("origin") / BLOCK).alias("block")).agg(
         F.min("origin").alias("low"), F.max("origin").alias("high"))
     end = F.col("high") + gram + MARGIN

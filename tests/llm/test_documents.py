@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +95,13 @@ def test_passages_with_a_changed_word_are_cut_whole(spark):
     assert all(left[i] == (text if i < 1000 else f"{_prose(3000 + i, 60)} {_prose(6000 + i, 60)}") for i, text in rows)
 
 
+def test_an_anchor_of_many_documents_is_compared_with_one():
+    count = 1000
+    rows = passages._batch({"key": np.repeat([5, 6], [count, 1]), "doc_id": np.arange(count + 1), "place": np.arange(count + 1),
+                            "last": np.arange(count + 1)})
+    assert [r for b in passages._shared(iter([rows])) for r in b.to_pylist()] == [{"key": 5, "kept_in": 0, "origin": 0}]
+
+
 def test_benchmark_hits_equal_brute_force(spark, documents, texts, nothing):
     items = {1: " ".join(texts[3].split()[40:65]), 2: texts[43], 3: None, 4: "", 5: " ".join(texts[5].split()[:6]),
              6: " ".join(texts[60].split()[-12:]).upper(), 7: _prose(1000, 30)}
