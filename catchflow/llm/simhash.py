@@ -57,14 +57,16 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def with_fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, print): the fingerprint of every document as a signed 64-bit integer."""
+    """(doc_id, version, print): a hash of every document's text and its fingerprint, as signed 64-bit integers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), pa.array(prints.view(np.int64))], ["doc_id", "version", "print"])
 
-    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, "doc_id long, print long")
+    text = F.col("text").cast("string")
+    rows = documents.select(F.col("doc_id").cast("long"), text, F.xxhash64(text).alias("version"))
+    return rows.mapInArrow(run, "doc_id long, version long, print long")
 
 
 def _variants(prints: np.ndarray, radius: int) -> Iterator[np.ndarray]:
@@ -147,6 +149,20 @@ def close_prints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return keys.repartition("key").sortWithinPartitions("key").mapInArrow(_link(max_bits), "a long, b long").distinct()
 
 
+def _grouped(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """(doc_id, version, print, component_id) of every row with an id."""
+    shared_folder(documents.sparkSession)
+    prints = with_fingerprints(documents.where(F.col("doc_id").isNotNull()), shingle_words).checkpoint()
+    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("least_id"))
+    groups = connected_components(close_prints(distinct, max_bits))
+    least = (distinct.join(groups.withColumnRenamed("node", "print"), "print", "left")
+             .withColumn("component", F.coalesce("component", "print")).checkpoint())
+    # Stored, so that the join can split a group that holds much of the fingerprints.
+    ids = least.groupBy("component").agg(F.min("least_id").alias("component_id")).checkpoint()
+    named = least.join(ids, "component").select("print", "component", "component_id")
+    return prints.join(named, "print")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Fingerprint and group of every document.
 
@@ -156,21 +172,29 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     any other; repeated ids keep a row each; documents with a null id are left
     out.  Other columns are ignored.
     """
-    shared_folder(documents.sparkSession)
-    prints = with_fingerprints(documents.where(F.col("doc_id").isNotNull()), shingle_words).checkpoint()
-    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("least_id"))
-    groups = connected_components(close_prints(distinct, max_bits))
-    least = (distinct.join(groups.withColumnRenamed("node", "print"), "print", "left")
-             .withColumn("component", F.coalesce("component", "print")).checkpoint())
-    # Stored, so that the join can split a group that holds much of the fingerprints.
-    ids = least.groupBy("component").agg(F.min("least_id").alias("component_id")).checkpoint()
-    named = least.join(ids, "component").select("print", "component_id")
-    return prints.join(named, "print").select(
+    return _grouped(documents, shingle_words, max_bits).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def without_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One document of each group, that with the smallest id; columns stay, and so do rows with a null id."""
-    groups = near_duplicates(documents, shingle_words, max_bits)
-    others = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_other")).distinct()
-    return documents.join(others, documents["doc_id"] == others["_other"], "left_anti")
+    """One row of each group, that with the smallest id; columns stay, and so do rows with a null id.
+
+    Rows are judged by their own text, also where an id occurs more than once.
+    Of several texts with the smallest id that with the least hash stays, and
+    of rows equal in id and text any one.
+    """
+    rows = _grouped(documents, shingle_words, max_bits).groupBy("component", "component_id", "doc_id", "version").agg(
+        F.count("*").alias("copies")).checkpoint()
+    first = rows.where("doc_id = component_id").groupBy("component").agg(F.min("version").alias("first")).checkpoint()
+    kept = (F.col("doc_id") == F.col("component_id")) & (F.col("version") == F.col("first"))
+    judged = rows.join(first, "component").where(~kept | (F.col("copies") > 1)).select(
+        F.col("doc_id").alias("_id"), F.col("version").alias("_version"), kept.alias("_kept")).checkpoint()
+    doc_id, version = documents["doc_id"].cast("long"), F.xxhash64(documents["text"].cast("string"))
+    single = documents.join(judged, (doc_id == judged["_id"]) & (version == judged["_version"]), "left_anti")
+    repeated = judged.where("_kept")
+    if repeated.isEmpty():
+        return single
+    again = documents.join(repeated, (doc_id == repeated["_id"]) & (version == repeated["_version"])).select(
+        repeated["_id"], repeated["_version"], F.struct(*[documents[c] for c in documents.columns]).alias("row"))
+    again = again.dropDuplicates(["_id", "_version"])
+    return single.union(again.select(*[F.col("row")[c].alias(c) for c in documents.columns]))

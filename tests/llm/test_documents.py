@@ -56,6 +56,14 @@ def test_near_duplicates_equal_all_pairs(documents, texts, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_are_removed_by_row_where_ids_repeat(spark):
+    copy, other, last = _prose(300, 200), _prose(301, 200), _prose(302, 200)
+    rows = [(1, copy), (1, copy), (2, copy), (2, other), (3, last), (3, last), (None, copy), (None, copy)]
+    left = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left), key=str) == sorted(
+        [(1, copy), (2, other), (3, last), (None, copy), (None, copy)], key=str)
+
+
 def test_balls_meet_for_every_pair_within_four_bits(spark):
     draw = random.Random(5)
     pairs = []
