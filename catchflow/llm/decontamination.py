@@ -60,15 +60,25 @@ def _winnowed(runs: Column) -> Column:
     return F.when(F.size(runs) >= SPREAD, changes).otherwise(F.array().cast("array<bigint>"))
 
 
-def _windows_met(words: Column, item: Column) -> Column:
-    """Where in ``words`` windows of an aligned item begin, with their length."""
-    size = F.least(F.size(item["words"]), F.lit(WINDOW_WORDS))
-    first = F.greatest(F.lit(0), -item["shift"])
-    last = F.least(F.size(item["words"]), F.size(words) - item["shift"]) - size
+def _prints(text: Column, short: list[int], item: bool = False) -> Column:
+    """Winnowed runs of a text and all its runs of the ``short`` lengths; an ``item`` has these only as a whole."""
+    def of(words: Column) -> Column:
+        runs = [_runs(words, size) for size in short]
+        if item:
+            runs = [F.when(F.size(words) == n, r).otherwise(F.array().cast("array<bigint>")) for n, r in zip(short, runs)]
+        return F.concat(bound(_runs(words, GRAM), _winnowed), *runs)
+    return F.explode(bound(words_of(text), of)).alias("print")
+
+
+def _windows_met(words: Column, item: Column, shift: Column) -> Column:
+    """Where in ``words`` windows of an aligned item's words begin, with their length."""
+    size = F.least(F.size(item), F.lit(WINDOW_WORDS))
+    first = F.greatest(F.lit(0), -shift)
+    last = F.least(F.size(item), F.size(words) - shift) - size
     starts = F.when(last >= first, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
     met = F.filter(starts, lambda j: reduce(and_, [
-        (size <= k) | (F.get(words, j + item["shift"] + k) == F.get(item["words"], j + k)) for k in range(WINDOW_WORDS)]))
-    return F.transform(met, lambda j: F.struct((j + item["shift"]).alias("start"), size.alias("size")))
+        (size <= k) | (F.get(words, j + shift + k) == F.get(item, j + k)) for k in range(WINDOW_WORDS)]))
+    return F.transform(met, lambda j: F.struct((j + shift).alias("start"), size.alias("size")))
 
 
 def _covered(windows: Column) -> Column:
@@ -90,25 +100,27 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     and give a row each; items that share an id count as one item.
     """
     documents = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    items = benchmark.select("item_id", words_of(benchmark["text"]).alias("words")).where("size(words) > 0")
+    # Items may share an id, so a hash of id and text names each.
+    benchmark = benchmark.select(F.xxhash64("item_id", "text").alias("item"), "item_id", "text").dropDuplicates(["item"])
+    items = benchmark.select("item", "item_id", words_of(F.col("text")).alias("words")).where("size(words) > 0")
     short = sorted(r[0] for r in items.where(F.size("words") < WINDOW_WORDS).select(F.size("words")).distinct().collect())
 
-    def prints(text: Column) -> Column:
-        return F.explode(bound(words_of(text), lambda words: F.concat(
-            bound(_runs(words, GRAM), _winnowed), *[_runs(words, size) for size in short]))).alias("print")
-
     hashed = F.shiftright("print", PLACE_BITS).alias("hash")
     place = F.col("print").bitwiseAND((1 << PLACE_BITS) - 1).cast("int")
-    item_prints = benchmark.select("item_id", "text", prints(F.col("text"))).select(
-        hashed, place.alias("item_place"), "item_id", words_of(F.col("text")).alias("item_words")).distinct()
-    found = documents.select("doc_id", prints(F.col("text"))).select("doc_id", hashed, place.alias("place"))
+    item_prints = benchmark.select("item", _prints(F.col("text"), short, item=True)).select(
+        hashed, place.alias("item_place"), "item")
+    found = documents.select("doc_id", _prints(F.col("text"), short)).select("doc_id", hashed, place.alias("place"))
     aligned = found.join(checked_broadcast(item_prints), "hash").select(
-        F.col("doc_id").alias("hit_id"), "item_id", (F.col("place") - F.col("item_place")).alias("shift"), "item_words")
-    aligned = aligned.distinct().groupBy("hit_id").agg(F.collect_list(
-        F.struct("item_id", "shift", F.col("item_words").alias("words"))).alias("aligned"))
+        F.col("doc_id").alias("hit_id"), "item", (F.col("place") - F.col("item_place")).alias("shift"))
+    aligned = aligned.groupBy("hit_id", "item").agg(F.collect_set("shift").alias("shifts"))
+    # An item's words join once for each document, however often it aligns.
+    aligned = aligned.join(checked_broadcast(items), "item").groupBy("hit_id").agg(
+        F.collect_list(F.struct("item_id", "shifts", "words")).alias("aligned"))
+
     def summary(words: Column) -> Column:
         met = F.transform("aligned", lambda a: F.struct(
-            a["item_id"].cast("string").alias("item_id"), _windows_met(words, a).alias("windows")))
+            a["item_id"].cast("string").alias("item_id"),
+            F.flatten(F.transform(a["shifts"], lambda shift: _windows_met(words, a["words"], shift))).alias("windows")))
         return F.struct(F.size(words).cast("long").alias("n_words"),
                         F.filter(met, lambda m: F.size(m["windows"]) > 0).alias("met"))
 

@@ -135,6 +135,13 @@ def test_benchmark_hits_equal_brute_force(spark, documents, texts, nothing):
     assert decontamination.benchmark_hits(nothing, benchmark).count() == 0
 
 
+def test_short_items_add_no_runs_to_long_ones(spark):
+    items = spark.createDataFrame([("word",), (_prose(7, 40),)], "text string")
+    alone, beside = (items.select("text", decontamination._prints(F.col("text"), short, item=True)).groupBy("text").count()
+                     for short in ([], [1]))
+    assert {r["text"]: r["count"] for r in beside.collect()} == {r["text"]: r["count"] for r in alone.collect()} | {"word": 1}
+
+
 def test_shards_move_only_to_the_new_one(documents, texts):
     rows = sharding.assign_shards(documents, 5).collect()
     assert len(rows) == len(texts)
