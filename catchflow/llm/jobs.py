@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchflow.llm import bpe, decontamination, language, nearest, passages, quality, sharding, simhash, urls
+from catchflow.llm import (bpe, decontamination, infilling, language, language_model, nearest, passages, quality, sharding, simhash,
+                           urls, vector_codes)
 
 SHARDS = 40
 
@@ -62,3 +63,27 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether to keep each page by its URL: path and domain rules, then the list of unwanted hosts."""
     pages = _table(spark, source_dir, "pages")
     return urls.judge_urls(pages, urls.unwanted_hosts(pages))
+
+
+def vector_code_errors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Short code of every vector, its error and that of all vectors with its label."""
+    codes, books = vector_codes.compress(_table(spark, source_dir, "embeddings"))
+    return vector_codes.with_label_errors(codes).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(vector_codes.books_digest(books)).alias("codebooks_sha256"))
+
+
+def infilling_examples(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Form, cuts and digest of every document's fill-in-the-middle example, and of the text restored from it."""
+    examples = infilling.fill_in_middle(_table(spark, source_dir, "documents"))
+    text = infilling.restored(F.col("output"), F.col("form"))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2(text, 256).alias("restored_sha256"))
+
+
+def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log10 probability of every document under a language model learned from six of seven folds."""
+    documents = _table(spark, source_dir, "documents")
+    held_out = language_model.in_fold(F.col("doc_id"), 2, 7)
+    scores = language_model.score_texts(documents, language_model.learn(documents.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
