@@ -13,9 +13,10 @@ worker's memory; the number of passes is its size divided by ``SLICE_BYTES``.
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,22 +26,28 @@ from pyspark.sql import functions as F
 from catchflow.llm.words import MIX, mixed, split_words, word_hashes
 from catchflow.session import shared_folder
 
+# A hash belongs to the block that its first 16 bits name.
 BLOCKS = 1 << 16
+BLOCK_SHIFT = np.uint64(48)
 SLICE_BYTES = 128 << 20
 PROBES = 5
 BITS_PER_EVENT = 7.2
 # Counts from BASE ** (q - 1) to below BASE ** q have level q.
 BASE = 1.5
 LEVELS = 110
-# A word with more than this part of all tokens is frequent, so there are fewer than this many of them.
-FREQUENT = 1 << 17
+# Counts of at most this many words, the most frequent ones, are broadcast.
+FREQUENT = 1 << 18
 # Tokens worked on at a time, but for longer texts.
 PIECE = 1 << 19
+# Different n-grams or words that a task holds before it hands them on.
+HELD = 1 << 22
+# N-grams are counted in 4,096 groups, by the first bits of their hash.
+GROUP_SHIFT = np.uint64(52)
 EDGE = b""
 
-_low, _high = (np.ceil(BASE ** np.arange(x, LEVELS + x, dtype=float)) for x in (-1, 0))
-# The middle of the counts of each level.
-COUNT_OF_LEVEL = np.where(np.arange(LEVELS) > 0, (_low + _high - 1) / 2, 0)
+# The least count of each level from 1, and the middle of the counts of each level from 0.
+LEAST_COUNT = np.ceil(BASE ** np.arange(LEVELS, dtype=float))
+COUNT_OF_LEVEL = np.concatenate([[0], (LEAST_COUNT[:-1] + LEAST_COUNT[1:] - 1) / 2])
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -72,37 +79,93 @@ def ngram_keys(texts: list[list[bytes]], order: int) -> tuple[np.ndarray, np.nda
     return np.stack(keys), place >= np.arange(order)[:, None]
 
 
-def _counted(order: int):
-    """Reads texts; gives (word, length, key, count) for each n-gram of a piece, with ``word`` for single words only."""
+def packed(keys: np.ndarray) -> bytes:
+    """Sorted whole numbers as their differences, equal bytes together, so that compression finds the empty ones."""
+    return np.diff(keys, prepend=keys.dtype.type(0)).view(np.uint8).reshape(len(keys), -1).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys of several lists in order, and the sum of each one's counts."""
+    keys, counts = (np.concatenate(x) for x in zip(*parts))
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
+    return keys[starts], np.add.reduceat(counts, starts) if len(keys) else counts
+
+
+def _ngrams(order: int):
+    """Reads texts; gives the n-grams of many of them at a time, as (length, group, keys, counts)."""
+    def rows(length: int, parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, counts = added(parts)
+        ends = np.flatnonzero(np.diff(keys >> GROUP_SHIFT)) + 1
+        own = [x for x in zip(np.split(keys, ends), np.split(counts, ends)) if len(x[0])]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([length] * len(own), pa.int32()), pa.array([int(k[0] >> GROUP_SHIFT) for k, _ in own], pa.int32()),
+             pa.array([packed(k) for k, _ in own], pa.binary()), pa.array([c.tobytes() for _, c in own], pa.binary())],
+            ["length", "group", "keys", "counts"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in pieces(batch.column(0)):
-                keys, real = ngram_keys(texts, order)
-                words = np.array(list(chain.from_iterable(texts)), object)
-                starts = np.cumsum([0, *map(len, texts[:-1])])
-                real[0, starts] = False
-                for length, (own, use) in enumerate(zip(keys, real), 1):
-                    found, first, count = np.unique(own[use], return_index=True, return_counts=True)
-                    names = words[use][first].tolist() if length == 1 else [None] * len(found)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(names, pa.binary()), pa.array(np.full(len(found), length, np.int32)),
-                         pa.array((found >> np.uint64(48)).astype(np.int32)), pa.array(found.view(np.int64)), pa.array(count)],
-                        ["word", "length", "block", "key", "count"])
+        held: list[list] = [[] for _ in range(order)]
+        for texts in chain.from_iterable(pieces(batch.column(0)) for batch in batches):
+            keys, real = ngram_keys(texts, order)
+            # The first edge only opens a text.
+            real[0, np.cumsum([0, *map(len, texts[:-1])])] = False
+            for length, own in enumerate(held, 1):
+                own.append(np.unique(keys[length - 1][real[length - 1]], return_counts=True))
+                if sum(len(k) for k, _ in own) > HELD:
+                    yield rows(length, own)
+                    own.clear()
+        for length, own in enumerate(held, 1):
+            if own:
+                yield rows(length, own)
     return run
 
 
+def _levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reads n-grams in order of length and group; gives each group's different n-grams with their levels."""
+    rows = chain.from_iterable(zip(*(batch.column(name).to_pylist() for name in ("length", "group", "keys", "counts"))) for batch in batches)
+    for (length, group), own in groupby(rows, lambda row: row[:2]):
+        keys, counts = added([(unpacked(k), np.frombuffer(c, np.int64)) for *_, k, c in own])
+        levels = np.searchsorted(LEAST_COUNT, counts, "right").astype(np.uint8)
+        yield pa.RecordBatch.from_pydict(
+            {"length": pa.array([length], pa.int32()), "group": pa.array([group], pa.int32()), "keys": [packed(keys)],
+             "levels": [levels.tobytes()], "kinds": [np.bincount(levels, minlength=LEVELS)]})
+
+
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reads texts; gives (word, count) for many of them at a time."""
+    def rows() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(held), pa.binary()), pa.array(list(held.values()), pa.int64())], ["word", "count"])
+
+    held: Counter[bytes] = Counter()
+    for text in chain.from_iterable(batch.column(0) for batch in batches):
+        held.update(tokens(text.as_py())[1:])
+        if len(held) > HELD // 8:
+            yield rows()
+            held.clear()
+    yield rows()
+
+
 @dataclass
 class LanguageModel:
-    """Stored n-gram counts (word, length, block, key, count, level) and what follows from all of them.
+    """Stored counts and what follows from all of them.
 
-    ``spread`` holds for each length from 2 the power of a history's count
-    that estimates how many different words follow it.
+    ``words`` has every word with its exact count, ``ngrams`` the hashes and
+    levels of all n-grams in packed groups.  ``tokens`` and ``kinds`` are the
+    number of all and of different words, ``events`` the sum of all levels.
+    ``spread`` holds for each length from 2 the power of a history's count that
+    estimates how many different words follow it.
     """
 
-    counts: DataFrame
+    words: DataFrame
+    ngrams: DataFrame
     order: int
     tokens: int
-    words: int
+    kinds: int
     events: int
     spread: list[float]
 
@@ -118,20 +181,22 @@ def _power(counts: np.ndarray, times: np.ndarray, total: float) -> float:
 
 def learn(texts: DataFrame, order: int = 2) -> LanguageModel:
     """Count all n-grams of up to ``order`` tokens in column ``text``; a null text counts as empty."""
-    rows = texts.select(F.col("text").cast("string")).mapInArrow(
-        _counted(order), "word binary, length int, block int, key long, count long")
-    # All n-grams of a block meet in one place, which the aggregation and the filter both use.
-    folder = f"{shared_folder(texts.sparkSession)}/ngrams-{uuid.uuid4().hex}"
-    counts = rows.repartition("block").groupBy("block", "length", "key", "word").agg(F.sum("count").alias("count"))
-    counts.withColumn("level", (1 + F.floor(F.log(BASE, "count"))).cast("int")).write.parquet(folder)
-    counts = texts.sparkSession.read.parquet(folder)
+    spark = texts.sparkSession
+    folder = f"{shared_folder(spark)}/language-model-{uuid.uuid4().hex}"
+    texts = texts.select(F.col("text").cast("string"))
+    texts.mapInArrow(_words, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count")).write.parquet(f"{folder}/words")
+    ngrams = texts.mapInArrow(_ngrams(order), "length int, group int, keys binary, counts binary")
+    ngrams.repartition("group").sortWithinPartitions("length", "group").mapInArrow(
+        _levels, "length int, group int, keys binary, levels binary, kinds array<long>").write.parquet(f"{folder}/ngrams")
+    words, ngrams = spark.read.parquet(f"{folder}/words"), spark.read.parquet(f"{folder}/ngrams")
+    total = words.agg(F.sum("count"), F.count("*")).first()
+    kinds = np.zeros((order, LEVELS))
     # One row for each length and level.
-    levels = counts.groupBy("length", "level").agg(F.count("*").alias("kinds"), F.sum("count").alias("total")).toPandas()
-    by_length = [levels[levels["length"] == n] for n in range(1, order + 1)]
-    spread = [_power(COUNT_OF_LEVEL[own["level"]], own["kinds"].to_numpy(), following["kinds"].sum())
-              for own, following in zip(by_length, by_length[1:])]
-    return LanguageModel(counts, order, int(by_length[0]["total"].sum()), int(by_length[0]["kinds"].sum()),
-                         int((levels["level"] * levels["kinds"]).sum()), spread)
+    for length, level, number in ngrams.select("length", F.posexplode("kinds").alias("level", "number")).groupBy(
+            "length", "level").agg(F.sum("number")).collect():
+        kinds[length - 1, level] = number
+    spread = [_power(COUNT_OF_LEVEL, own, following.sum()) for own, following in zip(kinds, kinds[1:])]
+    return LanguageModel(words, ngrams, order, total[0] or 0, total[1], int((kinds @ np.arange(LEVELS)).sum()), spread)
 
 
 def _bits(keys: np.ndarray, level: np.ndarray, probe: int, size: int) -> np.ndarray:
@@ -141,15 +206,17 @@ def _bits(keys: np.ndarray, level: np.ndarray, probe: int, size: int) -> np.ndar
     return ((event * np.uint64(2 * probe + 0xBF58476D1CE4E5B9)) >> np.uint64(32)) % np.uint64(size)
 
 
-def _filter_slice(counts: DataFrame, low: int, high: int, size: int) -> np.ndarray:
+def _filter_slice(ngrams: DataFrame, low: int, high: int, size: int) -> np.ndarray:
     """Blocks ``low`` to ``high`` of the filter, each with ``size`` bits, packed in bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.zeros((high - low) * size // 8, np.uint8)
-        for batch in batches:
-            level = batch.column("level").to_numpy()
-            keys = np.repeat(batch.column("key").to_numpy().view(np.uint64), level)
+        for own, levels in chain.from_iterable(zip(*(c.to_pylist() for c in batch.columns)) for batch in batches):
+            keys, level = unpacked(own), np.frombuffer(levels, np.uint8)
+            inside = (keys >> BLOCK_SHIFT >= low) & (keys >> BLOCK_SHIFT < high)
+            level = level[inside].astype(np.int64)
+            keys = np.repeat(keys[inside], level)
             level = np.arange(1, len(keys) + 1) - np.repeat(np.cumsum(level) - level, level)
-            start = ((keys >> np.uint64(48)) - np.uint64(low)) * np.uint64(size)
+            start = ((keys >> BLOCK_SHIFT) - np.uint64(low)) * np.uint64(size)
             for probe in range(PROBES):
                 at = start + _bits(keys, level, probe, size)
                 np.bitwise_or.at(bits, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
@@ -159,7 +226,7 @@ def _filter_slice(counts: DataFrame, low: int, high: int, size: int) -> np.ndarr
             yield pa.RecordBatch.from_arrays([pa.array(some), pa.array([bits[i].tobytes() for i in some], pa.binary())], ["block", "bits"])
 
     whole = np.zeros((high - low, size // 8), np.uint8)
-    rows = counts.where(F.col("block").between(low, high - 1)).select("key", "level")
+    rows = ngrams.select("keys", "levels")
     for block, bits in rows.mapInArrow(run, "block long, bits binary").collect():
         whole[block] |= np.frombuffer(bits, np.uint8)
     return whole.ravel()
@@ -167,7 +234,7 @@ def _filter_slice(counts: DataFrame, low: int, high: int, size: int) -> np.ndarr
 
 def levels_of(keys: np.ndarray, bits: np.ndarray, low: int, size: int) -> np.ndarray:
     """Level of each key of a slice: how many levels in a row have all their bits set."""
-    start = ((keys >> np.uint64(48)) - np.uint64(low)) * np.uint64(size)
+    start = ((keys >> BLOCK_SHIFT) - np.uint64(low)) * np.uint64(size)
     level, left = np.zeros(len(keys), np.uint8), np.arange(len(keys))
     while len(left):
         for probe in range(PROBES):
@@ -185,14 +252,14 @@ def with_levels(texts: DataFrame, model: LanguageModel) -> DataFrame:
     texts = texts.withColumn("levels", F.lit(None).cast("binary"))
     for low in range(0, BLOCKS, step):
         high = min(BLOCKS, low + step)
-        shared = texts.sparkSession.sparkContext.broadcast(_filter_slice(model.counts, low, high, size))
+        shared = texts.sparkSession.sparkContext.broadcast(_filter_slice(model.ngrams, low, high, size))
 
         def run(batches: Iterator[pa.RecordBatch], low=low, high=high, shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 found = []
                 for own in pieces(batch.column("text")):
                     keys, real = ngram_keys(own, order)
-                    real &= (keys >> np.uint64(48) >= low) & (keys >> np.uint64(48) < high)
+                    real &= (keys >> BLOCK_SHIFT >= low) & (keys >> BLOCK_SHIFT < high)
                     different, which = np.unique(keys[real], return_inverse=True)
                     levels = np.zeros(keys.shape, np.uint8)
                     levels[real] = levels_of(different, shared.value, low, size)[which]
@@ -225,6 +292,14 @@ def log_probability(levels: np.ndarray, total: int, spread: list[float]) -> floa
     return float(np.log10(np.minimum(chance, 1)).sum())
 
 
+def _least_frequent(words: DataFrame) -> int:
+    """The least power of ``BASE`` that at most ``FREQUENT`` words reach with their counts."""
+    found = words.groupBy(F.floor(F.log(BASE, "count")).alias("power")).count().orderBy(F.desc("power")).collect()
+    reached = np.cumsum([count for _, count in found])
+    fitting = int(np.searchsorted(reached, FREQUENT, "right"))
+    return int(np.ceil(BASE ** found[fitting - 1][0])) if fitting else np.iinfo(np.int64).max
+
+
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Log10 probability of every text under the model, and under exact counts of single words.
 
@@ -238,10 +313,9 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     others are joined.
     """
     spark = documents.sparkSession
-    total, order, spread = model.tokens + model.words + 1, model.order, model.spread
-    words = model.counts.where("length = 1").select("word", "count")
-    is_frequent = F.col("count") * FREQUENT > model.tokens
-    frequent = spark.sparkContext.broadcast({bytes(w): c for w, c in words.where(is_frequent).collect()})
+    total, order, spread = model.tokens + model.kinds + 1, model.order, model.spread
+    least = _least_frequent(model.words)
+    frequent = spark.sparkContext.broadcast({bytes(w): c for w, c in model.words.where(F.col("count") >= least).collect()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = frequent.value
@@ -267,7 +341,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
         run, "row long, doc_id long, n_tokens long, known long, logs double, score double, others array<binary>").write.parquet(folder)
     scored = spark.read.parquet(folder)
     # A word that the training texts lack adds log10(0 + 1) = 0, so it may drop out of the join.
-    rare = scored.select("row", F.explode("others").alias("word")).join(words.where(~is_frequent), "word").groupBy("row").agg(
+    rare = scored.select("row", F.explode("others").alias("word")).join(model.words.where(F.col("count") < least), "word").groupBy("row").agg(
         F.count("*").alias("more"), F.sum(F.log10(F.col("count") + 1)).alias("more_logs"))
     none = F.lit(0)
     return scored.drop("others").join(rare, "row", "left").select(

@@ -41,9 +41,10 @@ def frame(spark, texts):
 def test_single_word_scores_are_exact(frame, texts, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT", 100)
     monkeypatch.setattr(language_model, "SLICE_BYTES", 150_000)
+    monkeypatch.setattr(language_model, "HELD", 400)
     model = language_model.learn(frame.where("doc_id % 3 > 0"))
     counts = Counter(w for r in frame.where("doc_id % 3 > 0").collect() for w in _tokens(r.text))
-    assert 0 < sum(100 * c > counts.total() for c in counts.values()) < len(counts)
+    assert len(counts) > 200
     got = language_model.score_texts(frame, model).collect()
     assert len(got) == frame.count()
     by_id = {r.doc_id: r for r in got}
