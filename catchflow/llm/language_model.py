@@ -40,7 +40,7 @@ FREQUENT = 1 << 18
 # Tokens worked on at a time, but for longer texts.
 PIECE = 1 << 19
 # Different n-grams or words that a task holds before it hands them on.
-HELD = 1 << 22
+HELD = 1 << 20
 # N-grams are counted in 4,096 groups, by the first bits of their hash.
 GROUP_SHIFT = np.uint64(52)
 EDGE = b""
@@ -144,7 +144,7 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: Counter[bytes] = Counter()
     for text in chain.from_iterable(batch.column(0) for batch in batches):
         held.update(tokens(text.as_py())[1:])
-        if len(held) > HELD // 8:
+        if len(held) > HELD // 4:
             yield rows()
             held.clear()
     yield rows()
