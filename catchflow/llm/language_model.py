@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain, groupby
 
@@ -126,7 +126,7 @@ def _ngrams(order: int):
 
 
 def _levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reads n-grams in order of length and group; gives each group's different n-grams with their levels."""
+    """Reads n-grams in order of group and length; gives each group's different n-grams with their levels."""
     rows = chain.from_iterable(zip(*(batch.column(name).to_pylist() for name in ("length", "group", "keys", "counts"))) for batch in batches)
     for (length, group), own in groupby(rows, lambda row: row[:2]):
         keys, counts = added([(unpacked(k), np.frombuffer(c, np.int64)) for *_, k, c in own])
@@ -186,7 +186,7 @@ def learn(texts: DataFrame, order: int = 2) -> LanguageModel:
     texts = texts.select(F.col("text").cast("string"))
     texts.mapInArrow(_words, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count")).write.parquet(f"{folder}/words")
     ngrams = texts.mapInArrow(_ngrams(order), "length int, group int, keys binary, counts binary")
-    ngrams.repartition("group").sortWithinPartitions("length", "group").mapInArrow(
+    ngrams.repartition("group").sortWithinPartitions("group", "length").mapInArrow(
         _levels, "length int, group int, keys binary, levels binary, kinds array<long>").write.parquet(f"{folder}/ngrams")
     words, ngrams = spark.read.parquet(f"{folder}/words"), spark.read.parquet(f"{folder}/ngrams")
     total = words.agg(F.sum("count"), F.count("*")).first()
@@ -206,7 +206,7 @@ def _bits(keys: np.ndarray, level: np.ndarray, probe: int, size: int) -> np.ndar
     return ((event * np.uint64(2 * probe + 0xBF58476D1CE4E5B9)) >> np.uint64(32)) % np.uint64(size)
 
 
-def _filter_slice(ngrams: DataFrame, low: int, high: int, size: int) -> np.ndarray:
+def _filter_slice(ngrams: DataFrame, low: int, high: int, size: int) -> bytes:
     """Blocks ``low`` to ``high`` of the filter, each with ``size`` bits, packed in bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.zeros((high - low) * size // 8, np.uint8)
@@ -229,7 +229,7 @@ def _filter_slice(ngrams: DataFrame, low: int, high: int, size: int) -> np.ndarr
     rows = ngrams.select("keys", "levels")
     for block, bits in rows.mapInArrow(run, "block long, bits binary").collect():
         whole[block] |= np.frombuffer(bits, np.uint8)
-    return whole.ravel()
+    return whole.tobytes()
 
 
 def levels_of(keys: np.ndarray, bits: np.ndarray, low: int, size: int) -> np.ndarray:
@@ -245,16 +245,21 @@ def levels_of(keys: np.ndarray, bits: np.ndarray, low: int, size: int) -> np.nda
     return level
 
 
-def with_levels(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """``texts`` with ``levels``: for each length, a byte for every token with the level of the n-gram that ends there."""
+def with_levels(texts: DataFrame, model: LanguageModel, then: Callable | None = None, schema: str | None = None) -> DataFrame:
+    """``texts`` with ``levels``: for each length, a byte for every token with the level of the n-gram that ends there.
+
+    ``then`` may turn each batch of the last pass into one with another ``schema``.
+    """
     size = 64 * (1 + int(model.events * BITS_PER_EVENT / BLOCKS / 64))
     step, order = max(1, SLICE_BYTES * 8 // size), model.order
     texts = texts.withColumn("levels", F.lit(None).cast("binary"))
     for low in range(0, BLOCKS, step):
         high = min(BLOCKS, low + step)
+        final = then if high == BLOCKS else None
         shared = texts.sparkSession.sparkContext.broadcast(_filter_slice(model.ngrams, low, high, size))
 
-        def run(batches: Iterator[pa.RecordBatch], low=low, high=high, shared=shared) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], low=low, high=high, shared=shared, final=final) -> Iterator[pa.RecordBatch]:
+            bits = np.frombuffer(shared.value, np.uint8)
             for batch in batches:
                 found = []
                 for own in pieces(batch.column("text")):
@@ -262,14 +267,15 @@ def with_levels(texts: DataFrame, model: LanguageModel) -> DataFrame:
                     real &= (keys >> BLOCK_SHIFT >= low) & (keys >> BLOCK_SHIFT < high)
                     different, which = np.unique(keys[real], return_inverse=True)
                     levels = np.zeros(keys.shape, np.uint8)
-                    levels[real] = levels_of(different, shared.value, low, size)[which]
+                    levels[real] = levels_of(different, bits, low, size)[which]
                     found += [x.tobytes() for x in np.split(levels, np.cumsum([len(t) for t in own])[:-1], axis=1)]
                 if low:
                     before = batch.column("levels").to_pylist()
                     found = [np.bitwise_or(*(np.frombuffer(x, np.uint8) for x in pair)).tobytes() for pair in zip(before, found)]
-                yield batch.set_column(batch.schema.get_field_index("levels"), "levels", pa.array(found, pa.binary()))
+                batch = batch.set_column(batch.schema.get_field_index("levels"), "levels", pa.array(found, pa.binary()))
+                yield final(batch) if final else batch
 
-        texts = texts.mapInArrow(run, texts.schema)
+        texts = texts.mapInArrow(run, schema if final else texts.schema)
         if high < BLOCKS:
             texts = texts.checkpoint()
     return texts
@@ -317,34 +323,32 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     least = _least_frequent(model.words)
     frequent = spark.sparkContext.broadcast({bytes(w): c for w, c in model.words.where(F.col("count") >= least).collect()})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scored(batch: pa.RecordBatch) -> pa.RecordBatch:
         known = frequent.value
-        for batch in batches:
-            sizes, found, sums, others, scores = [], [], [], [], []
-            for text, levels in zip(batch.column("text"), batch.column("levels")):
-                own = tokens(text.as_py())[1:]
-                counts = np.array([known.get(w, 0) for w in own])
-                sizes.append(len(own))
-                found.append(np.count_nonzero(counts))
-                sums.append(np.log10(counts + 1).sum())
-                others.append([w for w, c in zip(own, counts.tolist()) if not c])
-                levels = np.frombuffer(levels.as_py(), np.uint8).reshape(order, -1)
-                scores.append(log_probability(levels, total, spread))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("doc_id"), pa.array(sizes), pa.array(found, pa.int64()), pa.array(sums, pa.float64()),
-                 pa.array(scores, pa.float64()), pa.array(others, pa.list_(pa.binary()))],
-                ["row", "doc_id", "n_tokens", "known", "logs", "score", "others"])
+        sizes, found, sums, others, scores = [], [], [], [], []
+        for text, levels in zip(batch.column("text"), batch.column("levels")):
+            own = tokens(text.as_py())[1:]
+            counts = np.array([known.get(w, 0) for w in own])
+            sizes.append(len(own))
+            found.append(np.count_nonzero(counts))
+            sums.append(np.log10(counts + 1).sum())
+            others.append([own[i] for i in np.flatnonzero(counts == 0)])
+            scores.append(log_probability(np.frombuffer(levels.as_py(), np.uint8).reshape(order, -1), total, spread))
+        return pa.RecordBatch.from_arrays(
+            [batch.column("row"), batch.column("doc_id"), pa.array(sizes), pa.array(found, pa.int64()), pa.array(sums, pa.float64()),
+             pa.array(scores, pa.float64()), pa.array(others, pa.list_(pa.binary()))],
+            ["row", "doc_id", "n_tokens", "known", "logs", "score", "others"])
 
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
     folder = f"{shared_folder(spark)}/scores-{uuid.uuid4().hex}"
-    with_levels(rows, model).mapInArrow(
-        run, "row long, doc_id long, n_tokens long, known long, logs double, score double, others array<binary>").write.parquet(folder)
-    scored = spark.read.parquet(folder)
+    columns = "row long, doc_id long, n_tokens long, known long, logs double, score double, others array<binary>"
+    with_levels(rows, model, scored, columns).write.parquet(folder)
+    stored = spark.read.parquet(folder)
     # A word that the training texts lack adds log10(0 + 1) = 0, so it may drop out of the join.
-    rare = scored.select("row", F.explode("others").alias("word")).join(model.words.where(F.col("count") < least), "word").groupBy("row").agg(
+    rare = stored.select("row", F.explode("others").alias("word")).join(model.words.where(F.col("count") < least), "word").groupBy("row").agg(
         F.count("*").alias("more"), F.sum(F.log10(F.col("count") + 1)).alias("more_logs"))
     none = F.lit(0)
-    return scored.drop("others").join(rare, "row", "left").select(
+    return stored.drop("others").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("more", none)).alias("n_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("more_logs", none) - F.col("n_tokens") * F.log10(F.lit(float(total)))).alias("base_score"), "score")
 
