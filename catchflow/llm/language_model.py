@@ -16,7 +16,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain, groupby
+from itertools import chain, groupby, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +36,11 @@ BITS_PER_EVENT = 7.2
 BASE = 1.5
 LEVELS = 110
 # Counts of at most this many words, the most frequent ones, are broadcast.
-FREQUENT = 1 << 18
+FREQUENT = 1 << 17
 # Tokens worked on at a time, but for longer texts.
-PIECE = 1 << 19
+PIECE = 1 << 17
 # Different n-grams or words that a task holds before it hands them on.
-HELD = 1 << 20
+HELD = 1 << 19
 # N-grams are counted in 4,096 groups, by the first bits of their hash.
 GROUP_SHIFT = np.uint64(52)
 EDGE = b""
@@ -144,7 +144,7 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: Counter[bytes] = Counter()
     for text in chain.from_iterable(batch.column(0) for batch in batches):
         held.update(tokens(text.as_py())[1:])
-        if len(held) > HELD // 4:
+        if len(held) > HELD // 2:
             yield rows()
             held.clear()
     yield rows()
@@ -328,7 +328,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
         sizes, found, sums, others, scores = [], [], [], [], []
         for text, levels in zip(batch.column("text"), batch.column("levels")):
             own = tokens(text.as_py())[1:]
-            counts = np.array([known.get(w, 0) for w in own])
+            counts = np.fromiter(map(known.get, own, repeat(0)), np.int64, len(own))
             sizes.append(len(own))
             found.append(np.count_nonzero(counts))
             sums.append(np.log10(counts + 1).sum())
