@@ -38,7 +38,7 @@ LEVELS = 110
 # Counts of at most this many words, the most frequent ones, are broadcast.
 FREQUENT = 1 << 17
 # Tokens worked on at a time, but for longer texts.
-PIECE = 1 << 17
+PIECE = 1 << 18
 # Different n-grams or words that a task holds before it hands them on.
 HELD = 1 << 19
 # N-grams are counted in 4,096 groups, by the first bits of their hash.
@@ -199,11 +199,15 @@ def learn(texts: DataFrame, order: int = 2) -> LanguageModel:
     return LanguageModel(words, ngrams, order, total[0] or 0, total[1], int((kinds @ np.arange(LEVELS)).sum()), spread)
 
 
-def _bits(keys: np.ndarray, level: np.ndarray, probe: int, size: int) -> np.ndarray:
-    """The bit that one probe for a level of each key falls on, in a block of ``size`` bits."""
-    event = (keys + level.astype(np.uint64)) * MIX
-    event ^= event >> np.uint64(29)
-    return ((event * np.uint64(2 * probe + 0xBF58476D1CE4E5B9)) >> np.uint64(32)) % np.uint64(size)
+def _events(keys: np.ndarray, level: int | np.ndarray) -> np.ndarray:
+    """A hash for a level of each key."""
+    events = (keys + np.asarray(level, np.uint64)) * MIX
+    return events ^ (events >> np.uint64(29))
+
+
+def _bits(events: np.ndarray, probe: int, size: int) -> np.ndarray:
+    """The bit that one probe for each event falls on, in a block of ``size`` bits."""
+    return ((events * np.uint64(2 * probe + 0xBF58476D1CE4E5B9)) >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)
 
 
 def _filter_slice(ngrams: DataFrame, low: int, high: int, size: int) -> bytes:
@@ -217,8 +221,9 @@ def _filter_slice(ngrams: DataFrame, low: int, high: int, size: int) -> bytes:
             keys = np.repeat(keys[inside], level)
             level = np.arange(1, len(keys) + 1) - np.repeat(np.cumsum(level) - level, level)
             start = ((keys >> BLOCK_SHIFT) - np.uint64(low)) * np.uint64(size)
+            events = _events(keys, level)
             for probe in range(PROBES):
-                at = start + _bits(keys, level, probe, size)
+                at = start + _bits(events, probe, size)
                 np.bitwise_or.at(bits, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
         bits = bits.reshape(high - low, -1)
         used = np.flatnonzero(bits.any(1))
@@ -236,12 +241,15 @@ def levels_of(keys: np.ndarray, bits: np.ndarray, low: int, size: int) -> np.nda
     """Level of each key of a slice: how many levels in a row have all their bits set."""
     start = ((keys >> BLOCK_SHIFT) - np.uint64(low)) * np.uint64(size)
     level, left = np.zeros(len(keys), np.uint8), np.arange(len(keys))
-    while len(left):
+    for number in range(1, LEVELS):
+        events, place = _events(keys[left], number), start[left]
         for probe in range(PROBES):
-            at = start[left] + _bits(keys[left], level[left] + 1, probe, size)
-            left = left[(bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1]
-        level[left] += 1
-        left = left[level[left] < LEVELS - 1]
+            at = place + _bits(events, probe, size)
+            hit = (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            left, events, place = left[hit], events[hit], place[hit]
+        if not len(left):
+            break
+        level[left] = number
     return level
 
 
