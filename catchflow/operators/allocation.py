@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catchflow import schemas
-from catchflow.functions.sums import lenient_sum, strict_sum, strict_sum_parts, sum_of_parts
+from catchflow.functions.sums import exact_sum, lenient_sum, strict_sum, strict_sum_parts, sum_of_parts
 from catchflow.functions.tags import FISHMEAL_HS6, tag_domestic_foreign, tag_fishmeal
 from catchflow.operators.lookups import BROADCAST_ROW_LIMIT, SizedLookup, join_lookup, sized_lookup
 
@@ -90,7 +90,7 @@ def zone_shares(clean: DataFrame) -> DataFrame:
     group = Window.partitionBy(*SHARE_KEYS)
     weight = F.col("live_weight_t")
     complete = F.count(weight).over(group) == F.count(F.lit(1)).over(group)
-    share = F.when(complete, F.try_divide(weight, F.sum(weight).over(group)))
+    share = F.when(complete, F.try_divide(weight, exact_sum(weight, group)))
     return clean.select(*SHARE_KEYS, "zone_iso3", "zone_name", "dwf", share.alias("prop_by_catch_eez"))
 
 
@@ -112,7 +112,7 @@ def share_lookup(shares: DataFrame | SizedLookup, max_rows: int = BROADCAST_ROW_
         F.col("year").alias("_s_year"),
         F.col("prod_iso3").alias("_s_flag"),
         F.col("sciname").alias("_s_sciname"),
-    ).agg(F.collect_list(F.struct(*ZONE_COLUMNS)).alias("_zones"))
+    ).agg(F.sort_array(F.collect_list(F.struct(*ZONE_COLUMNS))).alias("_zones"))
     return sized_lookup(keyed, max_rows)
 
 
@@ -184,7 +184,7 @@ def allocation_fanout(eligible: DataFrame, shares: DataFrame | SizedLookup) -> D
     k = F.coalesce(F.array_size("_zones"), F.lit(0)).cast("bigint")
     return joined.groupBy(k.alias("k")).agg(
         F.count(F.lit(1)).alias("n_trade_rows"),
-        F.coalesce(F.sum("live_weight_t"), F.lit(0.0)).alias("trade_t"),
+        lenient_sum("live_weight_t").alias("trade_t"),
     )
 
 
@@ -198,7 +198,7 @@ def balance_terms(eligible: DataFrame, shares: DataFrame | SizedLookup) -> DataF
     """
     weight = F.col("live_weight_t")
     summed = eligible.groupBy(*TRADE_KEYS).agg(
-        F.coalesce(F.sum(weight), F.lit(0.0)).alias("original_t"), F.count("*").alias("rows"),
+        lenient_sum(weight).alias("original_t"), F.count("*").alias("rows"),
         F.count(weight).alias("known"))
     joined = join_lookup(summed, share_lookup(shares), _share_condition, "left")
     share = F.aggregate("_zones", F.lit(0.0), lambda total, zone: total + zone["prop_by_catch_eez"])
@@ -214,7 +214,7 @@ def foreign_caught_totals(eligible: DataFrame, shares: DataFrame | SizedLookup,
     ``original_t`` and ``foreign_t`` ignore missing weights; ``foreign_t`` is
     null or 0 where no foreign catch is known.  Trade is not spread over zones.
     """
-    summed = eligible.groupBy(*TRADE_KEYS, *by).agg(F.sum("live_weight_t").alias("original_t"))
+    summed = eligible.groupBy(*TRADE_KEYS, *by).agg(exact_sum("live_weight_t").alias("original_t"))
     joined = join_lookup(summed, share_lookup(shares), _share_condition, "left")
     foreign = F.filter("_zones", lambda zone: (zone["dwf"] == "foreign") & zone["prop_by_catch_eez"].isNotNull())
     share = F.aggregate(foreign, F.lit(0.0), lambda total, zone: total + zone["prop_by_catch_eez"])

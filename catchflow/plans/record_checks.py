@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catchflow.functions.sums import lenient_sum
+from catchflow.functions.sums import exact_sum, lenient_sum
 from catchflow.functions.text import pad_hs6
 from catchflow.operators.lookups import checked_broadcast
 
@@ -105,7 +105,7 @@ def double_count_audit(sources: dict[str, tuple[DataFrame, DataFrame]]) -> DataF
     none, no_tonnes = F.lit(0).cast("bigint"), F.lit(None).cast("double")
     parts = None
     for name, (records, repeated) in sources.items():
-        everything = records.groupBy("year").agg(F.count("*").alias("n_rows"), F.sum(weight).alias("total_t")).select(
+        everything = records.groupBy("year").agg(F.count("*").alias("n_rows"), exact_sum(weight).alias("total_t")).select(
             "year", "n_rows", none.alias("surplus_rows"), "total_t", no_tonnes.alias("surplus_t"))
         copies = repeated.select("year", none.alias("n_rows"), surplus.alias("surplus_rows"),
                                  no_tonnes.alias("total_t"), (weight * surplus).alias("surplus_t"))

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from catchflow.functions.sums import lenient_sum, strict_sum, strict_sum_parts
+from catchflow.functions.sums import exact_sum, lenient_sum, strict_sum, strict_sum_parts
 from catchflow.functions.tags import tag_domestic_foreign
 from catchflow.operators.flows import faceted_series, flow_edges
 from catchflow.operators.relational import first_n_per_group, semi_join_members, top_k_with_ties
@@ -61,12 +61,12 @@ def _mean_foreign_by(clean: DataFrame, key: str, min_total: float) -> DataFrame:
     foreign = F.col("dwf") == "foreign"
     foreign_w = F.when(foreign, F.col("live_weight_t"))
     yearly = clean.groupBy("year", key).agg(
-        F.sum(foreign_w).alias("_sum"), F.count(foreign_w).alias("_filled"), F.count_if(foreign).alias("_rows"),
+        exact_sum(foreign_w).alias("_sum"), F.count(foreign_w).alias("_filled"), F.count_if(foreign).alias("_rows"),
     )
     everything = Window.partitionBy()
     per_key = Window.partitionBy(key)
     n_years = F.size(F.collect_set(F.struct("year")).over(everything))
-    total = F.when(F.sum("_filled").over(per_key) == F.sum("_rows").over(per_key), F.sum("_sum").over(per_key))
+    total = F.when(F.sum("_filled").over(per_key) == F.sum("_rows").over(per_key), exact_sum("_sum", per_key))
     keyed = yearly.select(key, F.sum("_rows").over(per_key).alias("_foreign_rows"), total.alias("_total"),
                           n_years.alias("_years"))
     large = keyed.filter((F.col("_foreign_rows") > 0) & (F.col("_total") > min_total)).dropDuplicates([key])
@@ -91,7 +91,7 @@ def _foreign_series_by(clean: DataFrame, key: str, min_total: float) -> DataFram
     yearly = _foreign(clean).groupBy("year", key).agg(*strict_sum_parts("live_weight_t"))
     whole = Window.partitionBy(key)
     total = F.when(
-        F.sum("_w_filled").over(whole) == F.sum("_w_rows").over(whole), F.sum("_w_sum").over(whole)
+        F.sum("_w_filled").over(whole) == F.sum("_w_rows").over(whole), exact_sum("_w_sum", whole)
     )
     kept = yearly.withColumn("_total", total).filter(F.col("_total") > min_total)
     year_total = F.when(F.col("_w_filled") == F.col("_w_rows"), F.col("_w_sum"))
@@ -134,7 +134,7 @@ def catch_by_flag_species_year(clean: DataFrame) -> DataFrame:
     foreign_w = F.when(foreign, F.col("live_weight_t"))
     foreign_rows = F.count_if(foreign)
     foreign_t = F.when(foreign_rows == 0, F.lit(0.0)).when(
-        F.count(foreign_w) == foreign_rows, F.sum(foreign_w)
+        F.count(foreign_w) == foreign_rows, exact_sum(foreign_w)
     )
     return clean.groupBy("year", "prod_iso3", "sciname").agg(
         strict_sum("live_weight_t").alias("live_weight_t"),
@@ -147,7 +147,7 @@ def _strict_where(condition):
     """Aggregate: strict sum of the weights of rows meeting ``condition``; 0 over none."""
     value = F.when(condition, F.col("live_weight_t"))
     rows = F.count_if(condition)
-    return F.when(rows == 0, F.lit(0.0)).when(F.count(value) == rows, F.sum(value))
+    return F.when(rows == 0, F.lit(0.0)).when(F.count(value) == rows, exact_sum(value))
 
 
 def foreign_share_by_flag_year(clean: DataFrame) -> DataFrame:
@@ -352,13 +352,13 @@ def fishmeal_species_by_importer(fishmeal: DataFrame, n_facets: int = 10, min_sh
 
 def _balance_aggregates() -> list:
     known = F.sum("known") == F.sum("rows")
-    original = F.when(known, F.sum("original_t"))
-    allocated = F.when(known & (F.count("split_t") == F.count("*")), F.sum("split_t"))
+    original = F.when(known, exact_sum("original_t"))
+    allocated = F.when(known & (F.count("split_t") == F.count("*")), exact_sum("split_t"))
     return [
         original.alias("original_t"),
         allocated.alias("allocated_t"),
         F.sum("split_rows").alias("allocated_rows"),
-        F.sum("lost_t").alias("unallocated_t"),
+        exact_sum("lost_t").alias("unallocated_t"),
         (allocated - original).alias("difference_t"),
     ]
 
