@@ -25,16 +25,23 @@ and adaptive execution splits the partitions of keys that hold much trade.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import uuid
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catchflow import schemas
 from catchflow.functions.sums import exact_sum, lenient_sum, strict_sum, strict_sum_parts, sum_of_parts
 from catchflow.functions.tags import FISHMEAL_HS6, tag_domestic_foreign, tag_fishmeal
 from catchflow.operators.lookups import BROADCAST_ROW_LIMIT, SizedLookup, join_lookup, sized_lookup
+from catchflow.session import shared_folder
 
 SHARE_KEYS = ("year", "prod_iso3", "sciname")
 TRADE_KEYS = ("year", "source_country_iso3c", "sciname")
+# The same keys without nulls, and a part that splits keys with much trade, in tables that are stored by key.
+STORED_KEYS = ("_k_year", "_k_flag", "_k_sciname", "_k_part")
+KEY_PARTS = 16
 ZONE_COLUMNS = ("zone_iso3", "zone_name", "dwf", "prop_by_catch_eez")
 MARINE = "marine"
 CAPTURE = "capture"
@@ -116,13 +123,57 @@ def share_lookup(shares: DataFrame | SizedLookup, max_rows: int = BROADCAST_ROW_
     return sized_lookup(keyed, max_rows)
 
 
+def _stored_keys(year: str, flag: str, species: str, part: Column) -> dict[str, Column]:
+    # Ingest leaves no empty text, so it can stand for a missing code.
+    columns = (F.coalesce(year, F.lit(-1)), F.coalesce(flag, F.lit("")), F.coalesce(species, F.lit("")), part)
+    return dict(zip(STORED_KEYS, columns))
+
+
+def stored_by_key(eligible: DataFrame, shares: SizedLookup) -> tuple[DataFrame, SizedLookup]:
+    """Trade and shares stored in buckets of their common keys, so that later joins and sums shuffle neither.
+
+    Worth its cost when several reports follow.  Shares that are broadcast need
+    no buckets, so both are then returned unchanged.  The trade of a key is
+    spread over ``KEY_PARTS`` buckets, and its shares are repeated in each, as
+    one key may hold a large part of all trade.
+    """
+    if shares.fits:
+        return eligible, shares
+    spark = eligible.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    part = F.pmod(F.xxhash64("exporter_iso3c", "importer_iso3c", "hs6", "live_weight_t"), F.lit(KEY_PARTS)).cast("int")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1)))
+    tables = {
+        "trade": eligible.withColumns(_stored_keys(*TRADE_KEYS, part)),
+        "shares": shares.table.withColumn("_s_part", parts).withColumns(
+            _stored_keys("_s_year", "_s_flag", "_s_sciname", F.col("_s_part"))).drop("_s_part"),
+    }
+    name = f"by_key_{uuid.uuid4().hex}"
+    for table, rows in tables.items():
+        rows.repartition(buckets, *STORED_KEYS).write.bucketBy(buckets, *STORED_KEYS).option(
+            "path", f"{shared_folder(spark)}/{name}/{table}").saveAsTable(f"{name}_{table}")
+    lookup = spark.table(f"{name}_shares").withColumnsRenamed({k: f"_s{k}" for k in STORED_KEYS})
+    return spark.table(f"{name}_trade"), SizedLookup(lookup, shares.rows * KEY_PARTS, 0)
+
+
+def _group_keys(eligible: DataFrame) -> list[str]:
+    """The share keys of trade; trade stored by key is summed within its buckets."""
+    return [*TRADE_KEYS, *(k for k in STORED_KEYS if k in eligible.columns)]
+
+
+def _own_columns(joined: DataFrame) -> list[str]:
+    return [c for c in joined.columns if not c.startswith(("_s_", "_k_")) and c != "_zones"]
+
+
 def _over_zones(joined: DataFrame) -> DataFrame:
     """One row per zone of each joined row; a row without any share stays once, with null zone columns."""
-    kept = [c for c in joined.columns if not c.startswith("_s_") and c != "_zones"]
+    kept = _own_columns(joined)
     return joined.select(*kept, F.explode_outer("_zones").alias("_zone")).select(*kept, "_zone.*")
 
 
 def _share_condition(lookup: DataFrame):
+    if "_s_k_year" in lookup.columns:
+        return reduce(Column.__and__, [F.col(k) == lookup[f"_s{k}"] for k in STORED_KEYS])
     return (
         F.col("year").eqNullSafe(lookup["_s_year"])
         & F.col("source_country_iso3c").eqNullSafe(lookup["_s_flag"])
@@ -130,16 +181,23 @@ def _share_condition(lookup: DataFrame):
     )
 
 
-def allocate_trade(eligible: DataFrame, shares: DataFrame | SizedLookup) -> DataFrame:
+def allocate_trade(eligible: DataFrame, shares: DataFrame | SizedLookup, by_year: bool = False) -> DataFrame:
     """Split each eligible trade row over the zones of its (year, flag, species).
 
     One output row per (trade row, share row) pair, the weight replaced by
     weight x share; keys match null to null.  A trade row without any share
     appears once with null zone columns and a null weight.  Duplicate trade
-    rows stay duplicated.  ``eligible`` is record-level trade as scanned.
+    rows stay duplicated.  ``eligible`` is record-level trade as scanned.  With
+    ``by_year`` the rows of a year are brought together, ready to be stored by
+    year, before they are split over zones and not after.
     """
-    joined = _over_zones(join_lookup(eligible, share_lookup(shares), _share_condition, "left", spread_fact=True))
-    allocated = joined.withColumn("live_weight_t", F.col("live_weight_t") * F.col("prop_by_catch_eez"))
+    lookup = share_lookup(shares)
+    if by_year and lookup.fits:
+        joined = join_lookup(eligible.hint("rebalance", "year"), lookup, _share_condition, "left")
+    else:
+        joined = join_lookup(eligible, lookup, _share_condition, "left", spread_fact=True)
+        joined = joined.hint("rebalance", "year") if by_year else joined
+    allocated = _over_zones(joined).withColumn("live_weight_t", F.col("live_weight_t") * F.col("prop_by_catch_eez"))
     return allocated.select(*schemas.names(schemas.ALLOCATED_TRADE))
 
 
@@ -155,12 +213,13 @@ def allocated_totals(eligible: DataFrame, shares: DataFrame | SizedLookup,
 
     With ``strict`` a key's sum is null when one of its weights is null, so a
     strict report sum over the result stays strict; otherwise nulls are
-    skipped.  Keys without any share keep one row with null zone columns and
+    skipped.  Trade stored by key gives several rows a key, one for each of its
+    parts.  Keys without any share keep one row with null zone columns and
     a null weight, as unmatched records do.  The result has the columns of
     allocated trade that the grouping keeps.
     """
     weight = strict_sum("live_weight_t") if strict else lenient_sum("live_weight_t")
-    summed = eligible.groupBy(*TRADE_KEYS, *by).agg(weight.alias("_trade_t"))
+    summed = eligible.groupBy(*_group_keys(eligible), *by).agg(weight.alias("_trade_t"))
     joined = _over_zones(join_lookup(summed, share_lookup(shares), _share_condition, "left"))
     return joined.select(
         *TRADE_KEYS, *by,
@@ -171,7 +230,8 @@ def allocated_totals(eligible: DataFrame, shares: DataFrame | SizedLookup,
 
 def unmatched_trade(eligible: DataFrame, shares: DataFrame | SizedLookup) -> DataFrame:
     """Eligible trade rows that no share covers; allocation loses their weight."""
-    return join_lookup(eligible, share_lookup(shares), _share_condition, "left_anti", spread_fact=True)
+    rows = join_lookup(eligible, share_lookup(shares), _share_condition, "left_anti", spread_fact=True)
+    return rows.select(*_own_columns(rows))
 
 
 def allocation_fanout(eligible: DataFrame, shares: DataFrame | SizedLookup) -> DataFrame:
@@ -191,13 +251,14 @@ def allocation_fanout(eligible: DataFrame, shares: DataFrame | SizedLookup) -> D
 def balance_terms(eligible: DataFrame, shares: DataFrame | SizedLookup) -> DataFrame:
     """Original, allocated and lost weight of eligible trade per (year, flag, species).
 
-    Trade is read once and summed before it meets the shares.  ``rows`` and
+    Trade is read once and summed before it meets the shares; trade stored by
+    key gives several rows a key.  ``rows`` and
     ``known`` count all records and those with a weight, ``split_rows`` the
     rows that allocation makes of them.  ``split_t`` is null if a share is
     missing, ``lost_t`` is the weight of trade without any share.
     """
     weight = F.col("live_weight_t")
-    summed = eligible.groupBy(*TRADE_KEYS).agg(
+    summed = eligible.groupBy(*_group_keys(eligible)).agg(
         lenient_sum(weight).alias("original_t"), F.count("*").alias("rows"),
         F.count(weight).alias("known"))
     joined = join_lookup(summed, share_lookup(shares), _share_condition, "left")
@@ -208,13 +269,26 @@ def balance_terms(eligible: DataFrame, shares: DataFrame | SizedLookup) -> DataF
                          F.when(F.col("_zones").isNull(), F.col("original_t")).otherwise(0.0).alias("lost_t"))
 
 
+def share_terms(eligible: DataFrame, shares: DataFrame | SizedLookup) -> DataFrame:
+    """Weight of eligible trade per (year, flag, species), ignoring nulls, and whether a known share covers it."""
+    summed = eligible.groupBy(*_group_keys(eligible)).agg(lenient_sum("live_weight_t").alias("original_t"))
+    joined = join_lookup(summed, share_lookup(shares), _share_condition, "left")
+    covered = F.coalesce(F.exists("_zones", lambda zone: zone["prop_by_catch_eez"].isNotNull()), F.lit(False))
+    return joined.select(*TRADE_KEYS, "original_t", covered.alias("covered"))
+
+
+def weighed_by_share(summed: DataFrame, shares: DataFrame | SizedLookup) -> DataFrame:
+    """Trade summed by the share keys, one row for each zone of its key with the zone's columns."""
+    return _over_zones(join_lookup(summed, share_lookup(shares), _share_condition, "left"))
+
+
 def foreign_caught_totals(eligible: DataFrame, shares: DataFrame | SizedLookup, by: list[str]) -> DataFrame:
     """Trade per (year, flag, species, *by): its own weight and the part that was caught in foreign zones.
 
     ``original_t`` and ``foreign_t`` ignore missing weights; ``foreign_t`` is
     null or 0 where no foreign catch is known.  Trade is not spread over zones.
     """
-    summed = eligible.groupBy(*TRADE_KEYS, *by).agg(exact_sum("live_weight_t").alias("original_t"))
+    summed = eligible.groupBy(*_group_keys(eligible), *by).agg(exact_sum("live_weight_t").alias("original_t"))
     joined = join_lookup(summed, share_lookup(shares), _share_condition, "left")
     foreign = F.filter("_zones", lambda zone: (zone["dwf"] == "foreign") & zone["prop_by_catch_eez"].isNotNull())
     share = F.aggregate(foreign, F.lit(0.0), lambda total, zone: total + zone["prop_by_catch_eez"])

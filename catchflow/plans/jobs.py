@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchflow import schemas
+from catchflow.functions.sums import lenient_sum
 from catchflow.functions.tags import FISHMEAL_HS6
 from catchflow.operators import allocation, countries, flows, products
 from catchflow.operators.lookups import SizedLookup, checked_broadcast
-from catchflow.plans import audits, country_balances, record_checks, reports
+from catchflow.plans import audits, country_balances, estimates, publishing, record_checks, reports
 from catchflow.plans.sinks import read_stored, run_concurrently, write_by_year, write_table, write_tables
 from catchflow.session import output_root, shared_folder
 from catchflow.sources import tables
@@ -104,6 +105,11 @@ class Pipeline:
     def allocated(self) -> DataFrame:
         return allocation.allocate_trade(self.eligible, self.share_lookup)
 
+    @cached_property
+    def allocated_by_year(self) -> DataFrame:
+        """As ``allocated``, with the rows of a year together, ready to be stored by year."""
+        return allocation.allocate_trade(self.eligible, self.share_lookup, by_year=True)
+
     def totals(self, by: Iterable[str] = (), strict: bool = False) -> DataFrame:
         """Allocated tonnage per (year, flag, species, *by), without the record fan-out."""
         return allocation.allocated_totals(self.eligible, self.share_lookup, list(by), strict)
@@ -213,14 +219,15 @@ def allocate_trade(spark: SparkSession, source_dir: str, output_dir: str | None
     scoped to them) and only their folders replaced.
     """
     path = _out(spark, source_dir, output_dir, "allocated_trade")
-    write_by_year(Pipeline(spark, source_dir, years=years).allocated, path, years)
+    write_by_year(Pipeline(spark, source_dir, years=years).allocated_by_year, path, years, gathered=True)
     return read_stored(spark, path, schemas.ALLOCATED_TRADE)
 
 
 def fishmeal_flows(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store fishmeal flows partitioned by year and return them."""
     path = _out(spark, source_dir, output_dir, "fishmeal_flows")
-    write_by_year(_fishmeal(spark, source_dir), path)
+    trade = Pipeline(spark, source_dir, products=[FISHMEAL_HS6]).allocated_by_year
+    write_by_year(allocation.fishmeal_flows(trade), path, gathered=True)
     return read_stored(spark, path, schemas.FISHMEAL_FLOWS)
 
 
@@ -444,6 +451,61 @@ def country_profiles(spark: SparkSession, source_dir: str, output_dir: str | Non
     return read_stored(spark, path, schemas.COUNTRY_PROFILES)
 
 
+def publish_allocated_trade(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store allocated trade, weigh the stored rows against their origin and release the years that balance.
+
+    A year that does not balance keeps its earlier release, if it has one.
+    Returns one row per year.
+    """
+    candidate = _out(spark, source_dir, output_dir, "allocated_trade_candidate")
+    released = _out(spark, source_dir, output_dir, "allocated_trade_released")
+    p = Pipeline(spark, source_dir)
+    write_by_year(p.allocated_by_year, candidate, gathered=True)
+    stored = read_stored(spark, candidate, schemas.ALLOCATED_TRADE)
+    balance = publishing.stored_balance(p.eligible, p.share_lookup, stored).checkpoint()
+    years = [r.year for r in balance.where("published").select("year").collect()]
+    if years:
+        write_by_year(stored, released, years)
+    return balance
+
+
+def rescue_unmatched_trade(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store trade without catch in its own year, allocated by the nearest year, and return it.
+
+    What no year covers is also stored alone, as a quarantine table.
+    """
+    path = _out(spark, source_dir, output_dir, "rescued_trade")
+    p = Pipeline(spark, source_dir)
+    write_by_year(estimates.rescued_trade(p.eligible, p.shares), path)
+    rescued = read_stored(spark, path, schemas.RESCUED_TRADE)
+    write_table(rescued.where("share_year is null").select(*schemas.names(schemas.TRADE)),
+                _out(spark, source_dir, output_dir, "trade_without_zone"))
+    return rescued
+
+
+def zone_trade_uncertainty(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly traded tonnage expected from every zone, with its standard deviation."""
+    p = Pipeline(spark, source_dir)
+    return estimates.zone_trade_uncertainty(p.eligible, p.shares)
+
+
+def displaced_local_catch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where the local fleet's catch of a species shrinks while that of foreign fleets grows."""
+    return estimates.displaced_local_catch(Pipeline(spark, source_dir).clean)
+
+
+def high_seas_fate(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What became of high-seas catch; its flows from fleet to exporter to importer are stored by year."""
+    p = Pipeline(spark, source_dir)
+    shared_folder(spark)
+    trade = estimates.high_seas_trade(p.eligible, estimates.high_seas_shares(p.catch)).checkpoint()
+    flows_by_year = trade.where("traded").groupBy(
+        "year", F.col("prod_iso3").alias("source_country_iso3c"), "exporter_iso3c", "importer_iso3c", "sciname").agg(
+        lenient_sum("live_weight_t").alias("live_weight_t"))
+    write_by_year(flows_by_year, _out(spark, source_dir, output_dir, "high_seas_flows"))
+    return estimates.high_seas_fate(trade)
+
+
 # --------------------------------------------------------------------------
 # Fishmeal reports
 # --------------------------------------------------------------------------
@@ -585,7 +647,9 @@ def distant_water_run(spark: SparkSession, source_dir: str, output_dir: str | No
     Stage tables are stored first (raw catch, trade, clean production,
     allocated trade, fishmeal flows and the unmatched-trade quarantine); the
     reports then read the stored stages, so a lost executor only costs the
-    work since the last stored stage.  Returns the row count of every output.
+    work since the last stored stage.  Returns the row count of every output,
+    and in ``difference_t`` by how much the stored allocated trade misses the
+    weight of the trade it was made from (null for other outputs).
     """
     root = (output_dir or output_root(spark, source_dir)).rstrip("/") + "/distant_water"
     p = Pipeline(spark, source_dir)
@@ -607,10 +671,11 @@ def distant_water_run(spark: SparkSession, source_dir: str, output_dir: str | No
     dictionary = checked_broadcast(countries.zone_dictionary(totals, p.countries))
     write_by_year(allocation.clean_production(totals, dictionary), stored["clean_production"])
     clean = read_stored(spark, stored["clean_production"], schemas.CLEAN_PRODUCTION)
-    shares = allocation.share_lookup(allocation.zone_shares(clean))
-    eligible = allocation.marine_capture(trade)
+    # Three joins of trade with the shares follow.
+    eligible, shares = allocation.stored_by_key(
+        allocation.marine_capture(trade), allocation.share_lookup(allocation.zone_shares(clean)))
     run_concurrently([
-        lambda: write_by_year(allocation.allocate_trade(eligible, shares), stored["allocated_trade"]),
+        lambda: write_by_year(allocation.allocate_trade(eligible, shares, by_year=True), stored["allocated_trade"], gathered=True),
         lambda: write_table(allocation.unmatched_trade(eligible, shares), stored["unmatched_trade"]),
     ])
     allocated = read_stored(spark, stored["allocated_trade"], schemas.ALLOCATED_TRADE)
@@ -621,6 +686,9 @@ def distant_water_run(spark: SparkSession, source_dir: str, output_dir: str | No
     stored["fishmeal_summary"] = f"{root}/fishmeal_summary"
     write_table(reports.fishmeal_summary(fishmeal), stored["fishmeal_summary"])
     summary = spark.read.parquet(stored["fishmeal_summary"])
+    stored["allocated_summary"] = f"{root}/allocated_summary"
+    write_table(reports.allocated_summary(allocation.with_product_tag(allocated)), stored["allocated_summary"])
+    totals = spark.read.parquet(stored["allocated_summary"])
 
     outputs = {
         "landings_by_year": reports.landings_by_year(clean),
@@ -633,18 +701,19 @@ def distant_water_run(spark: SparkSession, source_dir: str, output_dir: str | No
         "fleet_zone_matrix": reports.fleet_zone_matrix(clean),
         "foreign_share_by_flag_year": reports.foreign_share_by_flag_year(clean),
         "catch_by_flag_species_year": reports.catch_by_flag_species_year(clean),
-        "flow_edges": flows.flow_edges(allocated),
-        "zone_flow_edges": reports.zone_flow_edges(allocated),
+        "flow_edges": flows.flow_edges(totals),
+        "zone_flow_edges": reports.zone_flow_edges(totals),
         "faceted_series": reports.fishmeal_species_by_importer(summary),
-        "top_foreign_species": reports.top_foreign_species(allocated),
-        "top_foreign_species_by_flag_year": reports.top_foreign_species_by_flag_year(allocated),
+        "top_foreign_species": reports.top_foreign_species(reports.known_totals(totals)),
+        "top_foreign_species_by_flag_year": reports.top_foreign_species_by_flag_year(reports.known_totals(totals)),
+        "stored_balance": publishing.stored_balance(eligible, shares, allocated),
         "mass_balance_by_flag_year": reports.mass_balance_by_flag_year(allocation.balance_terms(eligible, shares)),
-        "unresolved_zone_trade": reports.unresolved_zone_trade(allocated),
-        "fleet_flows_by_flag": reports.fleet_flows_by_flag(allocated),
-        "fleet_flows_by_zone": reports.fleet_flows_by_zone(allocated),
-        "zone_flows": reports.zone_flows(allocated),
-        "zone_flows_in_period": reports.zone_flows_in_period(allocated),
-        "fishmeal_by_year": reports.fishmeal_by_year(allocation.with_product_tag(allocated)),
+        "unresolved_zone_trade": reports.unresolved_zone_trade(totals),
+        "fleet_flows_by_flag": reports.fleet_flows_by_flag(totals),
+        "fleet_flows_by_zone": reports.fleet_flows_by_zone(totals),
+        "zone_flows": reports.zone_flows(totals),
+        "zone_flows_in_period": reports.zone_flows_in_period(totals),
+        "fishmeal_by_year": reports.fishmeal_by_year(totals),
         "top_fishmeal_zones": reports.top_fishmeal_zones(summary),
         "top_fishmeal_importers": reports.top_fishmeal_importers(summary),
         "fishmeal_species_top_zones": reports.fishmeal_species_top_zones(summary),
@@ -655,7 +724,8 @@ def distant_water_run(spark: SparkSession, source_dir: str, output_dir: str | No
         "fishmeal_zones_watch_importers": reports.fishmeal_zones_watch_importers(summary),
     }
     stored.update(write_tables(outputs, f"{root}/reports"))
-    return _summarise(spark, stored)
+    gaps = spark.read.parquet(stored["stored_balance"]).agg(lenient_sum(F.abs("difference_t"))).first()[0]
+    return _summarise(spark, stored).withColumn("difference_t", F.when(F.col("output") == "allocated_trade", gaps))
 
 
 def ingest_audit_run(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

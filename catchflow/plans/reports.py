@@ -168,6 +168,23 @@ def foreign_share_by_flag_year(clean: DataFrame) -> DataFrame:
 # Trade reports (allocated trade)
 # --------------------------------------------------------------------------
 
+SUMMARY_KEYS = ("year", "source_country_iso3c", "exporter_iso3c", "importer_iso3c", "sciname", "zone_iso3", "dwf", "food_or_fmfo")
+
+
+def allocated_summary(tagged: DataFrame) -> DataFrame:
+    """Allocated tonnage by every column that trade reports group or filter by, with the number of missing weights.
+
+    The reports below can read this smaller table instead of the allocated records.
+    """
+    weight = F.col("live_weight_t")
+    return tagged.groupBy(*SUMMARY_KEYS).agg(exact_sum(weight).alias("live_weight_t"), F.count_if(weight.isNull()).alias("missing"))
+
+
+def known_totals(summary: DataFrame) -> DataFrame:
+    """The summary for reports that void a total with a missing weight."""
+    return summary.withColumn("live_weight_t", F.when(F.col("missing") == 0, F.col("live_weight_t")))
+
+
 def unresolved_zone_trade(allocated: DataFrame) -> DataFrame:
     """Allocated tonnage per year and flag from resolved and from unresolved zones.
 

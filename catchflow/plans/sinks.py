@@ -17,21 +17,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def write_by_year(df: DataFrame, path: str, years: Iterable[int] | None = None) -> None:
+def write_by_year(df: DataFrame, path: str, years: Iterable[int] | None = None, gathered: bool = False) -> None:
     """Store ``df`` partitioned by ``year``.
 
     With ``years`` only those years are written and only their folders are
     replaced, by an empty table where a year has no rows any more; without,
     the whole table is replaced.  Rows are first brought together by year, so
     the number of files follows the size of the data, and large years are
-    split.
+    split; ``gathered`` tells that this has been done before.
     """
+    together = df if gathered else df.hint("rebalance", "year")
     if years is None:
-        df.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(path)
+        together.write.mode("overwrite").partitionBy("year").parquet(path)
         return
     years, seen = list(years), Observation()
     counts = [F.count_if(F.col("year") == y).alias(str(y)) for y in years]
-    rows = df.filter(F.col("year").isin(years)).hint("rebalance", "year").observe(seen, F.count("*").alias("all"), *counts)
+    rows = together.filter(F.col("year").isin(years)).observe(seen, F.count("*").alias("all"), *counts)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path)
     for year in years:
         if not seen.get[str(year)]:

@@ -587,3 +587,62 @@ records AS (
 SELECT source, year, count(*) AS n_rows, count(*) FILTER (copy > 1) AS surplus_rows,
        coalesce(sum(live_weight_t), 0.0) AS total_t, coalesce(sum(live_weight_t) FILTER (copy > 1), 0.0) AS surplus_t
 FROM records GROUP BY ALL""")
+
+_COVERED = """
+known AS (SELECT * FROM shares WHERE prop_by_catch_eez IS NOT NULL),
+covered AS (SELECT DISTINCT year, prod_iso3, sciname FROM known),
+records AS (SELECT *, row_number() OVER () AS record FROM eligible),
+uncovered AS (SELECT * FROM records e WHERE NOT EXISTS (SELECT 1 FROM covered c WHERE c.year IS NOT DISTINCT FROM e.year
+  AND c.prod_iso3 IS NOT DISTINCT FROM e.source_country_iso3c AND c.sciname IS NOT DISTINCT FROM e.sciname)),
+"""
+PUBLISH_ALLOCATED_TRADE = _with(_COVERED + """
+origin AS (SELECT year, coalesce(sum(live_weight_t), 0.0) AS eligible_t FROM eligible GROUP BY year),
+lost AS (SELECT year, sum(live_weight_t) AS lost_t FROM uncovered GROUP BY year),
+stored AS (SELECT year, count(*) AS stored_rows, coalesce(sum(live_weight_t), 0.0) AS stored_t FROM allocated GROUP BY year),
+gaps AS (SELECT year, eligible_t, coalesce(lost_t, 0.0) AS unallocated_t, stored_rows, stored_t,
+  stored_t + coalesce(lost_t, 0.0) - eligible_t AS gap FROM origin LEFT JOIN lost USING (year) LEFT JOIN stored USING (year))
+SELECT year, eligible_t, unallocated_t, stored_rows, stored_t,
+  CASE WHEN abs(gap) <= 1e-6 * eligible_t + 1e-6 THEN 0.0 ELSE gap END AS difference_t,
+  abs(gap) <= 1e-6 * eligible_t + 1e-6 AS published FROM gaps""")
+RESCUE_UNMATCHED_TRADE = _with(_COVERED + """
+near AS (SELECT u.record, c.year AS share_year, row_number() OVER (PARTITION BY u.record ORDER BY abs(c.year - u.year), c.year) AS place
+  FROM uncovered u JOIN covered c ON c.prod_iso3 IS NOT DISTINCT FROM u.source_country_iso3c
+    AND c.sciname IS NOT DISTINCT FROM u.sciname AND c.year IS NOT NULL)
+SELECT u.year, u.source_country_iso3c, u.exporter_iso3c, u.importer_iso3c, u.sciname, u.hs6, u.habitat, u.method,
+  CASE WHEN n.share_year IS NULL THEN u.live_weight_t ELSE u.live_weight_t * k.prop_by_catch_eez END AS live_weight_t,
+  k.zone_iso3, k.zone_name, k.dwf, k.prop_by_catch_eez, n.share_year
+FROM uncovered u LEFT JOIN near n ON n.record = u.record AND n.place = 1
+LEFT JOIN known k ON k.year = n.share_year AND k.prod_iso3 IS NOT DISTINCT FROM u.source_country_iso3c
+  AND k.sciname IS NOT DISTINCT FROM u.sciname""")
+ZONE_TRADE_UNCERTAINTY = _with(_COVERED + """
+chances AS (SELECT r.record, r.year, k.zone_iso3, r.live_weight_t AS w, sum(k.prop_by_catch_eez) AS p
+  FROM records r JOIN known k ON k.year IS NOT DISTINCT FROM r.year AND k.prod_iso3 IS NOT DISTINCT FROM r.source_country_iso3c
+    AND k.sciname IS NOT DISTINCT FROM r.sciname GROUP BY ALL),
+totals AS (SELECT year, zone_iso3, count_if(p > 0)::BIGINT AS n_records, coalesce(sum(w * p), 0.0) AS expected_t,
+  sqrt(coalesce(sum(w * w * p * greatest(1 - p, 0)), 0.0)) AS sd FROM chances GROUP BY year, zone_iso3)
+SELECT year, zone_iso3, n_records, expected_t, CASE WHEN sd < 1e-6 * expected_t THEN 0.0 ELSE sd END AS sd_t FROM totals""")
+DISPLACED_LOCAL_CATCH = _with("""
+rows AS (SELECT * FROM clean WHERE year BETWEEN 2010 AND 2020 AND zone_iso3 IS NOT NULL AND sciname IS NOT NULL),
+both_sides AS (SELECT zone_iso3, sciname FROM rows GROUP BY ALL HAVING count(DISTINCT dwf) = 2),
+yearly AS (SELECT b.zone_iso3, b.sciname, y.year,
+    coalesce(sum(live_weight_t) FILTER (dwf = 'domestic'), 0.0) AS local_y, coalesce(sum(live_weight_t) FILTER (dwf = 'foreign'), 0.0) AS foreign_y
+  FROM both_sides b CROSS JOIN (SELECT unnest(range(2010, 2021)) AS year) y LEFT JOIN rows r
+    ON r.zone_iso3 = b.zone_iso3 AND r.sciname = b.sciname AND r.year = y.year GROUP BY ALL),
+slopes AS (SELECT zone_iso3, sciname, sum(local_y) AS local_t, sum(foreign_y) AS foreign_t, regr_slope(local_y, year) AS l,
+  regr_slope(foreign_y, year) AS f, max(local_y) AS most_l, max(foreign_y) AS most_f FROM yearly GROUP BY ALL),
+trends AS (SELECT zone_iso3, sciname, local_t, foreign_t, CASE WHEN abs(l) < 1e-9 * most_l THEN 0.0 ELSE l END AS local_trend,
+  CASE WHEN abs(f) < 1e-9 * most_f THEN 0.0 ELSE f END AS foreign_trend FROM slopes)
+SELECT *, local_trend < 0 AND foreign_trend > 0 AS displaced FROM trends""")
+HIGH_SEAS_FATE = _with("""
+caught AS (SELECT year, country_iso3_alpha AS prod_iso3, sciname,
+    coalesce(sum(live_weight_t) FILTER (lower(eez) = 'high seas'), 0.0) AS caught_t,
+    CASE WHEN count(live_weight_t) = count(*) AND sum(live_weight_t) <> 0
+      THEN coalesce(sum(live_weight_t) FILTER (lower(eez) = 'high seas'), 0.0) / sum(live_weight_t) END AS high_seas_share
+  FROM catch GROUP BY ALL HAVING count(*) FILTER (lower(eez) = 'high seas') > 0),
+fates AS (SELECT c.*, coalesce(sum(live_weight_t), 0.0) AS traded,
+    coalesce(sum(live_weight_t) FILTER (source_country_iso3c <> importer_iso3c), 0.0) AS abroad,
+    coalesce(sum(live_weight_t) FILTER (hs6 = '230120'), 0.0) AS fishmeal
+  FROM caught c LEFT JOIN eligible e ON e.year IS NOT DISTINCT FROM c.year AND e.sciname IS NOT DISTINCT FROM c.sciname
+    AND e.source_country_iso3c IS NOT DISTINCT FROM c.prod_iso3 GROUP BY ALL)
+SELECT year, prod_iso3, sciname, caught_t, high_seas_share, traded * high_seas_share AS traded_t, abroad * high_seas_share AS abroad_t,
+  fishmeal * high_seas_share AS fishmeal_t FROM fates""")

@@ -119,6 +119,8 @@ COUNTRY_PROFILES = _schema(
     ("foreign_caught_imported_t", DoubleType()),
 )
 
+RESCUED_TRADE = StructType(ALLOCATED_TRADE.fields + [StructField("share_year", IntegerType(), True)])
+
 IMPOSSIBLE_PRODUCTS = StructType(TRADE.fields + [StructField("issue", StringType(), True)])
 
 RESOLVED_CATCH = StructType(

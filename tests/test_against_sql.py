@@ -86,6 +86,11 @@ CASES = {
     "unmatched_trade_causes": sql_statements.UNMATCHED_TRADE_CAUSES,
     "product_species_check": sql_statements.PRODUCT_SPECIES_CHECK,
     "double_count_audit": sql_statements.DOUBLE_COUNT_AUDIT,
+    "publish_allocated_trade": sql_statements.PUBLISH_ALLOCATED_TRADE,
+    "rescue_unmatched_trade": sql_statements.RESCUE_UNMATCHED_TRADE,
+    "zone_trade_uncertainty": sql_statements.ZONE_TRADE_UNCERTAINTY,
+    "displaced_local_catch": sql_statements.DISPLACED_LOCAL_CATCH,
+    "high_seas_fate": sql_statements.HIGH_SEAS_FATE,
 }
 
 
