@@ -12,6 +12,9 @@
 3. From the anchors both texts are followed word by word to where they part for
    good, across changed, added and missing words.  The least length and the
    Jaccard similarity of shingles apply to the whole passage.
+4. Each stretch of a text is first compared with the document that shares most
+   of its anchors.  Other documents follow only for anchors outside the passages
+   found, so a copy is not compared with all others of its group.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catchflow.llm.words import run_hashes, split_words, word_hashes, word_starts
@@ -239,6 +242,23 @@ def _whole(min_words: int):
     return run
 
 
+def _compared(rows: DataFrame, met: DataFrame, similarity: float, min_words: int, gram: int) -> DataFrame:
+    """The passages that each stretch of ``met`` has in common with the document that may keep them."""
+    low, high = F.col("k_first") - MARGIN, F.col("k_last") + gram + MARGIN
+    met = met.select("doc_id", "kept_in", "shift", F.greatest(F.lit(0), low).alias("k_low"), high.alias("k_high"),
+                     F.greatest(F.lit(0), low + F.col("shift")).alias("low"), (high + F.col("shift")).alias("high"))
+    wanted = met.select(F.col("doc_id").alias("id"), "low", "high").union(met.select("kept_in", "k_low", "k_high")).distinct()
+    wanted = wanted.groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("wanted"))
+    texts = rows.join(wanted, rows["doc_id"] == wanted["id"]).select("id", F.xxhash64("text").alias("version"), "text", "wanted")
+    slices = texts.mapInArrow(
+        _slices, "id long, low int, high int, version long, at long, words binary").checkpoint()
+    keeper = slices.toDF("kept_in", "k_low", "k_high", "k_version", "k_at", "k_words")
+    pairs = met.join(keeper, ["kept_in", "k_low", "k_high"]).join(
+        slices.withColumnRenamed("id", "doc_id"), ["doc_id", "low", "high"])
+    return pairs.select("doc_id", "low", "version", "at", "words", "kept_in", "k_low", "k_version", "k_at", "k_words",
+                        "shift").mapInArrow(_compare(similarity, min_words, gram), SPAN)
+
+
 def _found(documents: DataFrame, similarity: float, min_words: int) -> DataFrame:
     """The passages with ``version``, a hash that tells texts of the same id apart."""
     shared_folder(documents.sparkSession)
@@ -256,21 +276,17 @@ def _found(documents: DataFrame, similarity: float, min_words: int) -> DataFrame
     place, origin = (F.shiftright(c, 16).cast("int") for c in ("place", "origin"))
     met = met.select("doc_id", "kept_in", (place - origin).alias("shift"), origin.alias("origin"))
     met = met.groupBy("doc_id", "kept_in", "shift", F.floor(F.col("origin") / BLOCK).alias("block")).agg(
-        F.min("origin").alias("low"), F.max("origin").alias("high"))
-    end = F.col("high") + gram + MARGIN
-    met = met.select("doc_id", "kept_in", "shift", F.greatest(F.lit(0), F.col("low") - MARGIN).alias("k_low"),
-                     end.alias("k_high"), F.greatest(F.lit(0), F.col("low") + F.col("shift") - MARGIN).alias("low"),
-                     (end + F.col("shift")).alias("high")).checkpoint()
-    wanted = met.select(F.col("doc_id").alias("id"), "low", "high").union(met.select("kept_in", "k_low", "k_high")).distinct()
-    wanted = wanted.groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("wanted"))
-    texts = rows.join(wanted, rows["doc_id"] == wanted["id"]).select("id", F.xxhash64("text").alias("version"), "text", "wanted")
-    slices = texts.mapInArrow(
-        _slices, "id long, low int, high int, version long, at long, words binary").checkpoint()
-    keeper = slices.toDF("kept_in", "k_low", "k_high", "k_version", "k_at", "k_words")
-    pairs = met.join(keeper, ["kept_in", "k_low", "k_high"]).join(
-        slices.withColumnRenamed("id", "doc_id"), ["doc_id", "low", "high"])
-    spans = pairs.select("doc_id", "low", "version", "at", "words", "kept_in", "k_low", "k_version", "k_at", "k_words",
-                         "shift").mapInArrow(_compare(similarity, min_words, gram), SPAN).distinct()
+        F.min("origin").alias("k_first"), F.max("origin").alias("k_last"), F.count("*").alias("anchors"))
+    # Of all documents that a stretch of a text meets, the one with most anchors comes first.
+    order = Window.partitionBy("doc_id", F.floor((F.col("k_first") + F.col("shift")) / BLOCK)).orderBy(F.desc("anchors"), "kept_in", "shift", "block")
+    met = met.withColumn("place", F.row_number().over(order)).checkpoint()
+    found = _compared(rows, met.where("place = 1"), similarity, min_words, gram).checkpoint()
+    # Copies with small changes meet many others, but differ from the first in places that the first comparison bridges.
+    covered = found.where("removed").groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("covered"))
+    begin, end = F.col("k_first") + F.col("shift"), F.col("k_last") + F.col("shift") + gram
+    inside = F.exists("covered", lambda span: (span["first"] <= begin) & (span["last"] >= end))
+    left = met.where("place > 1").join(covered, "doc_id", "left").where(~F.coalesce(inside, F.lit(False))).drop("covered")
+    spans = found.union(_compared(rows, left.checkpoint(), similarity, min_words, gram)).distinct()
     spans = spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct(
         "removed", "first", "last", "start", "stop", "kept_in", "origin")).alias("spans"))
     return spans.mapInArrow(_whole(min_words), "doc_id long, version long, start long, stop long, n_words long, "
