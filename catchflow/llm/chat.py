@@ -1,11 +1,13 @@
 """Chat transcripts as training texts of limited size, with a loss mask.
 
 A conversation longer than the budget becomes several windows of whole turns.
-The running sum of the turns' tokens says in which stretch of the conversation
-a turn starts, and that stretch is its window.  Each later window repeats the
-opening system turn and the turns that start within ``history`` tokens before
-it, so the model sees what it answers to; repeated turns carry no loss, so
-every assistant text is a target exactly once.
+Each later window repeats the opening system turn and the turns that start
+within ``history`` tokens before it, so the model sees what it answers to;
+repeated turns carry no loss, so every assistant text is a target exactly once.
+The system turn and the history are taken off the budget.  The running sum of
+the other turns' tokens is cut into stretches of half of what is left, and a
+turn belongs to the stretch in which it starts.  A turn longer than a stretch
+has a window of its own, so the others never fill more than two stretches.
 
 A turn is written ``<|role|>text<|end|>``.  ``<|`` and ``|>`` inside a role or
 text are broken by a backslash and backslashes are doubled, so no text can end
@@ -46,31 +48,38 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int =
     characters, of every assistant text to learn.  A null role or text counts
     as empty and gives a turn all the same.  Equal turn numbers are ordered by
     role and text, repeated rows stay, and rows without conv_id are left out.
-    A window holds at most ``budget`` tokens besides its last turn, which is
-    never cut.
+    A window holds at most ``budget`` tokens, but for a turn that is too long
+    for it: turns are never cut.  Such a turn is the only new one of its
+    window; a system turn that leaves no room makes this so for all.
     """
-    stretch = max(1, budget - history)
     rows = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id", "turn", F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     size = F.ceil(F.octet_length("text") / TOKEN_BYTES) + 2
-    rows = (rows.withColumn("size", size).withColumn("place", F.row_number().over(in_order))
-            .withColumn("before", F.sum("size").over(so_far) - F.col("size"))
-            .withColumn("window", F.floor(F.col("before") / stretch)))
+    whole = Window.partitionBy("conv_id")
+    rows = rows.withColumn("place", F.row_number().over(in_order))
+    opening = (F.col("place") == 1) & (F.col("role") == "system")
+    rows = rows.withColumn("size", F.when(opening, 0).otherwise(size)).withColumn(
+        "stretch", F.greatest(F.lit(1), F.floor((budget - history - F.coalesce(F.max(F.when(opening, size)).over(whole), F.lit(0))) / 2)))
+    before = F.sum("size").over(so_far) - F.col("size")
+    rows = rows.withColumn("before", before).withColumn(
+        "window", 2 * F.floor(F.col("before") / F.col("stretch")) + (F.col("size") > F.col("stretch")).cast("int"))
+    # The system turn goes with the first of the others.
+    first = F.min(F.when(~opening, F.col("window"))).over(whole)
+    rows = rows.withColumn("window", F.when(opening, F.coalesce(first, F.lit(0))).otherwise(F.col("window")))
     # Last window first: a frame that only grows costs one step a turn, however long the conversation.
     later = Window.partitionBy("conv_id").orderBy(F.desc("window")).rangeBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("next", F.min(F.struct("before", "window")).over(later))
-    opening = (F.col("place") == 1) & (F.col("role") == "system")
     recent = F.col("next").isNotNull() & ~opening & (F.col("before") >= F.col("next.before") - history)
     # The opening system turn goes to every later window, recent turns to the next one.
     own = F.array(F.col("window"))
     copies = F.when(recent, F.array("window", "next.window")).otherwise(own)
     shown = rows.select("conv_id", "place", "role", "text", F.col("window").alias("first"), F.explode(copies).alias("window"))
-    windows = rows.where("window > 0").select("conv_id", "window").distinct()
+    windows = rows.select("conv_id", "window").distinct()
     openings = rows.where(opening).select("conv_id", "place", "role", "text", F.col("window").alias("first"))
-    shown = shown.unionByName(openings.join(windows, "conv_id"))
+    shown = shown.unionByName(openings.join(windows, "conv_id").where("window > first"))
 
     head = F.concat(F.lit(OPEN), escaped(F.col("role")), F.lit(CLOSE))
     body = escaped(F.col("text"))

@@ -76,7 +76,7 @@ def _packed(rows: int, pack):
         kept: list[list[int]] = []
 
         def row() -> pa.RecordBatch:
-            size = max(map(len, kept))
+            size = max(1, *map(len, kept))
             vectors = np.array([v + [0] * (size - len(v)) for v in kept], np.int64)
             return pa.RecordBatch.from_arrays([pa.array([pickle.dumps(pack(np.array(kept_ids), vectors))], pa.binary())], ["pack"])
 
@@ -143,13 +143,13 @@ def top_matches(vectors: DataFrame, queries: Column, k: int = 10) -> DataFrame:
     the query rows.  Components become whole numbers, floor(1024 x).  Returns
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the
     smaller vec_id, and a query with fewer than ``k`` others gives them all.
-    Vectors that are null or empty or hold a null or non-finite component, and
-    rows without vec_id, take no part.  Shorter vectors count as filled up
-    with zeros.  A row that repeats a vec_id is a candidate of its own.
+    Vectors that are null or hold a null or non-finite component, and rows
+    without vec_id, take no part.  Shorter vectors count as filled up with
+    zeros, so an empty one has score 0 with all others.  A row that repeats a vec_id is a candidate of its own.
     """
     shared_folder(vectors.sparkSession)
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite).select(
+    rows = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite).select(
         F.col("vec_id").cast("long").alias("vec_id"),
         F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE)).alias("vector"), queries.alias("asked"))
     asked = rows.where("asked").dropDuplicates(["vec_id"]).select("vec_id", "vector")

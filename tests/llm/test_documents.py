@@ -191,3 +191,28 @@ def test_chat_windows_read_back_as_written(spark):
     digest = chat.digests(chat.read_back(windows)).where("conv_id = 1").first()
     assert digest.loss_sha256 == hashlib.sha256(("<|end|><|user|>a" + "z" * 400).encode()).hexdigest()
     assert chat.read_back(chat.format_conversations(frame.limit(0))).count() == 0
+
+
+def test_chat_windows_keep_their_budget(spark):
+    # Made-up conversations with equal turn numbers, repeated rows and columns named like the operator's own.
+    draw = random.Random(11)
+    rows, budget = [], 200
+    for conv in range(60):
+        longest = draw.choice((40, 300, 900))
+        if conv % 3:
+            rows.append((conv, 0, "system", "s" * draw.choice((4, 280, 3000)), 1, 2))
+        for turn in range(draw.randint(1, 30)):
+            rows.append((conv, 1 + turn // 2, draw.choice(("user", "assistant")), "ab" * draw.randint(0, longest), 1, 2))
+        rows += [rows[-1]] * (conv % 2)
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, window int, size int")
+    windows = chat.format_conversations(frame, budget, 50)
+    many = 0
+    for r in windows.collect():
+        sizes = [-(-len(piece.split("|>", 1)[1]) // chat.TOKEN_BYTES) + 2 for piece in r.text.split("<|end|>")[:-1]]
+        fresh = len(sizes) - r.repeated
+        assert fresh > 0 and (sum(sizes) <= budget or fresh <= 1 + r.text.startswith("<|system|>"))
+        many += fresh > 1
+    assert many > 50
+    got = {r.conv_id: [tuple(t) for t in r.turns] for r in chat.read_back(windows).collect()}
+    for conv in range(60):
+        assert got[conv] == [x[2:4] for x in sorted((x for x in rows if x[0] == conv), key=lambda x: x[1:4])]

@@ -37,7 +37,7 @@ def test_top_matches_equal_brute_force(spark):
     odd = [(1000, None), (1001, [1.0, None, 0.0, 0.0]), (1002, [float("nan")] * 4), (1003, [])]
     frame = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
     whole = {i: [int(1024 * x // 1) for x in v] for i, v in
-             ((r.vec_id, r.embedding) for r in frame.where("vec_id < 1000").collect())}
+             ((r.vec_id, r.embedding) for r in frame.where("vec_id < 1000").collect())} | {1003: []}
     got: dict[int, list] = {}
     for r in nearest.top_matches(frame, F.col("vec_id") % 50 == 0, 7).orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append((r.vec_id, r.score))
@@ -48,6 +48,28 @@ def test_top_matches_equal_brute_force(spark):
     assert nearest.top_matches(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_top_matches_with_trees_that_split(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LEAF_ROWS", 4)
+    monkeypatch.setattr(nearest, "SHARD_ROWS", 60)
+    draw = random.Random(6)
+    whole = {i: [draw.randint(-3000, 3000) for _ in range(5)] for i in range(400)}
+    # The column names are some that the search uses itself.
+    frame = spark.createDataFrame([(i, [x / 1024 for x in v], i, "x") for i, v in whole.items()],
+                                  "vec_id long, embedding array<double>, score long, pack string").coalesce(2)
+    got: dict[int, list] = {}
+    for r in nearest.top_matches(frame, F.col("vec_id") % 40 == 0, 9).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    for q in range(0, 400, 40):
+        scores = [(i, sum(a * b for a, b in zip(whole[q], v))) for i, v in whole.items() if i != q]
+        assert got[q] == sorted(scores, key=lambda s: (-s[1], s[0]))[:9]
+
+
+def test_empty_vectors_take_part(spark):
+    frame = spark.createDataFrame([(1, []), (2, []), (3, [-1.0])], "vec_id long, embedding array<float>")
+    got = {(r.query_id, r.vec_id): r.score for r in nearest.top_matches(frame, F.lit(True)).collect()}
+    assert got == dict.fromkeys([(1, 2), (1, 3), (2, 1), (2, 3), (3, 1), (3, 2)], 0)
+
+
 def test_urls_by_rule_and_exact_list(spark):
     # Invented addresses.
     hosts = [f"h{i}.net" for i in range(3000)]
