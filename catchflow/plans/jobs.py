@@ -469,6 +469,21 @@ def publish_allocated_trade(spark: SparkSession, source_dir: str, output_dir: st
     return balance
 
 
+def take_over_release(spark: SparkSession, source_dir: str, old_catch: DataFrame, stored: str) -> DataFrame:
+    """Bring allocated trade in folder ``stored`` up to the folder's catch, and return what changes in every zone.
+
+    ``old_catch`` is the catch release that the stored trade was allocated by.
+    Only years with other shares than before are allocated anew and replaced.
+    """
+    old, new = Pipeline(spark, source_dir), Pipeline(spark, source_dir)
+    old.catch = old_catch
+    shared_folder(spark)
+    impact = publishing.release_impact({"old": (old.clean, old.totals()), "new": (new.clean, new.totals())}).checkpoint()
+    if years := publishing.changed_years(old.shares, new.shares):
+        write_by_year(Pipeline(spark, source_dir, years=years).allocated_by_year, stored, years, gathered=True)
+    return impact
+
+
 def rescue_unmatched_trade(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store trade without catch in its own year, allocated by the nearest year, and return it.
 
