@@ -1,28 +1,37 @@
-"""Passages repeated across documents, found by shared word runs, compared word by word and removed but for one copy.
-
-1. Of every ``SPREAD`` consecutive runs of ``GRAM`` words the one with the
-   least hash is an anchor, so two texts that share 20 words in a row share an
-   anchor.  A passage of similarity 0.8 always has so many unchanged words in a
-   row: a changed word alters five of its 5-word shingles, so the least passage
-   that may have one in its middle has more than 20 words on either side.
-2. Each anchor is compared with the document of smallest id that has it, and
-   with no other, so work grows with the number of anchors, however many
-   documents share one.  Of 20 words around an anchor, five lie next to it on
-   one side at least; where neither side agrees, no text is read.
-3. From the anchors both texts are followed word by word to where they part for
+"""Passages repeated across documents: paragraph MinHash, exact comparison, and classes by connected components.
+
+1. A paragraph is any ``GRAM + SPREAD - 1`` = 20 words in a row, taken at every
+   word, as passages begin anywhere.  Its MinHash is the least hash of its runs
+   of ``GRAM`` words.  Neighbouring paragraphs mostly have the same one, so a
+   text has about one for every six words.  One band of one hash is enough for
+   high recall: equal paragraphs always collide, and a passage of similarity
+   0.8 always holds an unchanged paragraph, as a changed word alters five of
+   its 5-word shingles.
+2. A colliding paragraph is joined with the document of smallest id that has it,
+   and with no other, so work grows with the number of paragraphs, however many
+   documents share one.  Copies of whole texts are told by their hashes and not
+   compared at all.
+3. Collisions of a document that follow each other in the same keeper make one
+   stretch.  Near copies often share an edit with some third document; such
+   collisions inside a longer stretch that agrees well are not compared again.
+4. Both texts of a stretch are followed word by word to where they part for
    good, across changed, added and missing words.  The least length and the
-   Jaccard similarity of shingles apply to the whole passage.
+   exact Jaccard similarity of shingles apply to the whole passage.
+5. Passages that overlap in the document that keeps them form one class, found
+   as connected components.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catchflow.llm.components import connected_components
 from catchflow.llm.words import run_hashes, split_words, word_hashes, word_starts
 from catchflow.session import shared_folder
 
@@ -34,9 +43,12 @@ MIN_WORDS = 20
 # Words of either text that a change may take, and words that must agree after it.
 GAP = 16
 AGREE = 3
-# Anchors of this many words are compared at once, with so many words around them.
-BLOCK = 512
+# A stretch is cut after this many words, and compared with so many words around it.
+BLOCK = 4096
 MARGIN = 64
+# Fewest words between two changes in a passage of similarity 0.8.
+WORDS_PER_CHANGE = 45
+STRETCH = "doc_id long, kept_in long, low int, high int, k_low int, k_high int, seeds array<int>"
 SPAN = "doc_id long, version long, removed boolean, first long, last long, start long, stop long, kept_in long, origin long"
 
 
@@ -89,24 +101,59 @@ def _anchors(gram: int, spread: int, first_only: bool):
     return run
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by key, document and place, the first of each key that several documents have."""
-    kept = np.zeros((4, 0), np.int64)
+def _by_first_column(work: Callable[[np.ndarray], pa.RecordBatch]):
+    """Gives ``work`` sorted rows (a column each) so that no value of the first column is divided."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = None
+        for batch in batches:
+            rows = np.stack([c.to_numpy() for c in batch.columns])
+            rows = rows if kept is None else np.concatenate([kept, rows], 1)
+            whole = int(np.searchsorted(rows[0], rows[0, -1])) if rows.shape[1] else 0
+            if whole:
+                yield work(rows[:, :whole])
+            kept = rows[:, whole:]
+        if kept is not None and kept.shape[1]:
+            yield work(kept)
+    return run
 
-    def groups(rows: np.ndarray) -> pa.RecordBatch:
-        at = np.flatnonzero(np.concatenate([[True], rows[0, 1:] != rows[0, :-1]]))
-        use = np.maximum.reduceat(rows[3], at) > rows[1, at]
-        key, doc, place = rows[:3, at[use]]
-        return _batch({"key": key, "kept_in": doc, "origin": place})
 
-    for batch in batches:
-        rows = np.concatenate([kept, np.stack([c.to_numpy() for c in batch.columns])], 1)
-        whole = int(np.searchsorted(rows[0], rows[0, -1])) if rows.shape[1] else 0
-        if whole:
-            yield groups(rows[:, :whole])
-        kept = rows[:, whole:]
-    if kept.shape[1]:
-        yield groups(kept)
+def _shared(rows: np.ndarray) -> pa.RecordBatch:
+    """Of rows sorted by key, document and place, the first of each key that several documents have."""
+    at = np.flatnonzero(np.concatenate([[True], rows[0, 1:] != rows[0, :-1]]))
+    use = np.maximum.reduceat(rows[3], at) > rows[1, at]
+    key, doc, place = rows[:3, at[use]]
+    return _batch({"key": key, "kept_in": doc, "origin": place})
+
+
+def _stretches(gram: int, spread: int):
+    """Stretches to compare, from the collisions (document, keeper, place, place in the keeper) of whole documents."""
+    def work(rows: np.ndarray) -> pa.RecordBatch:
+        doc, keeper, place, origin = rows[:, np.lexsort((rows[3], rows[2], rows[1], rows[0]))]
+        step, moved = np.diff(place), np.diff(place - origin)
+        new = np.concatenate([[True], (doc[1:] != doc[:-1]) | (keeper[1:] != keeper[:-1]) | (step > gram + 2 * spread)
+                              | (np.abs(moved) > GAP) | (place[1:] // BLOCK != place[:-1] // BLOCK)])
+        changed = np.concatenate([[True], (step > spread) | (moved != 0)])
+        at = np.flatnonzero(new)
+        low, high = place[at], np.maximum.reduceat(place, at) + gram
+        k_low, k_high = np.minimum.reduceat(origin, at), np.maximum.reduceat(origin, at) + gram
+        good = np.add.reduceat((changed & ~new).astype(np.int64), at) * WORDS_PER_CHANGE <= high - low
+        # One number line for all documents, so that a running maximum never reaches into the next one.
+        line = np.cumsum(np.concatenate([[0], doc[at][1:] != doc[at][:-1]])) << 32
+        order = np.lexsort((keeper[at], -high, line + low))
+        reach = np.maximum.accumulate(np.concatenate([[-1], np.where(good, line + high, -1)[order][:-1]]))
+        use = np.zeros(len(at), bool)
+        use[order] = reach < (line + high)[order]
+        number = np.cumsum(new) - 1
+        seeds = np.flatnonzero((changed | new) & use[number])
+        ends = np.concatenate([[0], np.cumsum(np.bincount(number[seeds], minlength=len(at))[use])]) * 2
+        both = np.stack([place[seeds], origin[seeds]], 1).ravel().astype(np.int32)
+        # The keeper's ends are rounded, so that many copies ask for the same few stretches of it.
+        bounds = [np.maximum(0, low - MARGIN), high + MARGIN, np.maximum(0, k_low // MARGIN - 1) * MARGIN,
+                  (k_high // MARGIN + 2) * MARGIN]
+        columns = [pa.array(doc[at][use]), pa.array(keeper[at][use]), *(pa.array(b[use].astype(np.int32)) for b in bounds),
+                   pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(both))]
+        return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in STRETCH.split(", ")])
+    return _by_first_column(work)
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,17 +190,17 @@ def _follow(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
         i, j = i + int(skip[0]), j + int(skip[1])
 
 
-def common_passages(a: np.ndarray, b: np.ndarray, shift: int, least: float = SIMILARITY, min_words: int = MIN_WORDS,
-                    gram: int = GRAM) -> list[tuple[int, int, int, int]]:
-    """Passages (first and last + 1 in a, the same in b) around the equal runs where a is ``shift`` words behind b."""
-    i, j = max(0, shift), max(0, -shift)
-    size = max(0, min(len(a) - i, len(b) - j))
-    other = np.concatenate([[-1], np.flatnonzero(a[i:i + size] != b[j:j + size]), [size]])
+def common_passages(a: np.ndarray, b: np.ndarray, seeds: list[tuple[int, int]], least: float = SIMILARITY,
+                    min_words: int = MIN_WORDS) -> list[tuple[int, int, int, int]]:
+    """Passages (first and last + 1 in a, the same in b) around ``seeds``, places in a and b that lie in equal runs."""
     passages, done = [], 0
-    for at in np.flatnonzero(np.diff(other) > gram):
-        x, y = i + int(other[at]) + 1, j + int(other[at]) + 1
-        if x < done:
+    for x, y in seeds:
+        if x < done or x >= len(a) or y >= len(b) or a[x] != b[y]:
             continue
+        room = min(x, y)
+        other = np.flatnonzero(a[x - room:x] != b[y - room:y])
+        back = room - 1 - int(other[-1]) if len(other) else room
+        x, y = x - back, y - back
         before = [(x - p - n, y - q - n, n) for p, q, n in reversed(_follow(a[:x][::-1], b[:y][::-1]))]
         runs = np.array(before + _follow(a[x:], b[y:]), np.int64)
         runs[len(before):, :2] += (x, y)
@@ -167,18 +214,21 @@ def common_passages(a: np.ndarray, b: np.ndarray, shift: int, least: float = SIM
             good = np.flatnonzero((same >= least * (every - same)) & (sizes.min(1) >= min_words))
             if len(good):
                 passages.append((int(begin[k, 0]), int(end[k + good[-1], 0]), int(begin[k, 1]), int(end[k + good[-1], 1])))
+                if k + good[-1] == len(runs) - 1:
+                    break
     return passages
 
 
-def _compare(least: float, min_words: int, gram: int):
+def _compare(least: float, min_words: int):
     """Passages that two stretches share: a row for the copy and one for the document that keeps it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, low, version, at, words, kept_in, k_low, k_version, k_at, k_words, shift in zip(
+            for doc, low, version, at, words, kept_in, k_low, k_version, k_at, k_words, seeds in zip(
                     *(c.to_pylist() for c in batch.columns)):
                 a, b = word_hashes(words.split()), word_hashes(k_words.split())
-                found = common_passages(a, b, shift + k_low - low, least, min_words, gram)
+                starts = [(x - low, y - k_low) for x, y in zip(seeds[::2], seeds[1::2])]
+                found = common_passages(a, b, starts, least, min_words)
                 if not found:
                     continue
                 begins, k_begins = (np.append(word_starts(w), len(w)) + s for w, s in ((words, at), (k_words, k_at)))
@@ -222,45 +272,66 @@ def _without(spans: list[dict], removed: list[dict]) -> Iterator[dict]:
 
 
 def _whole(min_words: int):
-    """The passages of each text from all its spans."""
+    """The passages of each text from all its spans, with the places in keeping documents that each takes part in."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc, version, spans in zip(*(c.to_pylist() for c in batch.columns)):
                 removed = _joined([s for s in spans if s["removed"]])
                 kept = _without(_joined([s for s in spans if not s["removed"]]), removed)
-                for s in [*removed, *(k for k in kept if k["last"] - k["first"] >= min_words)]:
-                    rows.append((doc, version, s["start"], s["stop"], s["last"] - s["first"], s["origin"], s["kept_in"],
-                                 s["removed"]))
+                whole = sorted([*removed, *(k for k in kept if k["last"] - k["first"] >= min_words)], key=lambda s: s["first"])
+                places, firsts = [set() for _ in whole], [s["first"] for s in whole]
+                for s in spans:
+                    for n in range(max(0, bisect_right(firsts, s["first"]) - 1), bisect_left(firsts, s["last"])):
+                        if whole[n]["last"] > s["first"]:
+                            places[n].add((s["kept_in"], s["origin"]))
+                for s, met in zip(whole, places):
+                    met = [{"doc": d, "at": o} for d, o in sorted(met)]
+                    rows.append((doc, version, s["start"], s["stop"], s["last"] - s["first"], s["kept_in"], s["removed"], met))
             columns = list(zip(*rows)) or [()] * 8
-            kinds = [pa.int64()] * 7 + [pa.bool_()]
+            place = pa.list_(pa.struct([("doc", pa.int64()), ("at", pa.int64())]))
+            kinds = [*[pa.int64()] * 6, pa.bool_(), place]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [
-                "doc_id", "version", "start", "stop", "n_words", "origin", "kept_in", "removed"])
+                "doc_id", "version", "start", "stop", "n_words", "kept_in", "removed", "places"])
     return run
 
 
+def _copies(documents: DataFrame, min_words: int) -> DataFrame:
+    """Documents whose whole text a smaller id has too, with that id; ids with several texts are not among them."""
+    text = F.col("text").cast("string")
+    texts = documents.select(
+        F.col("doc_id").cast("long"), F.xxhash64(text).alias("version"), F.hash(text).alias("check"),
+        F.octet_length(text).cast("long").alias("size"), F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).alias("words"))
+    single = texts.groupBy("doc_id").agg(
+        F.min("version").alias("version"), F.max("version").alias("other"), F.min("check").alias("check"),
+        F.max("size").alias("size"), F.max("words").cast("long").alias("words"))
+    single = single.where((F.col("version") == F.col("other")) & (F.col("words") >= min_words)).drop("other")
+    same = ["version", "check", "size"]
+    # Stored, so that the join can split a text that very many documents have.
+    groups = single.groupBy(same).agg(F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last")).where(
+        "last > kept_in").drop("last").checkpoint()
+    return single.join(groups, same).where("doc_id > kept_in").checkpoint()
+
+
 def _found(documents: DataFrame, similarity: float, min_words: int) -> DataFrame:
     """The passages with ``version``, a hash that tells texts of the same id apart."""
     shared_folder(documents.sparkSession)
     gram = max(1, min(GRAM, min_words))
     spread = max(1, min(SPREAD, min_words - gram + 1))
-    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
+    documents = documents.where("doc_id is not null")
+    copies = _copies(documents, min_words)
+    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     firsts = rows.mapInArrow(_anchors(gram, spread, True), "key long, doc_id long, place long, last long")
-    # Stored, so that the join can split an anchor that very many documents have.
+    # Stored, so that the join can split a paragraph that very many documents have.
     shared = (firsts.repartition("key").sortWithinPartitions("key", "doc_id", "place")
-              .mapInArrow(_shared, "key long, kept_in long, origin long").checkpoint())
+              .mapInArrow(_by_first_column(_shared), "key long, kept_in long, origin long").checkpoint())
     every = rows.mapInArrow(_anchors(gram, spread, False), "key long, doc_id long, place long")
     sides = [(F.col("place").bitwiseAND(s) != 0) & (F.col("place").bitwiseXOR(F.col("origin")).bitwiseAND(s) == 0)
              for s in (0xFF00, 0xFF)]
     met = every.join(shared, "key").where((F.col("doc_id") > F.col("kept_in")) & (sides[0] | sides[1]))
-    place, origin = (F.shiftright(c, 16).cast("int") for c in ("place", "origin"))
-    met = met.select("doc_id", "kept_in", (place - origin).alias("shift"), origin.alias("origin"))
-    met = met.groupBy("doc_id", "kept_in", "shift", F.floor(F.col("origin") / BLOCK).alias("block")).agg(
-        F.min("origin").alias("low"), F.max("origin").alias("high"))
-    end = F.col("high") + gram + MARGIN
-    met = met.select("doc_id", "kept_in", "shift", F.greatest(F.lit(0), F.col("low") - MARGIN).alias("k_low"),
-                     end.alias("k_high"), F.greatest(F.lit(0), F.col("low") + F.col("shift") - MARGIN).alias("low"),
-                     (end + F.col("shift")).alias("high")).checkpoint()
+    met = met.select("doc_id", "kept_in", F.shiftright("place", 16).alias("place"), F.shiftright("origin", 16).alias("origin"))
+    met = met.join(copies, "doc_id", "left_anti").repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(
+        _stretches(gram, spread), STRETCH).checkpoint()
     wanted = met.select(F.col("doc_id").alias("id"), "low", "high").union(met.select("kept_in", "k_low", "k_high")).distinct()
     wanted = wanted.groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("wanted"))
     texts = rows.join(wanted, rows["doc_id"] == wanted["id"]).select("id", F.xxhash64("text").alias("version"), "text", "wanted")
@@ -270,28 +341,37 @@ def _found(documents: DataFrame, similarity: float, min_words: int) -> DataFrame
     pairs = met.join(keeper, ["kept_in", "k_low", "k_high"]).join(
         slices.withColumnRenamed("id", "doc_id"), ["doc_id", "low", "high"])
     spans = pairs.select("doc_id", "low", "version", "at", "words", "kept_in", "k_low", "k_version", "k_at", "k_words",
-                         "shift").mapInArrow(_compare(similarity, min_words, gram), SPAN).distinct()
-    spans = spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct(
+                         "seeds").mapInArrow(_compare(similarity, min_words), SPAN)
+    zero = F.lit(0).cast("long")
+    whole = [copies["version"], F.lit(True), zero, copies["words"], zero, copies["size"], copies["kept_in"], zero]
+    spans = spans.union(copies.select("doc_id", *whole)).union(copies.select("kept_in", whole[0], F.lit(False), *whole[2:]))
+    spans = spans.distinct().groupBy("doc_id", "version").agg(F.collect_list(F.struct(
         "removed", "first", "last", "start", "stop", "kept_in", "origin")).alias("spans"))
     return spans.mapInArrow(_whole(min_words), "doc_id long, version long, start long, stop long, n_words long, "
-                                               "origin long, kept_in long, removed boolean")
+                                               "kept_in long, removed boolean, places array<struct<doc: long, at: long>>")
 
 
 def repeated_passages(documents: DataFrame, similarity: float = SIMILARITY, min_words: int = MIN_WORDS) -> DataFrame:
     """Every passage of at least ``min_words`` words that other documents hold too, alike or nearly.
 
     One row per passage of a document: ``doc_id``, ``start`` and ``stop``
-    (bytes of the UTF-8 text), ``n_words``, ``class_id`` (equal for copies that
-    begin alike), ``kept_in`` (smallest doc_id that holds any of it) and
-    ``removed`` (false in the document that keeps it).  Words are compared with
-    A-Z in lower case.  Null, empty and blank texts have no passages;
-    repetition within one document does not count; rows with a null doc_id are
-    left out.  If an id occurs twice, its rows count as one document.  A
-    passage is missed if each of its anchors also stands in a document of
-    smaller id that does not hold the passage.
+    (bytes of the UTF-8 text), ``n_words``, ``class_id`` (equal for passages
+    that chains of shared text connect), ``kept_in`` (smallest doc_id that
+    holds any of it) and ``removed`` (false in the document that keeps it).
+    Words are compared with A-Z in lower case.  A document whose whole text a
+    smaller id has is one passage.  Null, empty and blank texts have no
+    passages; repetition within one document does not count; rows with a null
+    doc_id are left out.  If an id occurs twice, its rows count as one
+    document.  A passage is missed if each of its paragraphs also stands in a
+    document of smaller id that does not hold the passage.
     """
-    return _found(documents, similarity, min_words).select(
-        "doc_id", "start", "stop", "n_words", F.xxhash64("kept_in", "origin").alias("class_id"), "kept_in", "removed")
+    found = _found(documents, similarity, min_words).withColumn(
+        "places", F.transform("places", lambda p: F.xxhash64(p["doc"], p["at"]))).withColumn(
+        "place", F.col("places")[0]).checkpoint()
+    links = found.where(F.size("places") > 1).select("place", F.explode("places").alias("other"))
+    classes = connected_components(links).distinct().checkpoint()
+    return found.join(classes, found["place"] == classes["node"], "left").select(
+        "doc_id", "start", "stop", "n_words", F.coalesce("component", "place").alias("class_id"), "kept_in", "removed")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -107,7 +107,7 @@ def test_an_anchor_of_many_documents_is_compared_with_one():
     count = 1000
     rows = passages._batch({"key": np.repeat([5, 6], [count, 1]), "doc_id": np.arange(count + 1), "place": np.arange(count + 1),
                             "last": np.arange(count + 1)})
-    assert [r for b in passages._shared(iter([rows])) for r in b.to_pylist()] == [{"key": 5, "kept_in": 0, "origin": 0}]
+    assert [r for b in passages._by_first_column(passages._shared)(iter([rows])) for r in b.to_pylist()] == [{"key": 5, "kept_in": 0, "origin": 0}]
 
 
 def test_benchmark_hits_equal_brute_force(spark, documents, texts, nothing):
