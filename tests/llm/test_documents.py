@@ -103,6 +103,36 @@ def test_passages_with_a_changed_word_are_cut_whole(spark):
     assert all(left[i] == (text if i < 1000 else f"{_prose(3000 + i, 60)} {_prose(6000 + i, 60)}") for i, text in rows)
 
 
+def test_shared_runs_equal_all_pairs_among_near_copies(spark):
+    # Made-up texts: near copies that share some of their changes, passages that move between texts, and whole copies.
+    draw, size = random.Random(21), passages.MIN_WORDS
+    base, other = _prose(700, 600).split(), [_prose(710 + n, 30 + 10 * n).split() for n in range(6)]
+    texts = {}
+    for i in range(60):
+        words = list(base) if i % 2 else _prose(720 + i, 300).split()
+        for at in draw.sample(range(0, len(words), 50), 5):
+            words[at + 7:at + 8] = draw.choice(([], ["CHANGED"], [words[at + 7], "ADDED"]))
+        for n in draw.sample(range(6), 2):
+            at = draw.randrange(len(words))
+            words[at:at] = other[n]
+        texts[i] = " ".join(words)
+    texts |= {100 + i: texts[i] for i in range(10)}
+    rows = passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    covered = {i: set() for i in texts}
+    for r in (r for r in rows if r.removed):
+        before = len(texts[r.doc_id].encode()[:r.start].split())
+        covered[r.doc_id] |= set(range(before, before + r.n_words))
+    seen, shared, found = set(), 0, 0
+    for i, text in sorted(texts.items()):
+        words = text.lower().split()
+        windows = [tuple(words[k:k + size]) for k in range(len(words) - size + 1)]
+        copied = {k + n for k, w in enumerate(windows) if w in seen for n in range(size)}
+        shared, found = shared + len(copied), found + len(copied & covered[i])
+        seen |= set(windows)
+    assert found >= 0.98 * shared > 10_000
+    assert len({r.class_id for r in rows if r.doc_id % 2 and r.doc_id < 60 and r.n_words > 400}) == 1
+
+
 def test_an_anchor_of_many_documents_is_compared_with_one():
     count = 1000
     rows = passages._batch({"key": np.repeat([5, 6], [count, 1]), "doc_id": np.arange(count + 1), "place": np.arange(count + 1),
