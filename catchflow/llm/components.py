@@ -4,10 +4,10 @@ Alternates two rewrites of the edge list until it no longer changes: *large
 star* links every larger neighbour of a node to the smallest node it knows,
 *small star* does the same for the smaller neighbours.  Both keep components
 intact and end with every node linked to the smallest of its component, in a
-number of rounds that grows with the logarithm of the graph.  Minima are
-summed before the shuffle, so a node with very many neighbours is no hot spot,
-and each round is written to the shared checkpoint folder, so a lost executor
-costs no more than one round.
+number of rounds that grows with the logarithm of the graph.  The neighbours
+of a node are spread over ``SPREAD`` keys whose minima are combined, so one with
+very many neighbours is no hot spot, and each round is written to the shared
+checkpoint folder, so a lost executor costs no more than one round.
 """
 
 from __future__ import annotations
@@ -17,22 +17,26 @@ from pyspark.sql import functions as F
 
 from catchflow.session import shared_folder
 
+# Keys that the neighbours of one node are dealt to.
+SPREAD = 64
 
-def _to_smallest(directed: DataFrame) -> DataFrame:
-    """(node, least) for every node of ``directed`` (node, other), the node itself included."""
-    return directed.groupBy("node").agg(F.least(F.first("node"), F.min("other")).alias("least"))
+
+def _with_least(directed: DataFrame) -> DataFrame:
+    """(node, other, least): every edge with the smallest among its ``node`` and all neighbours of that."""
+    spread = directed.withColumn("part", F.pmod(F.xxhash64("other"), F.lit(SPREAD)))
+    parts = spread.groupBy("node", "part").agg(F.min("other").alias("least"))
+    least = parts.groupBy("node").agg(F.least("node", F.min("least")).alias("least"), F.collect_list("part").alias("parts"))
+    return spread.join(least.select("node", "least", F.explode("parts").alias("part")), ["node", "part"])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.union(edges.select("other", "node"))
-    return (both.where("other > node").join(_to_smallest(both), "node")
-            .select(F.col("other").alias("node"), F.col("least").alias("other")).where("node != other"))
+    return _with_least(edges.union(edges.select("other", "node"))).where("other > node").select(
+        F.col("other").alias("node"), F.col("least").alias("other"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    least = _to_smallest(edges)
-    onward = edges.join(least, "node").select(F.col("other").alias("node"), F.col("least").alias("other"))
-    return onward.union(least.select("node", F.col("least").alias("other"))).where("node != other").distinct()
+    return _with_least(edges).select(F.explode(F.array("node", "other")).alias("node"), F.col("least").alias("other")).where(
+        "node != other").distinct()
 
 
 def _state(edges: DataFrame) -> tuple:

@@ -133,6 +133,12 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark passage; columns stay, rows with a null id are kept."""
-    hits = benchmark_hits(documents, benchmark).where("n_hit > 0").select(F.col("doc_id").alias("_hit")).distinct()
-    return documents.join(hits, documents["doc_id"] == hits["_hit"], "left_anti")
+    """The rows whose text holds no benchmark passage, with all their columns.
+
+    Each row is judged by its own text, also where ids are null or repeated.
+    """
+    # A struct with a null inside equals another such struct, so rows without an id find their hits too.
+    row = F.struct(documents["doc_id"], F.xxhash64(documents["text"].cast("string")).alias("version"))
+    hits = benchmark_hits(documents.select(row.alias("doc_id"), "text"), benchmark).where("n_hit > 0")
+    hits = hits.select(F.col("doc_id").alias("_hit")).distinct()
+    return documents.join(hits, row == hits["_hit"], "left_anti")

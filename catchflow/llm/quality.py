@@ -165,14 +165,30 @@ def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """
     shared_folder(documents.sparkSession)
     read = with_statistics(documents).checkpoint()
-    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").alias("label"))
-    labelled = read.join(known, "doc_id").where(fold(F.col("doc_id")) != 2)
-    scores = scored(read, fit(labelled, fold(F.col("doc_id")) == 3), "doc_id")
+    scores = scored(read, _learned(read, labels), "doc_id")
     return scores.select("doc_id", (fold(F.col("doc_id")) == 2).alias("held_out"), "score",
                          (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
 
 
+def _learned(read: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on the labelled rows of ``read`` (doc_id, statistics) outside fold 2."""
+    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").alias("label"))
+    labelled = read.join(known, "doc_id").where(fold(F.col("doc_id")) != 2)
+    return fit(labelled, fold(F.col("doc_id")) == 3)
+
+
 def of_good_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier accepts, with all their columns."""
-    bad = quality_scores(documents, labels).where("predicted = 0").select(F.col("doc_id").alias("_bad")).distinct()
-    return documents.join(bad, documents["doc_id"] == bad["_bad"], "left_anti")
+    """The rows whose text the classifier accepts, with all their columns.
+
+    The model is that of :func:`quality_scores`.  Each row is judged by its own
+    text, also where ids are null or repeated, in one pass without a shuffle.
+    """
+    shared_folder(documents.sparkSession)
+    taught = documents.select("doc_id", "text").join(labels.select("doc_id"), "doc_id", "left_semi")
+    model = _learned(with_statistics(taught).checkpoint(), labels)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(np.array([statistics(t.as_py()) for t in texts]).reshape(-1, STATISTICS)))
+
+    return documents.where(score(F.col("text").cast("string")) >= ACCEPTED)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -64,6 +65,24 @@ def test_near_duplicates_are_removed_by_row_where_ids_repeat(spark):
         [(1, copy), (2, other), (3, last), (None, copy), (None, copy)], key=str)
 
 
+def test_quality_and_benchmark_stages_judge_rows_not_ids(spark):
+    # Made-up texts: shouting is labelled poor; one benchmark passage stands in three rows.
+    good, poor = ([_prose(k + i, 60) for i in range(120)] for k in (400, 600))
+    poor = [t.upper().replace(" ", "!! ") for t in poor]
+    rows = list(enumerate([t for pair in zip(good, poor) for t in pair]))
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i, _ in rows], "doc_id long, quality int")
+    odd = [(0, poor[0]), (None, poor[1]), (None, good[1]), (1, good[2]), (1, good[2])]
+    left = quality.of_good_quality(spark.createDataFrame(rows + odd, "doc_id long, text string"), labels).collect()
+    assert sorted(map(tuple, left), key=str) == sorted(
+        [r for r in rows if not r[0] % 2] + [(None, good[1]), (1, good[2]), (1, good[2])], key=str)
+
+    benchmark = spark.createDataFrame([(1, _prose(800, 20))], "item_id long, text string")
+    copied = f"{good[0]} {_prose(800, 20)}"
+    rows = [(5, copied), (5, good[1]), (None, copied), (None, good[2]), (None, None), (6, None), (6, copied)]
+    left = decontamination.without_benchmark(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(5, good[1]), (None, good[2]), (None, None), (6, None)], key=str)
+
+
 def test_balls_meet_for_every_pair_within_four_bits(spark):
     draw = random.Random(5)
     pairs = []
@@ -174,6 +193,8 @@ def test_short_items_add_no_runs_to_long_ones(spark):
 
 def test_shards_move_only_to_the_new_one(documents, texts):
     rows = sharding.assign_shards(documents, 5).collect()
+    data = {i: (t or "").encode() for i, t in texts.items()}
+    assert {r.doc_id: (r.size, r.text_crc32) for r in rows} == {i: (len(d) + 16, zlib.crc32(d)) for i, d in data.items()}
     assert len(rows) == len(texts)
     assert all(r.grown_shard in (r.shard, 5) and 0 <= r.shard < 5 for r in rows)
     for shard in range(5):
