@@ -5,17 +5,24 @@ hosts of the corpus are known, these are put into a second filter, the listed
 hosts that this one catches by mistake into a third, and so on until no
 mistake is left.  The first filter that lacks a host then tells whether it is
 listed, exactly and without a join.
+
+A hash deals the hosts to parts of about a million, and one task builds the
+whole cascade of a part.  The driver gathers only the packed filters and
+broadcasts them in slices of limited size; the pages whose hosts belong to a
+slice are judged with it.  A list of any length is thus filtered exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catchflow.llm.words import MIX, mixed
 from catchflow.session import shared_folder
 
 # Rules as (verdict, host with path); the longest that fits a URL decides.
@@ -30,8 +37,9 @@ RULES = (
 UNWANTED_NAMES = ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
 BITS_PER_KEY = 10
 PROBES = 5
-# A cascade is sent to every executor, so a longer list is refused.
-MAX_FILTER_BYTES = 256 << 20
+# Hosts of the corpus that share a cascade, and the most bytes of filters that one broadcast holds.
+PART_HOSTS = 1_000_000
+SLICE_BYTES = 128 << 20
 
 
 def with_host_and_path(pages: DataFrame) -> DataFrame:
@@ -42,55 +50,83 @@ def with_host_and_path(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", F.coalesce(host, F.lit("")).alias("host"), F.coalesce(path, F.lit("")).alias("path"))
 
 
-def _bits(hashes: np.ndarray, level: int, size: int) -> np.ndarray:
-    """A row of ``PROBES`` bit numbers for each 64-bit hash; every level has its own."""
-    mixed = hashes.astype(np.int64).view(np.uint64) * np.uint64(2 * level + 0x9E3779B97F4A7C15)
-    first, step = mixed >> np.uint64(32), (mixed & np.uint64(0xFFFFFFFF)) | np.uint64(1)
-    return (first[:, None] + np.arange(PROBES, dtype=np.uint64) * step[:, None]) % np.uint64(size)
+def _passes(bits: np.ndarray, level: int, keys: np.ndarray) -> np.ndarray:
+    """Whether a filter lets each key through."""
+    at = _places(keys, level, len(bits) * 8)
+    return ((bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1).all(1)
 
 
-def contains(levels: Sequence[np.ndarray], hashes: np.ndarray) -> np.ndarray:
-    """Whether each hash is listed: the number of filters passed before the first miss is odd."""
-    passed, alive = np.zeros(len(hashes), np.int64), np.ones(len(hashes), bool)
-    for level, bits in enumerate(levels):
-        at = _bits(hashes, level, len(bits) * 8)
-        alive &= ((bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1).all(1)
-        passed += alive
-    return passed % 2 == 1
+def _places(keys: np.ndarray, level: int, size: int) -> np.ndarray:
+    """A row of ``PROBES`` bit numbers for each key, a row of two 64-bit hashes; every level has its own."""
+    first = mixed(keys[:, 0] + MIX * np.full(1, level, np.uint64))
+    step = mixed(keys[:, 1] ^ first) | np.uint64(1)
+    return (first[:, None] + np.arange(PROBES, dtype=np.uint64) * step[:, None]) % np.uint64(size)
 
 
-def build_cascade(keys: DataFrame) -> list[np.ndarray]:
-    """Filters for ``keys`` (key: 64-bit hash, listed: boolean), one row for every key of the corpus.
+def cascade(inside: np.ndarray, outside: np.ndarray) -> list[np.ndarray]:
+    """Packed filters that tell the keys ``inside`` from those ``outside``.
 
     Each level holds the keys that passed all levels before on the wrong side.
-    Executors set the bits; the driver gathers the filters, whose size is
-    checked first.
     """
     levels: list[np.ndarray] = []
-    inside, outside = keys.where("listed").select("key"), keys.where("not listed").select("key")
-    while count := inside.count():
-        level, size = len(levels), max(64, -(-count * BITS_PER_KEY // 64) * 64)
-        if size // 8 + sum(map(len, levels)) > MAX_FILTER_BYTES:
-            raise ValueError(f"{count} keys need a filter of more than {MAX_FILTER_BYTES} bytes; filter them in parts")
-
-        def places(batches, level=level, size=size):
-            for frame in batches:
-                bits = np.unique(_bits(frame["key"].to_numpy(), level, size)).astype(np.int64)
-                yield pd.DataFrame({"byte": bits >> 3, "value": 1 << (bits & 7)})
-
-        found = inside.mapInPandas(places, "byte long, value long").groupBy("byte").agg(
-            F.bit_or("value").alias("value")).toPandas()
-        bits = np.zeros(size // 8, np.uint8)
-        bits[found["byte"].to_numpy(np.int64)] = found["value"].to_numpy(np.uint8)
+    while len(inside):
+        flags = np.zeros(max(64, -(-len(inside) * BITS_PER_KEY // 64) * 64), bool)
+        flags[_places(inside, len(levels), len(flags)).ravel()] = True
+        bits = np.packbits(flags, bitorder="little")
+        inside, outside = outside[_passes(bits, len(levels), outside)], inside
         levels.append(bits)
+    return levels
 
-        def mistaken(batches, level=level, bits=bits):
-            for frame in batches:
-                at = _bits(frame["key"].to_numpy(), level, len(bits) * 8)
-                yield frame[((bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1).all(1)]
 
-        inside, outside = outside.mapInPandas(mistaken, "key long").checkpoint(), inside
-    return levels
+def contains(levels: Sequence[np.ndarray], keys: np.ndarray) -> np.ndarray:
+    """Whether each key is listed: the number of filters passed before the first miss is odd."""
+    passed, alive = np.zeros(len(keys), np.int64), np.ones(len(keys), bool)
+    for level, bits in enumerate(levels):
+        alive &= _passes(bits, level, keys)
+        passed += alive
+    return passed % 2 == 1
+
+
+def _keys(frame: pd.DataFrame) -> np.ndarray:
+    return frame[["first", "second"]].to_numpy(np.int64).view(np.uint64)
+
+
+def build_filters(hosts: DataFrame, parts: int) -> DataFrame:
+    """(part, levels) from ``first``, ``second``, ``part`` and ``listed`` of every host of the corpus."""
+    def build(frame: pd.DataFrame) -> pd.DataFrame:
+        keys, listed = _keys(frame), frame["listed"].to_numpy(bool)
+        levels = [bits.tobytes() for bits in cascade(keys[listed], keys[~listed])]
+        return pd.DataFrame({"part": frame["part"].iloc[:1], "levels": [levels]})
+
+    return hosts.repartition(parts, "part").groupBy("part").applyInPandas(build, "part long, levels array<binary>")
+
+
+def _slices(filters: DataFrame, parts: int) -> Iterator[tuple[int, int]]:
+    """First and last part of every slice; together they cover all parts."""
+    size = F.aggregate("levels", F.lit(0), lambda total, bits: total + F.length(bits))
+    sizes = dict(filters.select("part", size).collect())
+    first = held = 0
+    for part in range(parts):
+        if part > first and held + sizes.get(part, 0) > SLICE_BYTES:
+            yield first, part - 1
+            first, held = part, 0
+        held += sizes.get(part, 0)
+    yield first, parts - 1
+
+
+def _with_listed(pages: DataFrame, filters: DataFrame) -> DataFrame:
+    """``pages`` with whether the filters hold their ``key``, the hashes and part of the host."""
+    levels = {r.part: [np.frombuffer(bits, np.uint8) for bits in r.levels] for r in filters.collect()}
+    sent = pages.sparkSession.sparkContext.broadcast(levels)
+
+    @F.pandas_udf("boolean")
+    def is_listed(frame: pd.DataFrame) -> pd.Series:
+        keys, part, found = _keys(frame), frame["part"].to_numpy(), np.zeros(len(frame), bool)
+        for one in np.unique(part):
+            found[part == one] = contains(sent.value.get(one, ()), keys[part == one])
+        return pd.Series(found)
+
+    return pages.withColumn("unwanted", is_listed("key"))
 
 
 def fitting_rule(rules: Sequence[tuple[str, str]], host: Column, path: Column) -> Column:
@@ -110,20 +146,25 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[tuple[str, s
     ``listed``.  Returns ``page_id``, ``host``, ``path``, ``rule`` (null if
     none fits) and ``verdict``: the rule's, else ``block`` for a listed host
     and ``allow`` for any other.  A null URL has an empty host and path.
+    Repeated rows keep a row each, other columns are ignored, and an empty
+    list blocks nothing.
     """
     shared_folder(pages.sparkSession)
-    parts = with_host_and_path(pages)
-    known = parts.select("host", F.lit(False).alias("listed")).union(
+    read = with_host_and_path(pages)
+    known = read.select("host", F.lit(False).alias("listed")).union(
         listed.where("host is not null").select("host", F.lit(True).alias("listed")))
-    keys = known.groupBy(F.xxhash64("host").alias("key")).agg(F.max("listed").alias("listed")).checkpoint()
-    levels = pages.sparkSession.sparkContext.broadcast(build_cascade(keys))
-
-    @F.pandas_udf("boolean")
-    def is_listed(key: pd.Series) -> pd.Series:
-        return pd.Series(contains(levels.value, key.to_numpy()))
-
-    judged = parts.withColumn("fit", fitting_rule(rules, F.col("host"), F.col("path"))).withColumn(
-        "unwanted", is_listed(F.xxhash64("host")))
+    # Two independent hashes, so that hosts which share one of them are still told apart.
+    hashes = F.xxhash64("host").alias("first"), F.xxhash64(F.lit(1), "host").alias("second")
+    hosts = known.groupBy(*hashes).agg(F.max("listed").alias("listed")).checkpoint()
+    parts = -(-hosts.count() // PART_HOSTS) or 1
+    part = F.pmod("first", F.lit(parts)).alias("part")
+    filters = build_filters(hosts.select("*", part), parts).checkpoint()
+
+    keyed = read.select("*", *hashes).select("page_id", "host", "path", F.struct("first", "second", part).alias("key"))
+    judged = reduce(DataFrame.union, [
+        _with_listed(keyed.where(F.col("key.part").between(*ends)), filters.where(F.col("part").between(*ends)))
+        for ends in _slices(filters, parts)])
+    judged = judged.withColumn("fit", fitting_rule(rules, F.col("host"), F.col("path")))
     method = F.when(F.col("unwanted"), "block").otherwise("allow")
     return judged.select("page_id", "host", "path", F.col("fit.rule").alias("rule"),
                          F.coalesce("fit.verdict", method).alias("verdict"))

@@ -6,6 +6,7 @@ import array
 import os
 import random
 
+import numpy as np
 import pytest
 import tokenizers
 from pyspark.sql import functions as F
@@ -82,3 +83,23 @@ def test_urls_by_rule_and_exact_list(spark):
     assert (got[9001].host, got[9001].path, got[9002].host) == ("", "", "")
     assert [(got[i].rule, got[i].verdict) for i in range(9003, 9008)] == [
         ("example.org/es/", "block"), (None, "allow"), ("example.org/en/1", "block"), ("org/", "allow"), ("com/de/", "block")]
+
+
+def test_long_host_lists_are_filtered_in_parts_and_slices(spark, monkeypatch):
+    monkeypatch.setattr(urls, "PART_HOSTS", 300)
+    monkeypatch.setattr(urls, "SLICE_BYTES", 500)
+    # Invented addresses; repeated rows, and columns named like the operator's own.
+    pages = spark.range(4000).selectExpr("id page_id", "concat('http://h', id % 3000, '.net') url", "1 part", "2 key", "3 host")
+    listed = spark.range(0, 9000, 3).selectExpr("concat('h', id, '.net') host", "0 listed")
+    got = urls.judge_urls(pages.union(pages.limit(5)), listed)
+    assert got.count() == 4005
+    assert got.where("(verdict = 'block') != (page_id % 3000 % 3 = 0)").count() == 0
+    assert urls.judge_urls(pages, listed.limit(0)).where("verdict = 'allow'").count() == 4000
+    assert urls.judge_urls(pages.limit(0), listed).count() == urls.judge_urls(pages.limit(0), listed.limit(0)).count() == 0
+
+
+def test_keys_that_share_a_hash_are_told_apart():
+    keys = np.array([[a, b] for a in range(40) for b in range(40)], np.uint64)
+    listed = keys.sum(1) % 3 == 0
+    levels = urls.cascade(keys[listed], keys[~listed])
+    assert (urls.contains(levels, keys) == listed).all() and len(levels) > 1
