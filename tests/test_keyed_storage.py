@@ -66,8 +66,15 @@ def test_broadcast_shares_need_no_stored_trade(pipeline):
     assert allocation.stored_by_key(pipeline.eligible, pipeline.share_lookup) == (pipeline.eligible, pipeline.share_lookup)
 
 
-def test_rows_are_gathered_by_year_before_they_multiply(pipeline, stored):
-    for eligible, shares in ((pipeline.eligible, pipeline.share_lookup), stored):
-        plan = _plan(allocation.allocate_trade(eligible, shares, by_year=True))
-        # Plans are printed from the last step to the first.
-        assert 0 <= plan.index("Generate explode") < plan.index("Exchange")
+def test_rows_are_gathered_by_year_before_they_multiply(spark, pipeline, stored):
+    plan = _plan(allocation.allocate_trade(pipeline.eligible, pipeline.share_lookup, by_year=True))
+    # Plans are printed from the last step to the first.
+    assert 0 <= plan.index("Generate explode") < plan.index("Exchange")
+    # Joined by key, each row holds all its zones: it is not moved again.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(allocation.allocate_trade(*stored, by_year=True))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "Generate explode" in plan and "Exchange" not in plan

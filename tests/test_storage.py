@@ -91,6 +91,16 @@ def test_many_tasks_write_few_files_per_year(spark):
     assert files.count() <= 10
 
 
+def test_rows_are_not_sorted_to_be_stored_by_year(spark):
+    path = _scratch(spark, "unsorted")
+    rows = spark.range(0, 1000, 1, 2).selectExpr("int(2010 + id % 5) AS year", "id")
+    write_by_year(rows, path, gathered=True)
+    assert spark.read.parquet(path).count() == 1000
+    spark.sql(f"CREATE TABLE stored_unsorted (id BIGINT, year INT) USING parquet PARTITIONED BY (year) LOCATION '{path}'")
+    plan = spark.sql("EXPLAIN INSERT INTO stored_unsorted SELECT id, int(id % 5) FROM range(9)").first()[0]
+    assert "WriteFiles" in plan and "Sort" not in plan
+
+
 def test_csv_with_missing_numbers_quotes_and_other_column_order(spark):
     # Made-up extract as a statistics package writes it: NA for missing, quotes doubled inside quotes.
     path = _scratch(spark, "extract.csv")
