@@ -70,9 +70,14 @@ def repeated_contents(records: DataFrame) -> DataFrame:
     """Each content that several records share: its columns without ``record_id``, and ``copies``.
 
     With record ids, ``kept_id`` is the smallest of them.  Copies are counted
-    before the shuffle, so a record repeated very often is no hot spot.
+    before the shuffle, so a record repeated very often is no hot spot.  As most
+    records occur once, tasks first count hashes and hold whole contents only
+    where a hash occurs again.
     """
     content = [c for c in records.columns if c != "record_id"]
+    content_hash = F.xxhash64(*content)
+    again = records.groupBy(content_hash.alias("_hash")).agg(F.count("*").alias("_times")).where("_times > 1").select("_hash")
+    records = records.join(checked_broadcast(again), content_hash == F.col("_hash"), "left_semi")
     kept = [F.min("record_id").alias("kept_id")] if "record_id" in records.columns else []
     return records.groupBy(*content).agg(F.count("*").alias("copies"), *kept).where("copies > 1")
 

@@ -80,3 +80,13 @@ def test_retained_fish_adds_up_to_the_landings(spark, small_dir):
         F.sum("retained_t").alias("kept"), F.sum("landed_t").alias("landed"), F.sum("imported_t").alias("moved"))
     off = F.abs(F.col("kept") - F.col("landed")) > 1e-5 * (1 + F.col("landed") + F.col("moved"))
     assert flows.where("exported_t > 0").count() and not sums.where(off).count()
+
+
+def test_whole_contents_are_held_only_where_a_hash_occurs_again(spark):
+    rows = spark.createDataFrame([(1, 2019, 1.0), (2, 2019, 1.0), (3, None, None), (4, None, None), (5, 2020, 1.0)],
+                                 "record_id int, year int, live_weight_t double")
+    repeated = record_checks.repeated_contents(rows)
+    assert {(r.year, r.live_weight_t, r.copies, r.kept_id) for r in repeated.collect()} == {(2019, 1.0, 2, 1), (None, None, 2, 3)}
+    plan = repeated._jdf.queryExecution().optimizedPlan().toString()
+    # Plans are printed from the last step to the first.
+    assert plan.index("Aggregate") < plan.index("LeftSemi")
