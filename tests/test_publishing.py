@@ -46,3 +46,15 @@ def test_the_whole_run_reports_lost_rows(spark, small_dir, lossy):
     out = os.path.join(shared_folder(spark), "tests", "lossy_run")
     gaps = {r.output: r.difference_t for r in jobs.distant_water_run(spark, small_dir, out).collect()}
     assert gaps["allocated_trade"] > 0 and gaps["flow_edges"] is None
+
+
+def test_stored_rows_are_released_without_moving_them(spark, small_dir, monkeypatch):
+    write, gathered = jobs.write_by_year, {}
+
+    def recorded(df, path, *args, **options):
+        gathered[os.path.basename(path)] = options.get("gathered", False)
+        write(df, path, *args, **options)
+
+    monkeypatch.setattr(jobs, "write_by_year", recorded)
+    jobs.publish_allocated_trade(spark, small_dir, os.path.join(shared_folder(spark), "tests", "unmoved"))
+    assert gathered == {"allocated_trade_candidate": True, "allocated_trade_released": True}
