@@ -32,22 +32,23 @@ def _entries(rows: DataFrame, keys: list[str], measures: tuple[str, ...],
     return rows.select(*keys, F.inline(F.array(*parts)))
 
 
-def consumption_flows(clean: DataFrame, allocated: DataFrame) -> DataFrame:
+def consumption_flows(clean: DataFrame, imported: DataFrame, exported: DataFrame | None = None) -> DataFrame:
     """What each country keeps of a zone's fish: landings plus imports less exports.
 
     One row per (year, species, zone, country), null an ordinary value.
-    ``allocated`` may be summed by exporter and importer; trade without any
-    catch behind it is left out.  Over all countries the retained fish of a
+    ``imported`` is allocated trade summed by importer and ``exported`` the same
+    trade summed by exporter; without ``exported`` the first is summed by both.
+    Trade without any catch behind it is left out.  Over all countries the retained fish of a
     zone adds up to its landings, since every export is someone's import; one
     country's may be negative where it exports more than the data lets it have.
     """
     keys = ["year", "sciname", "zone_iso3"]
     landed = _entries(clean, keys, FLOW_MEASURES, {"prod_iso3": {"landed_t": "live_weight_t"}})
-    traded = _entries(allocated.where(F.col("dwf").isNotNull()), keys, FLOW_MEASURES, {
-        "importer_iso3c": {"imported_t": "live_weight_t"},
-        "exporter_iso3c": {"exported_t": "live_weight_t"},
-    })
-    flows = landed.unionByName(traded).groupBy(*keys, COUNTRY).agg(*[lenient_sum(m).alias(m) for m in FLOW_MEASURES])
+    caught = F.col("dwf").isNotNull()
+    brought = _entries(imported.where(caught), keys, FLOW_MEASURES, {"importer_iso3c": {"imported_t": "live_weight_t"}})
+    exported = imported if exported is None else exported
+    sent = _entries(exported.where(caught), keys, FLOW_MEASURES, {"exporter_iso3c": {"exported_t": "live_weight_t"}})
+    flows = landed.unionByName(brought).unionByName(sent).groupBy(*keys, COUNTRY).agg(*[lenient_sum(m).alias(m) for m in FLOW_MEASURES])
     kept = F.col("landed_t") + F.col("imported_t") - F.col("exported_t")
     negligible = F.abs(kept) < ROUNDING * F.greatest(*FLOW_MEASURES)
     return flows.withColumn("retained_t", F.when(negligible, 0.0).otherwise(kept))

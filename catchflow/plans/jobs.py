@@ -437,7 +437,9 @@ def consumption_flows(spark: SparkSession, source_dir: str, output_dir: str | No
     """Store what each country keeps of every zone's fish, by year, and return it."""
     path = _out(spark, source_dir, output_dir, "consumption_flows")
     p = Pipeline(spark, source_dir)
-    write_by_year(country_balances.consumption_flows(p.clean, p.totals(FLOW_COLUMNS)), path)
+    # Summed by one country at a time, far fewer rows are spread over the zones than by pairs of them.
+    imported, exported = p.totals(["importer_iso3c"]), p.totals(["exporter_iso3c"])
+    write_by_year(country_balances.consumption_flows(p.clean, imported, exported), path)
     return read_stored(spark, path, schemas.CONSUMPTION_FLOWS)
 
 

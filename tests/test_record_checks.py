@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from catchflow import schemas
 from catchflow.plans import country_balances, jobs, record_checks
+from matching import differences
 
 CLEAN = "year int, prod_iso3 string, sciname string, zone_iso3 string, live_weight_t double, dwf string"
 
@@ -90,3 +91,12 @@ def test_whole_contents_are_held_only_where_a_hash_occurs_again(spark):
     plan = repeated._jdf.queryExecution().optimizedPlan().toString()
     # Plans are printed from the last step to the first.
     assert plan.index("Aggregate") < plan.index("LeftSemi")
+
+
+def test_flows_summed_by_one_country_equal_those_by_pairs(spark, small_dir, monkeypatch):
+    p, summed, totals = jobs.Pipeline(spark, small_dir), [], jobs.Pipeline.totals
+    want = country_balances.consumption_flows(p.clean, p.totals(jobs.FLOW_COLUMNS))
+    monkeypatch.setattr(jobs.Pipeline, "totals", lambda self, by=(), strict=False: summed.append(list(by)) or totals(self, by, strict))
+    got = jobs.consumption_flows(spark, small_dir)
+    assert summed == [["importer_iso3c"], ["exporter_iso3c"]]
+    assert not differences([tuple(r) for r in got.select(*want.columns).collect()], [tuple(r) for r in want.collect()])
