@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from catchflow.operators import allocation
+from catchflow.plans import reports
 from catchflow.plans.jobs import Pipeline
 from matching import differences
 
@@ -78,3 +79,19 @@ def test_rows_are_gathered_by_year_before_they_multiply(spark, pipeline, stored)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "Generate explode" in plan and "Exchange" not in plan
+
+
+def test_shares_of_small_keys_are_stored_once(pipeline, stored):
+    copies = stored[1].table.groupBy("_s_year", "_s_flag", "_s_sciname").count()
+    assert {r["count"] for r in copies.select("count").distinct().collect()} <= {1, allocation.KEY_PARTS}
+    assert copies.where("count = 1").count() > copies.count() / 2
+
+
+def test_the_summary_of_stored_trade_moves_no_split_rows(spark, stored):
+    eligible, shares = stored
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "Exchange" not in _plan(reports.allocated_summary(allocation.with_product_tag(eligible), shares))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
