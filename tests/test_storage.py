@@ -101,6 +101,18 @@ def test_rows_are_not_sorted_to_be_stored_by_year(spark):
     assert "WriteFiles" in plan and "Sort" not in plan
 
 
+def test_repeated_runs_of_zones_take_little_space(spark):
+    # As allocated trade in the order of its keys: every record repeats the zones and shares of its key.
+    rows = spark.range(0, 300_000, 1, 1).selectExpr(
+        "2019 AS year", "'Z' || pmod(hash(id % 60, id div 6000), 150) AS zone",
+        "pmod(xxhash64(id % 60, id div 6000), 1000003) / 1000003 AS share")
+    paths = _scratch(spark, "compact"), _scratch(spark, "plain")
+    write_by_year(rows, paths[0], gathered=True)
+    rows.write.partitionBy("year").option("compression", "snappy").parquet(paths[1])
+    size = [spark.read.format("binaryFile").load(f"{p}/year=2019").agg(F.sum("length")).first()[0] for p in paths]
+    assert size[0] < 0.6 * size[1]
+
+
 def test_csv_with_missing_numbers_quotes_and_other_column_order(spark):
     # Made-up extract as a statistics package writes it: NA for missing, quotes doubled inside quotes.
     path = _scratch(spark, "extract.csv")
