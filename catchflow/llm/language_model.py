@@ -20,6 +20,7 @@ from itertools import chain, groupby, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +38,8 @@ BASE = 1.5
 LEVELS = 110
 # Counts of at most this many words, the most frequent ones, are broadcast.
 FREQUENT = 1 << 17
-# Tokens worked on at a time, but for longer texts.
-PIECE = 1 << 18
+# Bytes of text worked on at a time, but for longer texts.
+PIECE = 3 << 19
 # Different n-grams or words that a task holds before it hands them on.
 HELD = 1 << 19
 # N-grams are counted in 4,096 groups, by the first bits of their hash.
@@ -55,25 +56,41 @@ def tokens(text: str | None) -> list[bytes]:
     return [EDGE, *split_words(text)[1], EDGE]
 
 
-def pieces(texts: pa.Array) -> Iterator[list[list[bytes]]]:
+class Piece:
+    """The tokens of consecutive texts, with a number for each different word, so that it is looked up only once."""
+
+    def __init__(self, texts: pa.Array):
+        # Split at white space, a text between two blanks begins and ends with an edge, as in ``tokens``.
+        spaced = pc.binary_join_element_wise(" ", texts.fill_null(""), " ", "")
+        split = pc.ascii_split_whitespace(pc.ascii_lower(spaced))
+        self.sizes = pc.list_value_length(split).to_numpy().astype(np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        encoded = split.flatten().cast(pa.binary()).dictionary_encode()
+        self.numbers, self.words = encoded.indices.to_numpy(), encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+
+    def at_tokens(self, values: np.ndarray) -> np.ndarray:
+        """The value of its word for each token."""
+        return values[self.numbers]
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """The sum of the tokens' values for each text, without the edge that opens it."""
+        return np.add.reduceat(np.delete(values, self.starts), self.starts - np.arange(len(self.starts)))
+
+
+def pieces(texts: pa.Array) -> Iterator[Piece]:
     """The tokens of consecutive texts, in groups of limited size."""
-    found, size = [], 0
-    for text in texts:
-        found.append(tokens(text.as_py()))
-        size += len(found[-1])
-        if size > PIECE:
-            yield found
-            found, size = [], 0
-    if found:
-        yield found
-
-
-def ngram_keys(texts: list[list[bytes]], order: int) -> tuple[np.ndarray, np.ndarray]:
+    size = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64))
+    ends = [*(np.flatnonzero(np.diff(size // PIECE)) + 1), len(texts)] if len(texts) else []
+    for start, end in zip([0, *ends], ends):
+        yield Piece(texts.slice(start, end - start))
+
+
+def ngram_keys(own: Piece, order: int) -> tuple[np.ndarray, np.ndarray]:
     """For each length up to ``order`` the hash of the n-gram that ends at each token, and which of them exist."""
-    hashes = word_hashes(list(chain.from_iterable(texts)))
-    sizes = np.array([len(t) for t in texts])
-    place = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    keys = [mixed(hashes * MIX)]
+    words = word_hashes(own.words)
+    hashes = own.at_tokens(words)
+    place = np.arange(len(hashes)) - np.repeat(own.starts, own.sizes)
+    keys = [own.at_tokens(mixed(words * MIX))]
     for _ in range(1, order):
         keys.append(mixed(np.concatenate([keys[-1][:1], keys[-1][:-1]]) * MIX + hashes))
     return np.stack(keys), place >= np.arange(order)[:, None]
@@ -113,7 +130,7 @@ def _ngrams(order: int):
         for texts in chain.from_iterable(pieces(batch.column(0)) for batch in batches):
             keys, real = ngram_keys(texts, order)
             # The first edge only opens a text.
-            real[0, np.cumsum([0, *map(len, texts[:-1])])] = False
+            real[0, texts.starts] = False
             for length, own in enumerate(held, 1):
                 own.append(np.unique(keys[length - 1][real[length - 1]], return_counts=True))
                 if sum(len(k) for k, _ in own) > HELD:
@@ -242,11 +259,13 @@ def levels_of(keys: np.ndarray, bits: np.ndarray, low: int, size: int) -> np.nda
     start = ((keys >> BLOCK_SHIFT) - np.uint64(low)) * np.uint64(size)
     level, left = np.zeros(len(keys), np.uint8), np.arange(len(keys))
     for number in range(1, LEVELS):
-        events, place = _events(keys[left], number), start[left]
+        events, hit = _events(keys, number), np.uint8(1)
         for probe in range(PROBES):
-            at = place + _bits(events, probe, size)
-            hit = (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            left, events, place = left[hit], events[hit], place[hit]
+            at = start + _bits(events, probe, size)
+            hit = hit & (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8))
+        # Most keys have all bits of a level, so they are sorted out once a level and not after each bit.
+        hit = np.flatnonzero(hit)
+        keys, start, left = keys[hit], start[hit], left[hit]
         if not len(left):
             break
         level[left] = number
@@ -256,7 +275,8 @@ def levels_of(keys: np.ndarray, bits: np.ndarray, low: int, size: int) -> np.nda
 def with_levels(texts: DataFrame, model: LanguageModel, then: Callable | None = None, schema: str | None = None) -> DataFrame:
     """``texts`` with ``levels``: for each length, a byte for every token with the level of the n-gram that ends there.
 
-    ``then`` may turn each batch of the last pass into one with another ``schema``.
+    ``then`` may turn rows of the last pass into a batch with another ``schema``;
+    it takes the rows, the piece of their tokens and its levels.
     """
     size = 64 * (1 + int(model.events * BITS_PER_EVENT / BLOCKS / 64))
     step, order = max(1, SLICE_BYTES * 8 // size), model.order
@@ -268,20 +288,31 @@ def with_levels(texts: DataFrame, model: LanguageModel, then: Callable | None =
 
         def run(batches: Iterator[pa.RecordBatch], low=low, high=high, shared=shared, final=final) -> Iterator[pa.RecordBatch]:
             bits = np.frombuffer(shared.value, np.uint8)
+
+            def found(keys: np.ndarray, real: np.ndarray | bool) -> np.ndarray:
+                inside = real & (keys >> BLOCK_SHIFT >= low) & (keys >> BLOCK_SHIFT < high)
+                different, which = np.unique(keys[inside], return_inverse=True)
+                levels = np.zeros(keys.shape, np.uint8)
+                levels[inside] = levels_of(different, bits, low, size)[which]
+                return levels
+
             for batch in batches:
-                found = []
+                done = 0
                 for own in pieces(batch.column("text")):
+                    rows = batch.slice(done, len(own.sizes))
+                    done += len(own.sizes)
                     keys, real = ngram_keys(own, order)
-                    real &= (keys >> BLOCK_SHIFT >= low) & (keys >> BLOCK_SHIFT < high)
-                    different, which = np.unique(keys[real], return_inverse=True)
-                    levels = np.zeros(keys.shape, np.uint8)
-                    levels[real] = levels_of(different, bits, low, size)[which]
-                    found += [x.tobytes() for x in np.split(levels, np.cumsum([len(t) for t in own])[:-1], axis=1)]
-                if low:
-                    before = batch.column("levels").to_pylist()
-                    found = [np.bitwise_or(*(np.frombuffer(x, np.uint8) for x in pair)).tobytes() for pair in zip(before, found)]
-                batch = batch.set_column(batch.schema.get_field_index("levels"), "levels", pa.array(found, pa.binary()))
-                yield final(batch) if final else batch
+                    words = np.zeros(len(own.words), np.uint64)
+                    words[own.numbers] = keys[0]
+                    levels = np.concatenate([own.at_tokens(found(words, True))[None], found(keys[1:], real[1:])])
+                    if low:
+                        before = [np.frombuffer(x, np.uint8).reshape(order, -1) for x in rows.column("levels").to_pylist()]
+                        levels |= np.concatenate(before, axis=1)
+                    if final:
+                        yield final(rows, own, levels)
+                        continue
+                    each = [x.tobytes() for x in np.split(levels, own.starts[1:], axis=1)]
+                    yield rows.set_column(rows.schema.get_field_index("levels"), "levels", pa.array(each, pa.binary()))
 
         texts = texts.mapInArrow(run, schema if final else texts.schema)
         if high < BLOCKS:
@@ -289,21 +320,21 @@ def with_levels(texts: DataFrame, model: LanguageModel, then: Callable | None =
     return texts
 
 
-def log_probability(levels: np.ndarray, total: int, spread: list[float]) -> float:
-    """Log10 probability of a text from the levels of its n-grams (length, token).
+def log_probabilities(own: Piece, levels: np.ndarray, total: int, spread: list[float]) -> np.ndarray:
+    """Log10 probability of each text from the levels of its n-grams (length, token).
 
     A word is as likely as its count after the history says, mixed with its
     likelihood after a shorter history in proportion to how many different
     words follow the longer one.  ``total`` is the sum of all single words'
     counts plus one each, and one for unknown words.
     """
-    counts = COUNT_OF_LEVEL[levels]
-    chance = (counts[0, 1:] + 1) / total
-    for power, history, seen in zip(spread, counts, counts[1:]):
-        history = history[:-1]
-        new = np.where(history > 0, history ** power, 1)
-        chance = (np.minimum(seen[1:], history) + new * chance) / (history + new)
-    return float(np.log10(np.minimum(chance, 1)).sum())
+    chance = ((COUNT_OF_LEVEL + 1) / total)[levels[0]]
+    for power, before, seen in zip(spread, levels, levels[1:]):
+        # The edge that opens a text has no history, but does not count either.
+        before = np.concatenate([before[:1], before[:-1]])
+        history, new = COUNT_OF_LEVEL[before], np.where(COUNT_OF_LEVEL > 0, COUNT_OF_LEVEL ** power, 1)[before]
+        chance = (np.minimum(COUNT_OF_LEVEL[seen], history) + new * chance) / (history + new)
+    return own.sums(np.log10(np.minimum(chance, 1)))
 
 
 def _least_frequent(words: DataFrame) -> int:
@@ -331,20 +362,17 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     least = _least_frequent(model.words)
     frequent = spark.sparkContext.broadcast({bytes(w): c for w, c in model.words.where(F.col("count") >= least).collect()})
 
-    def scored(batch: pa.RecordBatch) -> pa.RecordBatch:
-        known = frequent.value
-        sizes, found, sums, others, scores = [], [], [], [], []
-        for text, levels in zip(batch.column("text"), batch.column("levels")):
-            own = tokens(text.as_py())[1:]
-            counts = np.fromiter(map(known.get, own, repeat(0)), np.int64, len(own))
-            sizes.append(len(own))
-            found.append(np.count_nonzero(counts))
-            sums.append(np.log10(counts + 1).sum())
-            others.append([own[i] for i in np.flatnonzero(counts == 0)])
-            scores.append(log_probability(np.frombuffer(levels.as_py(), np.uint8).reshape(order, -1), total, spread))
+    def scored(rows: pa.RecordBatch, own: Piece, levels: np.ndarray) -> pa.RecordBatch:
+        counts = np.fromiter(map(frequent.value.get, own.words, repeat(0)), np.int64, len(own.words))
+        found = own.sums(own.at_tokens((counts > 0).astype(np.int64)))
+        missing = own.at_tokens(counts == 0)
+        missing[own.starts] = False
+        others = pa.array([own.words[i] for i in own.numbers[missing]], pa.binary())
+        ends = np.concatenate([[0], np.cumsum(own.sizes - 1 - found)])
         return pa.RecordBatch.from_arrays(
-            [batch.column("row"), batch.column("doc_id"), pa.array(sizes), pa.array(found, pa.int64()), pa.array(sums, pa.float64()),
-             pa.array(scores, pa.float64()), pa.array(others, pa.list_(pa.binary()))],
+            [rows.column("row"), rows.column("doc_id"), pa.array(own.sizes - 1), pa.array(found),
+             pa.array(own.sums(own.at_tokens(np.log10(counts + 1)))), pa.array(log_probabilities(own, levels, total, spread)),
+             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), others)],
             ["row", "doc_id", "n_tokens", "known", "logs", "score", "others"])
 
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string"))

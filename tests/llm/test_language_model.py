@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from catchflow.llm import language_model
@@ -57,6 +58,21 @@ def test_single_word_scores_are_exact(frame, texts, monkeypatch):
             assert row.score <= 0
 
 
+def test_equal_words_are_hashed_once(monkeypatch):
+    hashed, plain = [], language_model.word_hashes
+    monkeypatch.setattr(language_model, "word_hashes", lambda words: hashed.extend(words) or plain(words))
+    texts = pa.array(["one two one", "Two one", None] * 50)
+    for piece in language_model.pieces(texts):
+        language_model.ngram_keys(piece, 2)
+    assert sorted(hashed) == [b"", b"one", b"two"]
+
+
+def test_pieces_have_the_tokens_of_each_text(texts):
+    for own in ([*texts, "\x0b A\x1cb\u00a0C \u0130\n"], [None], []):
+        found = [piece.words[n] for piece in language_model.pieces(pa.array(own, pa.string())) for n in piece.numbers]
+        assert found == [t for text in own for t in language_model.tokens(text)]
+
+
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_filter_gives_back_the_counts(frame, texts, order):
     model = language_model.learn(frame.where("doc_id % 2 = 0"), order)
