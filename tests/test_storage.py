@@ -108,7 +108,7 @@ def test_repeated_runs_of_zones_take_little_space(spark):
         "pmod(xxhash64(id % 60, id div 6000), 1000003) / 1000003 AS share")
     paths = _scratch(spark, "compact"), _scratch(spark, "plain")
     write_by_year(rows, paths[0], gathered=True)
-    rows.write.partitionBy("year").option("compression", "snappy").parquet(paths[1])
+    rows.write.mode("overwrite").partitionBy("year").option("compression", "snappy").parquet(paths[1])
     size = [spark.read.format("binaryFile").load(f"{p}/year=2019").agg(F.sum("length")).first()[0] for p in paths]
     assert size[0] < 0.6 * size[1]
 
